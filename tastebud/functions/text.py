@@ -34,5 +34,6 @@ def normalize_text(text: Column) -> Column:
 
 
 def one_decimal(x: Column) -> Column:
-    """Decimal text with exactly one digit after the point, e.g. 4.0 or 4.5."""
-    return F.format_string("%.1f", x)
+    """Decimal text with exactly one digit after the point, e.g. 4.0 or 4.5;
+    null stays null."""
+    return F.when(x.isNotNull(), F.format_string("%.1f", x))

@@ -37,7 +37,7 @@ def labeled_food_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame
     return joined.select(
         "review_line_no", "business_line_no", city_key(F.col("city")).alias("city_key"),
         "review_id", "user_id", "business_id", "name", "text", "stars", "review_date",
-        pos.alias("positive_label"), (F.lit(1) - pos).alias("negative_label"))
+        pos.alias("positive_label"), (F.lit(1) - pos).alias("negative_label"), "business_stars")
 
 
 def reviews_per_city(labeled: DataFrame) -> DataFrame:
