@@ -48,3 +48,27 @@ def read_rating_text(spark: SparkSession, path: str):
 
 def write_rating_text(ratings: DataFrame, path: str, sep: str = "\t") -> None:
     rating_log_lines(ratings, sep).write.mode("errorifexists").text(path)
+
+
+def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The all-city ratings CSV: header ``row,user_id,business_id,stars``,
+    column 0 ignored, and every line equal to the header dropped (files
+    concatenated from several cities repeat it)."""
+    raw = spark.read.schema("c0 string, user_id string, business_id string, stars string").csv(path)
+    header = ((F.col("c0") == "row") & (F.col("user_id") == "user_id")
+              & (F.col("business_id") == "business_id") & (F.col("stars") == "stars"))
+    return raw.where(~header).select("user_id", "business_id", F.col("stars").try_cast("double").alias("stars"))
+
+
+def read_city_business_ids(spark: SparkSession, path: str, index: DataFrame) -> DataFrame:
+    """A city's business-id list (CSV with header; only column 1 is used),
+    trimmed and mapped to that city's business index.
+
+    ``path`` holds one folder per city (``city_key=<key>``); ``index`` is
+    ``(city_key, kind, id, idx)``.  Ids without a rating get a null index."""
+    raw = (spark.read.option("header", True)
+           .schema("n string, business_id string, city_key string").csv(path))
+    ids = raw.select("city_key", F.trim(F.col("business_id")).alias("business_id"))
+    biz = index.where(F.col("kind") == "business").select(
+        "city_key", F.col("id").alias("business_id"), F.col("idx").alias("business_index"))
+    return ids.join(biz, ["city_key", "business_id"], "left").select("city_key", "business_id", "business_index")
