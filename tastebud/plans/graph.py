@@ -46,7 +46,7 @@ def in_degree_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_in_degrees(lines: DataFrame, out_dir: str) -> None:
     """Write the lines as a text folder, one file per task, nothing collected."""
-    lines.select(F.col("line").alias("value")).write.mode("overwrite").text(out_dir)
+    lines.select(F.col("line").alias("value")).write.mode("errorifexists").text(out_dir)
 
 
 def rating_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from tastebud.operators import etl
 from tastebud.operators.indexing import dense_index, number_rows
 from tastebud.plans.sql_common import with_dumps
 from tastebud.plans.tables import businesses, labeled, read_table, reviews
-from tastebud.sources import dumps
+from tastebud.session import work_path
+from tastebud.sources import dumps, writers
 
 
 def parse_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,3 +227,66 @@ FOOD_BUSINESS_PROFILES_SQL = with_dumps("""
 , kept AS (SELECT * FROM food WHERE business_id IN (SELECT business_id FROM rev WHERE text IS NOT NULL))
 SELECT business_id, arg_max_null(name, line_no) AS name, arg_max_null(stars, line_no) AS stars
 FROM kept GROUP BY business_id""")
+
+
+def labeled_reviews_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labeled food reviews written as JSON lines per city and read back."""
+    path = work_path(spark, "labeled-reviews")
+    writers.write_labeled_reviews(labeled(spark, tables_dir), path)
+    return writers.read_labeled_reviews(spark, path)
+
+
+def rating_triples_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-city ``user item_index stars`` lines, written and read back."""
+    path = work_path(spark, "rating-triples")
+    writers.write_city_lines(writers.rating_triple_lines(review_datasets(spark, tables_dir)), path)
+    return writers.read_city_lines(spark, path)
+
+
+def item_names_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-city ``item_index|name`` lines of reviewed food businesses."""
+    lines = writers.item_name_lines(review_datasets(spark, tables_dir))
+    path = work_path(spark, "item-names")
+    writers.write_city_lines(lines, path)
+    return lines
+
+
+def run_review_datasets_job(spark: SparkSession, business_path: str, review_path: str,
+                            out_dir: str) -> str:
+    """Whole batch ETL over the two dumps (Parquet tables of line_no, line).
+
+    Writes, under a new run folder of ``out_dir``: both quarantines, labeled
+    JSON lines, rating triples and item names per city.  Returns the run
+    folder; the newest complete run folder is the current output."""
+    run = writers.new_run_folder(out_dir)
+    blines = spark.read.parquet(business_path)
+    rlines = spark.read.parquet(review_path)
+    dumps.business_quarantine(blines).write.parquet(f"{run}/quarantine/business")
+    dumps.review_quarantine(rlines).write.parquet(f"{run}/quarantine/review")
+    lab = etl.labeled_food_reviews(dumps.parse_reviews(rlines), dumps.parse_businesses(blines))
+    lab = lab.checkpoint(eager=True)
+    idx = dense_index(lab, "business_id", "review_line_no", ["city_key"], "item_index")
+    rows = lab.join(idx.withColumnRenamed("city_key", "_ck"),
+                    (lab["business_id"] == idx["business_id"]) & lab["city_key"].eqNullSafe(F.col("_ck")),
+                    "inner").drop(idx["business_id"]).drop("_ck")
+    writers.write_labeled_reviews(rows, f"{run}/labeled")
+    writers.write_city_lines(writers.rating_triple_lines(rows), f"{run}/ratings")
+    writers.write_city_lines(writers.item_name_lines(rows), f"{run}/names")
+    return run
+
+
+LABELED_REVIEWS_ROUNDTRIP_SQL = with_dumps("""
+SELECT nullif(city_key, '') AS city_key, text, stars, positive_label, negative_label FROM lab""")
+_DATASETS_SQL = """
+, firsts AS (SELECT city_key, business_id, min(review_line_no) AS f FROM lab GROUP BY ALL),
+  idx AS (SELECT city_key, business_id,
+                 row_number() OVER (PARTITION BY city_key ORDER BY f, business_id) - 1 AS item_index
+          FROM firsts),
+  ds AS (SELECT l.*, i.item_index FROM lab l JOIN idx i
+         ON l.business_id = i.business_id AND l.city_key IS NOT DISTINCT FROM i.city_key)
+"""
+RATING_TRIPLES_EXPORT_SQL = with_dumps(_DATASETS_SQL + """
+SELECT nullif(city_key, '') AS city_key, user_id || ' ' || item_index || ' ' || printf('%.1f', stars) AS line
+FROM ds""")
+ITEM_NAMES_EXPORT_SQL = with_dumps(_DATASETS_SQL + """
+SELECT DISTINCT city_key, item_index, item_index || '|' || coalesce(name, '') AS line FROM ds""")
