@@ -3,13 +3,14 @@ indexes, exports, repeatable splits, and scoring under stand-in factors."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastebud.functions.text import one_decimal
 from tastebud.operators import etl
 from tastebud.operators.indexing import dense_index
 from tastebud.operators.splits import train_validation_test
+from tastebud.operators.topk import top_k
 from tastebud.plans.sql_common import with_dumps
 from tastebud.plans.tables import ratings_by_city
 from tastebud.session import work_path
@@ -144,32 +145,19 @@ def fixed_factor_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           F.sqrt(F.avg(err)).alias("rmse"))
 
 
-def top_k_by_factors(users: DataFrame, items: DataFrame, k: int, score_type: str = "double") -> DataFrame:
-    """For each (city_key, user) the ``k`` best items of the same city by dot
-    product, ties by ``tie`` ascending.
-
-    ``users``: (city_key, user_id, uf); ``items``: (city_key, business_id, tie, bf).
-    The join is on the city, so a user is only ever scored against items of
-    its own city; the rank filter runs as a per-partition group limit before
-    the full window (Spark's WindowGroupLimit)."""
-    pairs = users.join(items, "city_key")
-    scored = pairs.select("city_key", "user_id", "business_id", "tie",
-                          dot(F.col("uf"), F.col("bf")).cast(score_type).alias("score"))
-    w = Window.partitionBy("city_key", "user_id").orderBy(F.col("score").desc(), F.col("tie").asc())
-    ranked = scored.withColumn("position", F.row_number().over(w))
-    return ranked.where(F.col("position") <= k).select(
-        "city_key", "user_id", F.col("position").cast("int"), "business_id", "score")
-
-
 def fixed_factor_top_k(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Top businesses per city user under stand-in factors."""
     f = stand_in_factors(id_index(ratings_by_city(spark, tables_dir)))
-    users = f.where(F.col("kind") == "user").select("city_key", F.col("id").alias("user_id"),
+    users = f.where(F.col("kind") == "user").select(F.col("city_key").alias("scope"),
+                                                    F.col("id").alias("user_id"),
                                                     F.col("features").alias("uf"))
-    items = f.where(F.col("kind") == "business").select("city_key", F.col("id").alias("business_id"),
-                                                        F.col("idx").alias("tie"),
+    items = f.where(F.col("kind") == "business").select(F.col("city_key").alias("scope"),
+                                                        F.col("id").alias("item_id"),
+                                                        F.lpad(F.col("idx").cast("string"), 20, "0").alias("tie"),
                                                         F.col("features").alias("bf"))
-    return top_k_by_factors(users, items, k)
+    best = top_k(users, items, k)
+    return best.select(F.col("scope").alias("city_key"), "user_id", "position",
+                       F.col("item_id").alias("business_id"), "score")
 
 
 # DuckDB statements of the same results.
