@@ -62,10 +62,12 @@ _MSG_SQL = "WITH " + _MSG_CTES + "\n"
 
 
 def _s(p):
+    """DuckDB: the string at path p of JSON column j, else null."""
     return f"(CASE WHEN json_type(j, '{p}') = 'VARCHAR' THEN j ->> '{p}' END)"
 
 
 def _n(p):
+    """DuckDB: the numeric value at path p of JSON column j, else null."""
     return (f"(CASE WHEN json_type(j, '{p}') IN ('BIGINT','UBIGINT','DOUBLE') AND isfinite(TRY_CAST(j ->> '{p}' AS DOUBLE)) "
             f"THEN TRY_CAST(j ->> '{p}' AS DOUBLE) WHEN json_type(j, '{p}') = 'VARCHAR' AND regexp_matches(j ->> '{p}', "
             r"'^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$') THEN TRY_CAST(regexp_extract(j ->> '" + p +

@@ -92,27 +92,29 @@ def business_messages(df: DataFrame) -> DataFrame:
                     json_string(v, "$.updated_at").try_cast("timestamp").alias("updated_at")))
 
 
-def classify_requests(df: DataFrame) -> DataFrame:
+def classify_requests(df: DataFrame, strict: bool = True) -> DataFrame:
     """Request messages with ``reason`` null when valid: a JSON object whose
-    user_id is a non-empty string or an integer and whose city_name is a
-    non-empty string.  Integer ids become their plain decimal text."""
+    user_id is a string or an integer and whose city_name is a string, both
+    non-empty when ``strict``.  Integer ids become their plain decimal text."""
     v = F.col("_v")
     p = _parsed(df, "request")
     t = json_type(v, "$.user_id")
     as_text = json_string(v, "$.user_id")
     as_int = F.when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\(\d+,0\)$"),
                     F.try_variant_get(v, "$.user_id", "decimal(38,0)").cast("string"))
-    uid = F.coalesce(F.when(_non_empty(as_text), as_text), as_int)
+    text_ok = _non_empty(as_text) if strict else as_text.isNotNull()
+    uid = F.coalesce(F.when(text_ok, as_text), as_int)
     city = json_string(v, "$.city_name")
+    city_ok = _non_empty(city) if strict else city.isNotNull()
     reason = (F.when(v.isNull(), F.lit("not_json"))
               .when(uid.isNull(), F.lit("bad_user"))
-              .when(~_non_empty(city), F.lit("bad_city")))
+              .when(~city_ok, F.lit("bad_city")))
     return p.select("partition", "offset", "timestamp", reason.alias("reason"), uid.alias("user_id"),
                     city.alias("city_name"), json_string(v, "$.keywords").alias("keywords"))
 
 
-def requests(df: DataFrame) -> DataFrame:
-    return classify_requests(df).where(F.col("reason").isNull()).drop("reason")
+def requests(df: DataFrame, strict: bool = True) -> DataFrame:
+    return classify_requests(df, strict).where(F.col("reason").isNull()).drop("reason")
 
 
 def inventory(df: DataFrame) -> DataFrame:
