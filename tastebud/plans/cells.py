@@ -143,7 +143,7 @@ SELECT * FROM state WHERE row_key IN (SELECT row_key FROM keys9)"""
 DELETE_CELL_ROWS_SQL = _STATE_SQL.format(where="") + """
 SELECT * FROM state WHERE row_key NOT IN (SELECT row_key FROM keys9)"""
 SCAN_CURRENT_CELLS_SQL = _STATE_SQL.format(where="") + """
-SELECT row_number() OVER (ORDER BY row_key, family, qualifier) AS position, * FROM state"""
+SELECT row_number() OVER (ORDER BY row_key NULLS FIRST, family NULLS FIRST, qualifier NULLS FIRST) AS position, * FROM state"""
 REVIEW_CELLS_SQL = with_dumps("""
 , cells AS (
   SELECT review_id AS row_key, 'review' AS family, q AS qualifier, line_no AS version, v AS value
