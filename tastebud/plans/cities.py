@@ -174,6 +174,8 @@ _IDX_SQL = """
                  + ((user_index % 5) + 1) / 8.0 * ((business_index % 6) + 1) / 8.0
                  + ((user_index % 3) + 1) / 8.0 * ((business_index % 2) + 1) / 8.0 AS pred FROM icr)
 """
+EXACT_USERS_PER_CITY_SQL = with_dumps("""
+SELECT city_key, count(DISTINCT user_id) AS users FROM cr GROUP BY city_key""")
 RATINGS_FOR_CITIES_SQL = with_dumps("""
 SELECT * FROM cr WHERE city_key IN ('HarborFalls', 'Lakemont', 'CedarRidge')""")
 RATING_STATS_PER_CITY_SQL = with_dumps("""
@@ -201,5 +203,3 @@ FIXED_FACTOR_TOP_K_SQL = with_dumps(_IDX_SQL + """
         FROM u JOIN b USING (city_key)),
   r AS (SELECT *, row_number() OVER (PARTITION BY city_key, user_id ORDER BY score DESC, bi) AS position FROM s)
 SELECT city_key, user_id, CAST(position AS INTEGER) AS position, business_id, score FROM r WHERE position <= 3""")
-APPROX_DISTINCT_USERS_PER_CITY_SQL = with_dumps("""
-SELECT city_key, count(DISTINCT user_id) AS approx_users FROM cr GROUP BY city_key""")

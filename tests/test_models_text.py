@@ -118,3 +118,12 @@ def test_classifiers_beat_majority(spark, technique):
     vocab_test_only = spark.createDataFrame([(999, 0, "zz", "unseenword great", 5.0, 1, 0)], docs.schema)
     feats = st.TextFeatures().fit(docs)
     assert "unseenword" not in feats.cv.vocabulary and len(feats.transform(vocab_test_only).collect()) == 1
+
+
+def test_approx_users_within_bound(spark):
+    from tastebud.plans.cities import approx_users
+    rows = [("big", f"u{k}", k) for k in range(30000)] + [("small", f"u{k % 40}", k) for k in range(500)]
+    df = spark.createDataFrame(rows, "city_key string, user_id string, review_line_no bigint")
+    got = {r.city_key: r.approx_users for r in approx_users(df).collect()}
+    assert got["small"] == 40
+    assert abs(got["big"] - 30000) / 30000 < 0.05
