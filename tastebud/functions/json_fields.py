@@ -93,3 +93,13 @@ def json_string_array(v: Column, path: str) -> Column:
     Null elements are kept."""
     return F.when(json_type(v, path).startswith("ARRAY"),
                   F.try_variant_get(v, path, "array<string>"))
+
+
+def parse_record(text: Column, fields) -> Column:
+    """Struct of typed fields read from one parse of ``text``.
+
+    ``fields(v)`` returns the field columns (aliased) for a VARIANT ``v``.
+    The parsed value is bound once as a lambda variable, so the optimizer
+    cannot inline the parse into every field (and into filters pushed below
+    the projection); each line is parsed once per use of the struct."""
+    return F.get(F.transform(F.array(parse_json_object(text)), lambda v: F.struct(*fields(v))), 0)

@@ -17,7 +17,7 @@ from tastebud.functions.json_fields import (
     json_string,
     json_string_array,
     json_type,
-    parse_json_object,
+    parse_record,
     strip_escaped_newlines,
 )
 
@@ -32,16 +32,11 @@ def _non_empty(c: Column) -> Column:
     return c.isNotNull() & (F.length(c) > 0)
 
 
-def classify_business_lines(lines: DataFrame) -> DataFrame:
-    """Parse every business line; ``reason`` is null for usable lines."""
-    v = F.col("_v")
-    df = lines.select("line_no", "line",
-                      parse_json_object(strip_escaped_newlines(F.col("line"))).alias("_v"))
+def _business_fields(v: Column):
     bid = json_string(v, "$.business_id")
     reason = (F.when(v.isNull(), F.lit("not_json"))
               .when(~_non_empty(bid), F.lit("missing_id")))
-    return df.select(
-        "line_no", "line",
+    return [
         reason.alias("reason"),
         bid.alias("business_id"),
         json_string(v, "$.name").alias("name"),
@@ -51,14 +46,10 @@ def classify_business_lines(lines: DataFrame) -> DataFrame:
         json_string_array(v, "$.categories").alias("categories"),
         json_number(v, "$.stars").alias("stars"),
         json_integer(v, "$.review_count").alias("review_count"),
-    )
+    ]
 
 
-def classify_review_lines(lines: DataFrame) -> DataFrame:
-    """Parse every review line; ``reason`` is null for usable lines."""
-    v = F.col("_v")
-    df = lines.select("line_no", "line",
-                      parse_json_object(strip_escaped_newlines(F.col("line"))).alias("_v"))
+def _review_fields(v: Column):
     rid = json_string(v, "$.review_id")
     uid = json_string(v, "$.user_id")
     bid = json_string(v, "$.business_id")
@@ -68,8 +59,7 @@ def classify_review_lines(lines: DataFrame) -> DataFrame:
               .when(stars.isNull(), F.lit("bad_stars")))
     date_s = json_string(v, "$.date")
     votes_obj = json_type(v, "$.votes").startswith("OBJECT")
-    return df.select(
-        "line_no", "line",
+    return [
         reason.alias("reason"),
         rid.alias("review_id"), uid.alias("user_id"), bid.alias("business_id"),
         stars.alias("stars"),
@@ -80,7 +70,19 @@ def classify_review_lines(lines: DataFrame) -> DataFrame:
         F.when(votes_obj, json_integer(v, "$.votes.useful")).alias("votes_useful"),
         F.when(votes_obj, json_integer(v, "$.votes.cool")).alias("votes_cool"),
         json_string(v, "$.user").alias("display_user"),
-    )
+    ]
+
+
+def classify_business_lines(lines: DataFrame) -> DataFrame:
+    """Parse every business line once; ``reason`` is null for usable lines."""
+    rec = parse_record(strip_escaped_newlines(F.col("line")), _business_fields)
+    return lines.select("line_no", "line", rec.alias("_p")).select("line_no", "line", "_p.*")
+
+
+def classify_review_lines(lines: DataFrame) -> DataFrame:
+    """Parse every review line once; ``reason`` is null for usable lines."""
+    rec = parse_record(strip_escaped_newlines(F.col("line")), _review_fields)
+    return lines.select("line_no", "line", rec.alias("_p")).select("line_no", "line", "_p.*")
 
 
 def parse_businesses(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastebud.functions.json_fields import json_number, json_string, json_type, parse_json_object
+from tastebud.functions.json_fields import json_number, json_string, json_type, parse_record
 from tastebud.functions.text import normalize_text
 
 ENVELOPE_SCHEMA = ("topic string, partition int, offset bigint, key string, value string, "
@@ -47,70 +47,81 @@ def distinct_messages(df: DataFrame, watermark: str | None = None) -> DataFrame:
 
 def inspect(df: DataFrame) -> DataFrame:
     """Envelope fields plus ``text`` of review messages."""
-    v = parse_json_object(F.col("value"))
-    text = F.when(F.col("topic") == "reviews", json_string(v, "$.text"))
+    rec = parse_record(F.col("value"), lambda v: [json_string(v, "$.text").alias("text")])
+    text = F.when(F.col("topic") == "reviews", rec["text"])
     return df.select("topic", "partition", "offset", "key", "value", text.alias("text"))
 
 
-def _parsed(df: DataFrame, topic: str) -> DataFrame:
-    return df.where(F.col("topic") == topic).withColumn("_v", parse_json_object(F.col("value")))
-
-
 def _non_empty(c):
     return c.isNotNull() & (F.length(c) > 0)
 
 
-def classify_review_messages(df: DataFrame) -> DataFrame:
-    """Review messages with ``reason`` null when usable."""
-    v = F.col("_v")
-    p = _parsed(df, "reviews")
+def _review_fields(v):
     uid, bid, stars = json_string(v, "$.user_id"), json_string(v, "$.business_id"), json_number(v, "$.stars")
     reason = (F.when(v.isNull(), F.lit("not_json"))
               .when(~(_non_empty(uid) & _non_empty(bid)), F.lit("missing_id"))
               .when(stars.isNull(), F.lit("bad_stars")))
-    created = json_string(v, "$.created_at")
-    return p.select("partition", "offset", "timestamp", reason.alias("reason"),
-                    json_string(v, "$.review_id").alias("review_id"),
-                    uid.alias("user_id"), bid.alias("business_id"),
-                    normalize_text(json_string(v, "$.text")).alias("text"), stars.alias("stars"),
-                    created.try_cast("timestamp").alias("created_at"), "value")
+    return [reason.alias("reason"), json_string(v, "$.review_id").alias("review_id"),
+            uid.alias("user_id"), bid.alias("business_id"),
+            normalize_text(json_string(v, "$.text")).alias("text"), stars.alias("stars"),
+            json_string(v, "$.created_at").try_cast("timestamp").alias("created_at")]
+
+
+def classify_review_messages(df: DataFrame) -> DataFrame:
+    """Review messages with ``reason`` null when usable."""
+    rec = parse_record(F.col("value"), _review_fields)
+    return (df.where(F.col("topic") == "reviews")
+            .select("partition", "offset", "timestamp", rec.alias("_p"), "value")
+            .select("partition", "offset", "timestamp", "_p.*", "value"))
 
 
 def review_messages(df: DataFrame) -> DataFrame:
     return classify_review_messages(df).where(F.col("reason").isNull()).drop("reason")
 
 
+def _business_fields(v):
+    bid = json_string(v, "$.business_id")
+    return [(v.isNotNull() & _non_empty(bid)).alias("ok"), bid.alias("business_id"),
+            normalize_text(json_string(v, "$.name")).alias("name"),
+            json_number(v, "$.stars").alias("stars"), json_string(v, "$.city").alias("city"),
+            json_string(v, "$.updated_at").try_cast("timestamp").alias("updated_at")]
+
+
 def business_messages(df: DataFrame) -> DataFrame:
     """Business update messages with a non-empty string business_id."""
-    v = F.col("_v")
-    p = _parsed(df, "meetup")
-    bid = json_string(v, "$.business_id")
-    return (p.where(v.isNotNull() & _non_empty(bid))
-            .select("partition", "offset", "timestamp", bid.alias("business_id"),
-                    normalize_text(json_string(v, "$.name")).alias("name"),
-                    json_number(v, "$.stars").alias("stars"), json_string(v, "$.city").alias("city"),
-                    json_string(v, "$.updated_at").try_cast("timestamp").alias("updated_at")))
+    rec = parse_record(F.col("value"), _business_fields)
+    return (df.where(F.col("topic") == "meetup")
+            .select("partition", "offset", "timestamp", rec.alias("_p"))
+            .select("partition", "offset", "timestamp", "_p.*")
+            .where(F.col("ok")).drop("ok"))
+
+
+def _request_fields(strict: bool):
+    def fields(v):
+        t = json_type(v, "$.user_id")
+        as_text = json_string(v, "$.user_id")
+        as_int = F.when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\(\d+,0\)$"),
+                        F.try_variant_get(v, "$.user_id", "decimal(38,0)").cast("string"))
+        text_ok = _non_empty(as_text) if strict else as_text.isNotNull()
+        uid = F.coalesce(F.when(text_ok, as_text), as_int)
+        city = json_string(v, "$.city_name")
+        city_ok = _non_empty(city) if strict else city.isNotNull()
+        reason = (F.when(v.isNull(), F.lit("not_json"))
+                  .when(uid.isNull(), F.lit("bad_user"))
+                  .when(~city_ok, F.lit("bad_city")))
+        return [reason.alias("reason"), uid.alias("user_id"), city.alias("city_name"),
+                json_string(v, "$.keywords").alias("keywords")]
+    return fields
 
 
 def classify_requests(df: DataFrame, strict: bool = True) -> DataFrame:
     """Request messages with ``reason`` null when valid: a JSON object whose
     user_id is a string or an integer and whose city_name is a string, both
     non-empty when ``strict``.  Integer ids become their plain decimal text."""
-    v = F.col("_v")
-    p = _parsed(df, "request")
-    t = json_type(v, "$.user_id")
-    as_text = json_string(v, "$.user_id")
-    as_int = F.when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\(\d+,0\)$"),
-                    F.try_variant_get(v, "$.user_id", "decimal(38,0)").cast("string"))
-    text_ok = _non_empty(as_text) if strict else as_text.isNotNull()
-    uid = F.coalesce(F.when(text_ok, as_text), as_int)
-    city = json_string(v, "$.city_name")
-    city_ok = _non_empty(city) if strict else city.isNotNull()
-    reason = (F.when(v.isNull(), F.lit("not_json"))
-              .when(uid.isNull(), F.lit("bad_user"))
-              .when(~city_ok, F.lit("bad_city")))
-    return p.select("partition", "offset", "timestamp", reason.alias("reason"), uid.alias("user_id"),
-                    city.alias("city_name"), json_string(v, "$.keywords").alias("keywords"))
+    rec = parse_record(F.col("value"), _request_fields(strict))
+    return (df.where(F.col("topic") == "request")
+            .select("partition", "offset", "timestamp", rec.alias("_p"))
+            .select("partition", "offset", "timestamp", "_p.*"))
 
 
 def requests(df: DataFrame, strict: bool = True) -> DataFrame:
