@@ -96,10 +96,11 @@ def json_string_array(v: Column, path: str) -> Column:
 
 
 def parse_record(text: Column, fields) -> Column:
-    """Struct of typed fields read from one parse of ``text``.
+    """Generator of one row holding the typed fields of one parse of ``text``.
 
     ``fields(v)`` returns the field columns (aliased) for a VARIANT ``v``.
-    The parsed value is bound once as a lambda variable, so the optimizer
-    cannot inline the parse into every field (and into filters pushed below
-    the projection); each line is parsed once per use of the struct."""
-    return F.get(F.transform(F.array(parse_json_object(text)), lambda v: F.struct(*fields(v))), 0)
+    The parsed value is bound once as a lambda variable, and the fields come
+    out of a generator (``inline``), which the optimizer treats as a barrier:
+    filters on the fields stay above it and never re-run the parse.  Use it
+    as a select item: ``df.select("key", parse_record(F.col("line"), f))``."""
+    return F.inline(F.transform(F.array(parse_json_object(text)), lambda v: F.struct(*fields(v))))

@@ -76,13 +76,13 @@ def _review_fields(v: Column):
 def classify_business_lines(lines: DataFrame) -> DataFrame:
     """Parse every business line once; ``reason`` is null for usable lines."""
     rec = parse_record(strip_escaped_newlines(F.col("line")), _business_fields)
-    return lines.select("line_no", "line", rec.alias("_p")).select("line_no", "line", "_p.*")
+    return lines.select("line_no", "line", rec)
 
 
 def classify_review_lines(lines: DataFrame) -> DataFrame:
     """Parse every review line once; ``reason`` is null for usable lines."""
     rec = parse_record(strip_escaped_newlines(F.col("line")), _review_fields)
-    return lines.select("line_no", "line", rec.alias("_p")).select("line_no", "line", "_p.*")
+    return lines.select("line_no", "line", rec)
 
 
 def parse_businesses(lines: DataFrame) -> DataFrame:

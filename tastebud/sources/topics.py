@@ -47,9 +47,10 @@ def distinct_messages(df: DataFrame, watermark: str | None = None) -> DataFrame:
 
 def inspect(df: DataFrame) -> DataFrame:
     """Envelope fields plus ``text`` of review messages."""
-    rec = parse_record(F.col("value"), lambda v: [json_string(v, "$.text").alias("text")])
-    text = F.when(F.col("topic") == "reviews", rec["text"])
-    return df.select("topic", "partition", "offset", "key", "value", text.alias("text"))
+    rec = parse_record(F.col("value"), lambda v: [json_string(v, "$.text").alias("_text")])
+    text = F.when(F.col("topic") == "reviews", F.col("_text"))
+    return (df.select("topic", "partition", "offset", "key", "value", rec)
+            .select("topic", "partition", "offset", "key", "value", text.alias("text")))
 
 
 def _non_empty(c):
@@ -67,12 +68,15 @@ def _review_fields(v):
             json_string(v, "$.created_at").try_cast("timestamp").alias("created_at")]
 
 
+_REVIEW_FIELD_NAMES = ["reason", "review_id", "user_id", "business_id", "text", "stars", "created_at"]
+
+
 def classify_review_messages(df: DataFrame) -> DataFrame:
     """Review messages with ``reason`` null when usable."""
     rec = parse_record(F.col("value"), _review_fields)
     return (df.where(F.col("topic") == "reviews")
-            .select("partition", "offset", "timestamp", rec.alias("_p"), "value")
-            .select("partition", "offset", "timestamp", "_p.*", "value"))
+            .select("partition", "offset", "timestamp", "value", rec)
+            .select("partition", "offset", "timestamp", *[f for f in _REVIEW_FIELD_NAMES], "value"))
 
 
 def review_messages(df: DataFrame) -> DataFrame:
@@ -91,8 +95,7 @@ def business_messages(df: DataFrame) -> DataFrame:
     """Business update messages with a non-empty string business_id."""
     rec = parse_record(F.col("value"), _business_fields)
     return (df.where(F.col("topic") == "meetup")
-            .select("partition", "offset", "timestamp", rec.alias("_p"))
-            .select("partition", "offset", "timestamp", "_p.*")
+            .select("partition", "offset", "timestamp", rec)
             .where(F.col("ok")).drop("ok"))
 
 
@@ -120,8 +123,7 @@ def classify_requests(df: DataFrame, strict: bool = True) -> DataFrame:
     non-empty when ``strict``.  Integer ids become their plain decimal text."""
     rec = parse_record(F.col("value"), _request_fields(strict))
     return (df.where(F.col("topic") == "request")
-            .select("partition", "offset", "timestamp", rec.alias("_p"))
-            .select("partition", "offset", "timestamp", "_p.*"))
+            .select("partition", "offset", "timestamp", rec))
 
 
 def requests(df: DataFrame, strict: bool = True) -> DataFrame:
