@@ -123,12 +123,13 @@ def rank_selection(ratings: DataFrame, ranks=RANKS, seed: int = 0):
         F.col("validation_rmse").asc_nulls_last(), F.col("_pos").asc())
     rep = rep.withColumn("chosen", F.row_number().over(order) == 1)
     rep = rep.withColumn("test_rmse", F.when(F.col("chosen"), F.col("_test")))
-    chosen = rep.where("chosen").select("city_key", "rank")
     allf = tables[0]
     for t in tables[1:]:
         allf = allf.unionByName(t)
-    best = allf.join(chosen, ["city_key", "rank"], "left_semi")
-    report = rep.select("city_key", F.col("rank").cast("int"), "validation_rmse", "chosen", "test_rmse")
+    report = rep.select("city_key", F.col("rank").cast("int"), "validation_rmse", "chosen",
+                        "test_rmse").checkpoint(eager=True)
+    chosen = report.where("chosen").select("city_key", "rank")
+    best = allf.join(chosen, ["city_key", "rank"], "left_semi").checkpoint(eager=True)
     return report, best, parts
 
 
