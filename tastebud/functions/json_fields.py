@@ -104,3 +104,10 @@ def parse_record(text: Column, fields) -> Column:
     filters on the fields stay above it and never re-run the parse.  Use it
     as a select item: ``df.select("key", parse_record(F.col("line"), f))``."""
     return F.inline(F.transform(F.array(parse_json_object(text)), lambda v: F.struct(*fields(v))))
+
+
+def utc_timestamp(s: Column) -> Column:
+    """Timestamp of an ISO date-time string; a string without a zone is read
+    as UTC whatever the session time zone; unparsable text gives null."""
+    zoned = s.rlike(r"(Z|[+-][0-9]{2}:?[0-9]{2})$")
+    return F.when(zoned, s).otherwise(F.concat(s, F.lit("Z"))).try_cast("timestamp")

@@ -15,6 +15,7 @@ from tastebud.functions.json_fields import (
     json_string,
     json_type,
     parse_json_object,
+    utc_timestamp,
 )
 
 
@@ -63,7 +64,7 @@ def flatten_reviews(responses: DataFrame) -> DataFrame:
         F.when(F.length(uid) > 0, uid).otherwise(uname).alias("user_id"),
         uname.alias("user_name"), json_number(e, "$.rating").alias("stars"),
         json_string(e, "$.text").alias("text"),
-        created.try_cast("timestamp").alias("created_at"))
+        utc_timestamp(created).alias("created_at"))
 
 
 def to_json_object(*cols) -> "F.Column":

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastebud.functions.json_fields import json_number, json_string, json_type, parse_record
+from tastebud.functions.json_fields import json_number, json_string, json_type, parse_record, utc_timestamp
 from tastebud.functions.text import normalize_text
 
 ENVELOPE_SCHEMA = ("topic string, partition int, offset bigint, key string, value string, "
@@ -65,7 +65,7 @@ def _review_fields(v):
     return [reason.alias("reason"), json_string(v, "$.review_id").alias("review_id"),
             uid.alias("user_id"), bid.alias("business_id"),
             normalize_text(json_string(v, "$.text")).alias("text"), stars.alias("stars"),
-            json_string(v, "$.created_at").try_cast("timestamp").alias("created_at")]
+            utc_timestamp(json_string(v, "$.created_at")).alias("created_at")]
 
 
 _REVIEW_FIELD_NAMES = ["reason", "review_id", "user_id", "business_id", "text", "stars", "created_at"]
@@ -88,7 +88,7 @@ def _business_fields(v):
     return [(v.isNotNull() & _non_empty(bid)).alias("ok"), bid.alias("business_id"),
             normalize_text(json_string(v, "$.name")).alias("name"),
             json_number(v, "$.stars").alias("stars"), json_string(v, "$.city").alias("city"),
-            json_string(v, "$.updated_at").try_cast("timestamp").alias("updated_at")]
+            utc_timestamp(json_string(v, "$.updated_at")).alias("updated_at")]
 
 
 def business_messages(df: DataFrame) -> DataFrame:
