@@ -127,3 +127,21 @@ def test_approx_users_within_bound(spark):
     got = {r.city_key: r.approx_users for r in approx_users(df).collect()}
     assert got["small"] == 40
     assert abs(got["big"] - 30000) / 30000 < 0.05
+
+
+@pytest.mark.parametrize("block", [1, 3, 1024])
+def test_blocked_top_k_matches_brute_force(spark, block):
+    from tastebud.operators.topk import top_k
+    rnd = random.Random(7)
+    users = [(s, f"{s}u{k}", [float(rnd.randint(0, 2)), float(rnd.randint(0, 2))]) for s in ("A", "B") for k in range(7)]
+    items = [(s, f"{s}i{k}", f"{k:05d}", [float(rnd.randint(0, 2)), float(rnd.randint(0, 2))])
+             for s, n in (("A", 9), ("B", 2)) for k in range(n)]
+    u = spark.createDataFrame(users, "scope string, user_id string, uf array<double>")
+    i = spark.createDataFrame(items, "scope string, item_id string, tie string, bf array<double>")
+    got = sorted((r.scope, r.user_id, r.position, r.item_id, r.score) for r in top_k(u, i, 3, block).collect())
+    want = []
+    for s, uid, uf in users:
+        cands = sorted(((-(uf[0] * bf[0] + uf[1] * bf[1]), tie, iid) for s2, iid, tie, bf in items if s2 == s))
+        for pos, (neg, _, iid) in enumerate(cands[:3], start=1):
+            want.append((s, uid, pos, iid, -neg))
+    assert got == sorted(want)
