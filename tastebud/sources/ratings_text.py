@@ -72,3 +72,27 @@ def read_city_business_ids(spark: SparkSession, path: str, index: DataFrame) ->
     biz = index.where(F.col("kind") == "business").select(
         "city_key", F.col("id").alias("business_id"), F.col("idx").alias("business_index"))
     return ids.join(biz, ["city_key", "business_id"], "left").select("city_key", "business_id", "business_index")
+
+
+def read_item_names_text(spark: SparkSession, path: str) -> DataFrame:
+    """Pipe-separated ``id|name`` lines as ``(item_id, name)``; the name is the
+    raw text after the first pipe (later pipes belong to the name).  Lines
+    without a pipe or a numeric id are skipped."""
+    raw = spark.read.text(path)
+    parts = F.split(F.col("value"), r"\|", 2)
+    rows = raw.select(F.trim(F.get(parts, 0)).alias("id"), F.get(parts, 1).alias("name"))
+    return (rows.where(F.col("id").rlike(INTEGER_TEXT) & F.col("name").isNotNull())
+            .select(F.col("id").cast("bigint").alias("item_id"), "name"))
+
+
+def read_graph_files(spark: SparkSession, vertices_path: str, edges_path: str):
+    """``(vertices, ratings)`` from a vertex file (one id per line) and an edge
+    file of ``src,dst,stars`` lines, ready for ``operators.graph.build_graph``."""
+    v = spark.read.text(vertices_path).select(F.trim("value").alias("v")).where(F.col("v").rlike(INTEGER_TEXT))
+    vertices = v.select(F.col("v").cast("bigint").alias("vertex_id"))
+    e = spark.read.schema("user_id string, item_id string, stars string").csv(edges_path)
+    ratings = (e.where(F.trim("user_id").rlike(INTEGER_TEXT) & F.trim("item_id").rlike(INTEGER_TEXT))
+               .select(F.trim("user_id").cast("bigint").alias("user_id"),
+                       F.trim("item_id").cast("bigint").alias("item_id"),
+                       F.trim("stars").try_cast("double").alias("stars")))
+    return vertices, ratings
