@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastebud.functions.text import city_key, normalize_text
@@ -290,3 +290,61 @@ SELECT nullif(city_key, '') AS city_key, user_id || ' ' || item_index || ' ' ||
 FROM ds""")
 ITEM_NAMES_EXPORT_SQL = with_dumps(_DATASETS_SQL + """
 SELECT DISTINCT city_key, item_index, item_index || '|' || coalesce(name, '') AS line FROM ds""")
+
+
+def _latest_reviews(spark, tables_dir):
+    r = reviews(spark, tables_dir).select("review_id", "line_no", "user_id", "business_id", "stars",
+                                          "review_date")
+    return etl.latest_per_key(r, "review_id", ["line_no"])
+
+
+def city_food_leaderboard(spark: SparkSession, tables_dir: str, top: int = 10,
+                          min_reviews: int = 3) -> DataFrame:
+    """Best-reviewed food businesses of each city: the ``top`` businesses with
+    at least ``min_reviews`` distinct reviews by mean review stars, then more
+    reviews, then id.  Each review id counts once (its newest line) and each
+    business is described by its newest line; this is the popularity list a
+    recommender falls back to for users without a model."""
+    b = etl.latest_per_key(businesses(spark, tables_dir).drop("is_open"), "business_id", ["line_no"])
+    food = etl.food_businesses(b).select("business_id", "name", city_key(F.col("city")).alias("city_key"))
+    stats = _latest_reviews(spark, tables_dir).groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_stars"))
+    ranked = (food.where(F.col("city_key").isNotNull()).join(stats, "business_id")
+              .where(F.col("reviews") >= min_reviews))
+    w = Window.partitionBy("city_key").orderBy(F.col("mean_stars").desc(), F.col("reviews").desc(),
+                                               F.col("business_id"))
+    return (ranked.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+            .select("city_key", "rank", "business_id", "name", "reviews", "mean_stars"))
+
+
+def user_review_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reviewer: distinct reviews, mean stars, distinct businesses and the
+    first and last review dates (each review id counted once, newest line)."""
+    r = _latest_reviews(spark, tables_dir)
+    return r.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_stars"),
+        F.count_distinct("business_id").alias("businesses"),
+        F.min("review_date").alias("first_date"), F.max("review_date").alias("last_date"))
+
+
+_LATEST_REVIEWS_SQL = """
+, lrev AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY line_no DESC) AS rk
+                          FROM rev) WHERE rk = 1)
+"""
+CITY_FOOD_LEADERBOARD_SQL = with_dumps(_LATEST_REVIEWS_SQL + """
+, lb AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY line_no DESC) AS rk2
+                        FROM biz) WHERE rk2 = 1),
+  lfood AS (SELECT business_id, name, replace(city, ' ', '') AS city_key FROM lb
+            WHERE city IS NOT NULL AND coalesce(list_bool_or(list_transform(categories, lambda c: coalesce(
+              contains(c, 'Food') OR contains(c, 'food') OR contains(c, 'Restaurant')
+              OR contains(c, 'restaurant'), false))), false)),
+  st AS (SELECT business_id, count(*) AS reviews, avg(stars) AS mean_stars FROM lrev GROUP BY business_id),
+  rk AS (SELECT f.city_key, f.business_id, f.name, s.reviews, s.mean_stars,
+                row_number() OVER (PARTITION BY f.city_key ORDER BY s.mean_stars DESC, s.reviews DESC,
+                                   f.business_id) AS rnk
+         FROM lfood f JOIN st s USING (business_id) WHERE s.reviews >= 3)
+SELECT city_key, CAST(rnk AS INTEGER) AS rank, business_id, name, reviews, mean_stars FROM rk WHERE rnk <= 10""")
+USER_REVIEW_PROFILE_SQL = with_dumps(_LATEST_REVIEWS_SQL + """
+SELECT user_id, count(*) AS reviews, avg(stars) AS mean_stars, count(DISTINCT business_id) AS businesses,
+       min(review_date) AS first_date, max(review_date) AS last_date
+FROM lrev GROUP BY user_id""")
