@@ -16,6 +16,10 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Stages whose generated code exceeds the JVM's JIT size limit fall back
+    # to interpreted operators instead of running unoptimized bytecode (the
+    # wide JSON field projections are such stages).
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
