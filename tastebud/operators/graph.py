@@ -82,11 +82,16 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     Raises ``NotConverged`` instead of returning unsettled labels."""
     checkpoint_root(vertices.sparkSession)
     e = _undirected(edges).checkpoint(eager=True)
+    size = e.count()
+    if size == 0:
+        return vertices.select("vertex_id", F.col("vertex_id").alias("component"))
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        nxt_size = nxt.count()
+        # Both sets are distinct: equal sizes and no new pair mean no change.
+        same = nxt_size == size and nxt.exceptAll(e).limit(1).count() == 0
+        e, size = nxt, nxt_size
+        if same:
             labels = e.groupBy(F.col("u").alias("vertex_id")).agg(F.min("v").alias("component"))
             return (vertices.select("vertex_id").join(labels, "vertex_id", "left")
                     .select("vertex_id", F.coalesce("component", "vertex_id").alias("component")))
