@@ -108,3 +108,42 @@ def test_request_stream_routes_by_city(spark, tmp_path):
                    2: ("nobody", "unknown_user", []), 3: ("7", "unknown_city", [])}
     rendered = spark.read.parquet(sink).select("rendered").first()[0]
     assert rendered.startswith("user ")
+
+
+def _drop_last_commit(ck):
+    """Make the stream re-run its last batch on restart, as after a crash
+    between writing the batch and committing it."""
+    import os
+    commits = os.path.join(ck, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
+def test_replayed_batch_adds_no_rows(spark, tmp_path):
+    src, table, ck = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ck")
+    for k in range(3):
+        _drop(spark, src, k)
+    once = {"availableNow": True}
+    ingest.run_to_end(ingest.ingest_reviews(ingest.topic_stream(spark, src), table, ck, once))
+    log_rows = spark.read.parquet(f"{table}/log").count()
+    before = sorted(ingest.review_table(spark, table).collect())
+    _drop_last_commit(ck)
+    ingest.run_to_end(ingest.ingest_reviews(ingest.topic_stream(spark, src), table, ck, once))
+    assert spark.read.parquet(f"{table}/log").count() == log_rows
+    assert sorted(ingest.review_table(spark, table).collect()) == before
+
+
+def test_replayed_request_batch_is_answered_once(spark, tmp_path):
+    src, sink, ck = str(tmp_path / "src"), str(tmp_path / "answers"), str(tmp_path / "ck")
+    _drop(spark, src, 2)
+    factors = spark.createDataFrame([("HarborFalls", "user", "U1", [1.0]), ("HarborFalls", "business", "B1", [1.0])],
+                                    "city_key string, kind string, id string, features array<float>")
+    once = {"availableNow": True}
+    ingest.run_to_end(recommend.start_request_stream(ingest.topic_stream(spark, src), factors, sink, ck, 3, once))
+    n = spark.read.parquet(sink).count()
+    _drop_last_commit(ck)
+    ingest.run_to_end(recommend.start_request_stream(ingest.topic_stream(spark, src), factors, sink, ck, 3, once))
+    assert spark.read.parquet(sink).count() == n == 4
