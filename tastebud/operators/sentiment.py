@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastebud.operators.splits import train_test
+from tastebud.session import checkpoint_root
 
 # Token rule: maximal runs of two or more letters, digits or underscores, any script.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -73,8 +74,13 @@ def term_counts(docs: DataFrame, key=DOC_KEY, stop_words=ENGLISH_STOP_WORDS) ->
 def tfidf(docs: DataFrame, key=DOC_KEY, stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
     """Long-form ``(*key, term, weight)``: count * (ln((1+N)/(1+df)) + 1),
     scaled to unit length per document; N and df over ``docs``."""
-    counts = term_counts(docs, key, stop_words)
-    n_docs = docs.select(*key).distinct().count()
+    checkpoint_root(docs.sparkSession)
+    # Tokenized documents are materialized once: the document count, the
+    # document frequencies and the weights all read them.
+    toks = tokenize(docs, stop_words).select(*key, "tokens").checkpoint(eager=True)
+    n_docs = toks.select(*key).distinct().count()
+    counts = (toks.select(*key, F.explode("tokens").alias("term"))
+              .groupBy(*key, "term").agg(F.count(F.lit(1)).alias("count")))
     dfreq = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     w = counts.join(dfreq, "term").withColumn(
         "w", F.col("count") * (F.log((1.0 + n_docs) / (1.0 + F.col("df"))) + 1.0))
