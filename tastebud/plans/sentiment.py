@@ -86,24 +86,76 @@ def run_classifier_job(spark: SparkSession, labeled_path: str, technique: str =
 
 # DuckDB statements of the same results.
 _STOP = ", ".join("'" + w.replace("'", "''") + "'" for w in st.ENGLISH_STOP_WORDS)
-_TOK_SQL = f"""
+_TRAIN_PART = "('0x' || substr(md5('0:' || review_id), 1, 8))::BIGINT % 100 < 85"
+
+
+def _tok_sql(where: str = "TRUE") -> str:
+    """Tokens, term counts, document frequencies and TF-IDF weights of the
+    labeled documents passing ``where``."""
+    return _TOK_TEMPLATE.replace("{where}", where)
+
+
+_TOK_TEMPLATE = f"""
 , toks AS (SELECT review_line_no, business_line_no, review_id,
                   list_filter(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]{{2,}}'),
                               lambda t: NOT list_contains([{_STOP}], t)) AS tokens
-           FROM lab),
+           FROM lab WHERE {{where}}),
   tc AS (SELECT review_line_no, business_line_no, term, count(*) AS count
          FROM (SELECT review_line_no, business_line_no, unnest(tokens) AS term FROM toks) GROUP BY ALL),
-  n AS (SELECT count(*) AS n FROM (SELECT DISTINCT review_line_no, business_line_no FROM lab)),
+  n AS (SELECT count(*) AS n FROM toks),
   dfq AS (SELECT term, count(*) AS df FROM tc GROUP BY term),
   w AS (SELECT tc.*, tc.count * (ln((1 + n.n) / (1 + dfq.df)) + 1) AS w FROM tc JOIN dfq USING (term), n),
   nw AS (SELECT review_line_no, business_line_no, sqrt(sum(w * w)) AS nrm FROM w GROUP BY ALL)
 """
-REVIEW_TOKENS_SQL = with_dumps(_TOK_SQL + "SELECT review_line_no, business_line_no, tokens FROM toks")
-REVIEW_TERM_COUNTS_SQL = with_dumps(_TOK_SQL + "SELECT * FROM tc")
-REVIEW_TFIDF_SQL = with_dumps(_TOK_SQL + """
+REVIEW_TOKENS_SQL = with_dumps(_tok_sql() + "SELECT review_line_no, business_line_no, tokens FROM toks")
+REVIEW_TERM_COUNTS_SQL = with_dumps(_tok_sql() + "SELECT * FROM tc")
+REVIEW_TFIDF_SQL = with_dumps(_tok_sql() + """
 SELECT w.review_line_no, w.business_line_no, w.term, w.w / nw.nrm AS weight
 FROM w JOIN nw USING (review_line_no, business_line_no)""")
 REVIEW_TRAIN_TEST_SPLIT_SQL = with_dumps("""
 SELECT review_line_no, business_line_no,
        CASE WHEN ('0x' || substr(md5('0:' || review_id), 1, 8))::BIGINT % 100 < 85 THEN 'train' ELSE 'test' END AS part
 FROM lab""")
+
+
+def _naive_bayes_sql(label: str, label_type: str) -> str:
+    """Closed form of the naive Bayes job: vocabulary, IDF and class sums
+    from the training part only; smoothing 1 on term weights and on class
+    priors; prediction = the class with the largest log posterior."""
+    return with_dumps(_tok_sql(_TRAIN_PART) + f"""
+, docs AS (SELECT review_line_no, business_line_no, review_id, CAST({label} AS {label_type}) AS label,
+                  CASE WHEN {_TRAIN_PART} THEN 'train' ELSE 'test' END AS part,
+                  list_filter(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]{{2,}}'),
+                              lambda t: NOT list_contains([{_STOP}], t)) AS tokens
+           FROM lab),
+  vocab AS (SELECT DISTINCT term FROM tc),
+  v AS (SELECT count(*) AS v FROM vocab),
+  ntr AS (SELECT count(*) AS n FROM docs WHERE part = 'train'),
+  idf AS (SELECT term, ln((1 + ntr.n) / (1 + df)) + 1 AS idf FROM dfq, ntr),
+  dterm AS (SELECT d.review_line_no, d.business_line_no, d.part, d.label, t.term, count(*) AS c
+            FROM (SELECT review_line_no, business_line_no, part, label, unnest(tokens) AS term FROM docs) d
+            JOIN vocab t USING (term) GROUP BY ALL),
+  dw AS (SELECT dterm.*, c * idf.idf AS w FROM dterm JOIN idf USING (term)),
+  dn AS (SELECT review_line_no, business_line_no, sqrt(sum(w * w)) AS nrm FROM dw GROUP BY ALL),
+  x AS (SELECT dw.review_line_no, dw.business_line_no, dw.part, dw.label, dw.term, dw.w / dn.nrm AS x
+        FROM dw JOIN dn USING (review_line_no, business_line_no)),
+  classes AS (SELECT label, count(*) AS nc FROM docs WHERE part = 'train' AND label IS NOT NULL GROUP BY label),
+  k AS (SELECT count(*) AS k FROM classes),
+  prior AS (SELECT label, ln(nc + 1) - ln(ntr.n + k.k) AS pi FROM classes, ntr, k),
+  csum AS (SELECT label, term, sum(x) AS s FROM x WHERE part = 'train' GROUP BY ALL),
+  ctot AS (SELECT c.label, coalesce(sum(s.s), 0) AS tot FROM classes c LEFT JOIN csum s USING (label) GROUP BY c.label),
+  test AS (SELECT review_line_no, business_line_no, label FROM docs WHERE part = 'test' AND label IS NOT NULL),
+  scores AS (
+    SELECT t.review_line_no, t.business_line_no, t.label AS actual, p.label AS cls,
+           p.pi + coalesce((SELECT sum(x.x * (ln(coalesce(cs.s, 0) + 1) - ln(ct.tot + v.v)))
+                            FROM x LEFT JOIN csum cs ON cs.label = p.label AND cs.term = x.term
+                            WHERE x.review_line_no = t.review_line_no AND x.business_line_no = t.business_line_no), 0)
+             AS score
+    FROM test t, prior p JOIN ctot ct USING (label), v),
+  best AS (SELECT *, row_number() OVER (PARTITION BY review_line_no, business_line_no ORDER BY score DESC, cls) AS r
+           FROM scores)
+SELECT review_line_no, business_line_no, actual AS label, cls AS prediction FROM best WHERE r = 1""")
+
+
+SENTIMENT_NAIVE_BAYES_SQL = _naive_bayes_sql("positive_label", "INTEGER")
+SENTIMENT_STARS_MULTICLASS_SQL = _naive_bayes_sql("stars", "DOUBLE")
