@@ -26,14 +26,20 @@ def join_reviews_businesses(reviews: DataFrame, businesses: DataFrame) -> DataFr
     return r.join(b, "business_id", "inner")
 
 
-def labeled_food_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+def label_sentiment(stars, threshold: float = 3.0):
+    """1 when stars are strictly above ``threshold`` (3 itself is negative)."""
+    return (stars > threshold).cast("int")
+
+
+def labeled_food_reviews(reviews: DataFrame, businesses: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Food-business reviews with text, labeled and keyed by city.
 
-    Null text is dropped, empty text kept; positive_label is 1 when stars > 3,
-    negative_label its complement; city_key removes spaces from the city."""
+    Null text is dropped, empty text kept; positive_label is 1 when stars
+    exceed ``threshold``, negative_label its complement; city_key removes
+    spaces from the city."""
     joined = join_reviews_businesses(reviews.where(F.col("text").isNotNull()),
                                      food_businesses(businesses))
-    pos = (F.col("stars") > 3).cast("int")
+    pos = label_sentiment(F.col("stars"), threshold)
     return joined.select(
         "review_line_no", "business_line_no", city_key(F.col("city")).alias("city_key"),
         "review_id", "user_id", "business_id", "name", "text", "stars", "review_date",
@@ -71,8 +77,20 @@ def select_cities(df: DataFrame, cities) -> DataFrame:
     return df.where(F.col("city_key").isin(list(cities)))
 
 
-def rating_stats(ratings: DataFrame) -> DataFrame:
-    """Rating rows and distinct users per city, plus one 'all' row."""
+class UnexpectedCounts(AssertionError):
+    """Raised when the rating table does not hold the expected totals."""
+
+
+def rating_stats(ratings: DataFrame, expect: tuple[int, int] | None = None) -> DataFrame:
+    """Rating rows and distinct users per city, plus one 'all' row.
+
+    With ``expect = (ratings, users)`` the totals are checked first and a
+    mismatch raises ``UnexpectedCounts`` (a sanity check on a known dump)."""
+    if expect is not None:
+        got = ratings.agg(F.count(F.lit(1)), F.count_distinct("user_id")).first()
+        if (got[0], got[1]) != tuple(expect):
+            raise UnexpectedCounts(f"expected {expect[0]} ratings by {expect[1]} users, "
+                                   f"found {got[0]} by {got[1]}")
     per_city = ratings.groupBy("city_key").agg(
         F.count(F.lit(1)).alias("ratings"), F.count_distinct("user_id").alias("users"))
     overall = ratings.agg(F.count(F.lit(1)).alias("ratings"),

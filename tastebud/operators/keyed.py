@@ -93,6 +93,19 @@ def to_cells(df: DataFrame, key: str, family: str, columns, version: str | None
                     "_c.value", F.lit(batch_id).alias("batch_id"), F.lit("put").alias("op")))
 
 
+def ensure_catalog_table(spark: SparkSession, name: str, location: str,
+                         families=("review", "business")) -> None:
+    """Register a keyed table snapshot folder in the session catalog if the
+    name is not taken; the families are kept as a table property."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({RECORD_SCHEMA}) USING parquet "
+              f"LOCATION '{location}' TBLPROPERTIES ('families' = '{','.join(families)}')")
+
+
+def drop_catalog_table(spark: SparkSession, name: str) -> None:
+    """Remove the catalog entry; the table's files are left in place."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 class KeyedTable:
     """A keyed table stored as numbered Parquet snapshots under ``location``.
 

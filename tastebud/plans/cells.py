@@ -74,13 +74,12 @@ def keyed_table_lifecycle(spark: SparkSession, tables_dir: str, drop: bool = Fal
     name = "tastebud_cells_" + location.rsplit("-", 1)[-1]
     table = keyed.KeyedTable(spark, location).ensure()
     table.apply(_log(spark, tables_dir).where(F.col("batch_id") == 0))
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({keyed.RECORD_SCHEMA}) USING parquet "
-              f"LOCATION '{location}/snapshot=1' TBLPROPERTIES ('families' = 'review,business')")
+    keyed.ensure_catalog_table(spark, name, f"{location}/snapshot=1")
     summary = (spark.table(name).where(F.col("op") == "put").groupBy("family")
                .agg(F.count(F.lit(1)).alias("cells"), F.count_distinct("row_key").alias("rows")))
     if drop:
         summary = summary.checkpoint(eager=True)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        keyed.drop_catalog_table(spark, name)
     return summary
 
 

@@ -60,13 +60,25 @@ def city_id_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return id_index(ratings_by_city(spark, tables_dir))
 
 
-def index_ratings(ratings: DataFrame, index: DataFrame) -> DataFrame:
-    """Ratings with ``user_index`` and ``business_index`` of their city."""
+def index_ratings(ratings: DataFrame, index: DataFrame, strict: bool = True) -> DataFrame:
+    """Ratings with ``user_index`` and ``business_index`` of their city.
+
+    An id missing from the index is an error when ``strict`` (the row would
+    silently vanish otherwise); the check fails the job from inside the
+    tasks, without a separate pass."""
     users = index.where(F.col("kind") == "user").select(
         "city_key", F.col("id").alias("user_id"), F.col("idx").alias("user_index"))
     items = index.where(F.col("kind") == "business").select(
         "city_key", F.col("id").alias("business_id"), F.col("idx").alias("business_index"))
-    return ratings.join(users, ["city_key", "user_id"]).join(items, ["city_key", "business_id"])
+    how = "left" if strict else "inner"
+    out = ratings.join(users, ["city_key", "user_id"], how).join(items, ["city_key", "business_id"], how)
+    if strict:
+        missing = F.col("user_index").isNull() | F.col("business_index").isNull()
+        msg = F.concat(F.lit("id without an index in city "), F.coalesce("city_key", F.lit("?")),
+                       F.lit(": "), F.coalesce("user_id", F.lit("?")), F.lit(" / "),
+                       F.coalesce("business_id", F.lit("?")))
+        out = out.withColumn("user_index", F.when(missing, F.raise_error(msg)).otherwise(F.col("user_index")))
+    return out
 
 
 def indexed_city_ratings(ratings: DataFrame) -> DataFrame:

@@ -16,13 +16,17 @@ ENVELOPE = ["topic", "partition", "offset", "key", "value", "timestamp"]
 
 
 def read_topic_stream(spark: SparkSession, source: str, topics=None, options: dict | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      starting_offsets: str = "earliest") -> DataFrame:
     """Stream of envelopes.  ``source`` is ``kafka:<bootstrap servers>`` for a
-    Kafka cluster, otherwise a folder of Parquet files with the envelope."""
+    Kafka cluster (``starting_offsets`` applies to a new checkpoint only;
+    a restarted query resumes from its checkpoint), otherwise a folder of
+    Parquet files with the envelope."""
     if source.startswith("kafka:"):
         r = (spark.readStream.format("kafka")
              .option("kafka.bootstrap.servers", source[len("kafka:"):])
-             .option("subscribe", ",".join(topics or ["meetup", "reviews", "request"])))
+             .option("subscribe", ",".join(topics or ["meetup", "reviews", "request"]))
+             .option("startingOffsets", starting_offsets))
         for k, v in (options or {}).items():
             r = r.option(k, v)
         raw = r.load()

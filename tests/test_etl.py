@@ -73,3 +73,28 @@ def test_join_labels_and_multiplicity(spark):
                     ("r2", 1, 0, "LasVegas"), ("r6", 1, 0, None)]
     per_city = {x.city_key: (x.reviews, x.positives) for x in etl.reviews_per_city(lab).collect()}
     assert per_city == {"LasVegas": (4, 2), None: (1, 1)}
+
+
+def test_label_threshold_and_expected_counts(spark):
+    import pytest
+    df = spark.createDataFrame([(3.0,), (3.5,), (5.0,)], "stars double")
+    assert [r[0] for r in df.select(etl.label_sentiment(F.col("stars"))).collect()] == [0, 1, 1]
+    assert [r[0] for r in df.select(etl.label_sentiment(F.col("stars"), 4.0)).collect()] == [0, 0, 1]
+    r = spark.createDataFrame([("C", "u1", "b1"), ("C", "u1", "b2"), ("D", "u2", "b3")],
+                              "city_key string, user_id string, business_id string")
+    assert etl.rating_stats(r, expect=(3, 2)).count() == 3
+    with pytest.raises(etl.UnexpectedCounts):
+        etl.rating_stats(r, expect=(3, 3))
+
+
+def test_strict_encoding_fails_on_unknown_ids(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from tastebud.plans.cities import index_ratings
+    r = spark.createDataFrame([("C", 1, "u1", "b1", 4.0), ("C", 2, "u9", "b1", 2.0)],
+                              "city_key string, review_line_no bigint, user_id string, business_id string, stars double")
+    idx = spark.createDataFrame([("C", "user", "u1", 0), ("C", "business", "b1", 0)],
+                                "city_key string, kind string, id string, idx bigint")
+    assert index_ratings(r, idx, strict=False).count() == 1
+    with pytest.raises(PySparkException):
+        index_ratings(r, idx).collect()
