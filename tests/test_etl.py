@@ -43,6 +43,7 @@ def test_city_key_and_normalize(spark):
 
 
 def test_quarantine_reasons_and_cover(spark):
+    # Made-up dump lines for the test, several deliberately broken.
     rows = [rev("r1", "b1", 3), rev("r2", "b1", "3.5"), rev("r3", "b1", "abc"), rev("r4", "b1", "NaN"),
             rev("r5", "b1", None), rev("r6", "b1", " 4 "), '{"review_id": "r7", "user_id"', "", "   ",
             rev("", "b1", 4), json.dumps({"review_id": 5, "user_id": "u", "business_id": "b", "stars": 1}),
@@ -61,6 +62,7 @@ def test_quarantine_reasons_and_cover(spark):
 
 
 def test_join_labels_and_multiplicity(spark):
+    # Made-up businesses and reviews for the test.
     b = dumps.parse_businesses(_lines(spark, [
         biz("b1", ["Seafood"]), biz("b1", ["Seafood"], name="Grill 2"), biz("b2", ["Bars"]),
         biz("b3", ["Restaurants"], city=None)]))

@@ -5,6 +5,7 @@ from tastebud.sources import dumps, ratings_text
 
 
 def test_read_dump_lines_numbers_in_file_order(spark, tmp_path):
+    # Made-up dump files for the test.
     a, b = tmp_path / "part-a.json", tmp_path / "part-b.json"
     a.write_text("\n".join(f'{{"business_id": "a{k}"}}' for k in range(50)) + "\n")
     b.write_text("\n".join(f'{{"business_id": "b{k}"}}' for k in range(30)) + "\n\n")
@@ -24,6 +25,7 @@ def test_read_item_names_text(spark, tmp_path):
 
 
 def test_read_graph_files(spark, tmp_path):
+    # Made-up graph files for the test, one broken edge line.
     (tmp_path / "v").write_text("1\n2\n99\n")
     (tmp_path / "e").write_text("1,10,5\n1,10,4\n2,11,\nbad,1,1\n")
     v, r = ratings_text.read_graph_files(spark, str(tmp_path / "v"), str(tmp_path / "e"))
@@ -35,6 +37,7 @@ def test_read_graph_files(spark, tmp_path):
 
 
 def test_rating_text_rejects(spark, tmp_path):
+    # Made-up rating lines for the test, several malformed.
     (tmp_path / "r").write_text("1 10 4.0 100\n2\t11\t3.5\n3 12 NA 5\n4 x 3.0\nfirst line only\n5 13 2.0 1 9\n")
     good, bad = ratings_text.read_rating_text(spark, str(tmp_path / "r"))
     assert sorted(tuple(x) for x in good.collect()) == [(1, 10, 4.0, 100), (2, 11, 3.5, None)]
