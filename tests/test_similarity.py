@@ -80,3 +80,42 @@ def test_neighbor_rendering(spark):
     lists = sim.neighbor_lists(sim.attach_names(sim.similar_pairs(_ratings(spark, rows)), sim.clean_names(names)))
     got = {r.item_id: r.rendered for r in lists.collect()}
     assert got[1] == ["Blue Kettle[0.975610][4]"]
+
+
+def _brute_force(rows):
+    by_user = {}
+    for u, i, s, _ in rows:
+        if s is not None:
+            by_user.setdefault(u, []).append((i, s))
+    acc = {}
+    for items in by_user.values():
+        for x in range(len(items)):
+            for y in range(len(items)):
+                if x == y:
+                    continue
+                (a, sa), (b, sb) = items[x], items[y]
+                n, d, na, nb = acc.get((a, b), (0, 0.0, 0.0, 0.0))
+                acc[(a, b)] = (n + 1, d + sa * sb, na + sa * sa, nb + sb * sb)
+    out = {}
+    for k, (n, d, na, nb) in acc.items():
+        den = math.sqrt(na) * math.sqrt(nb)
+        out[k] = (d / den if den != 0 else 0.0, n)
+    return out
+
+
+@pytest.mark.parametrize("seed,chunk", [(1, 1), (2, 2), (3, 5), (4, 4096)])
+def test_cosine_matches_brute_force_on_random_logs(spark, seed, chunk):
+    import random
+    rnd = random.Random(seed)
+    rows = []
+    for _ in range(120):
+        u = rnd.choice([1, 2, 3, 4, 5, 6, 7, 8])
+        i = rnd.choice([1, 2, 3, 4, 5, 6, 7, 8, 9, 10])
+        s = rnd.choice([None, 0.0, 1.0, 2.5, 3.0, 4.0, 5.0])
+        rows.append((u, i, s, rnd.choice([None, 100])))
+    rows += rows[:10]
+    want = _brute_force(rows)
+    got = {(r.item_a, r.item_b): (r.score, r.support) for r in sim.item_cosine(_ratings(spark, rows), chunk).collect()}
+    assert set(got) == set(want)
+    for k, (score, support) in want.items():
+        assert got[k][1] == support and math.isclose(got[k][0], score, abs_tol=1e-9), k
