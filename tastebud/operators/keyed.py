@@ -126,11 +126,15 @@ class KeyedTable:
         if not fs.exists(path):
             return fs, []
         ids = []
+        self._highest = 0
         for st in fs.listStatus(path):
             name = st.getPath().getName()
-            if name.startswith("snapshot=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                ids.append(int(name.split("=", 1)[1]))
+            if not name.startswith("snapshot="):
+                continue
+            n = int(name.split("=", 1)[1])
+            self._highest = max(self._highest, n)
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                ids.append(n)
         return fs, sorted(ids)
 
     def exists(self) -> bool:
@@ -153,12 +157,17 @@ class KeyedTable:
         return visible_cells(self.records())
 
     def apply(self, changes: DataFrame) -> int:
-        """Merge a change batch and persist it as the next snapshot."""
-        bad = changes.where((F.col("op") == "put") & ~F.col("family").isin(*self.families)).limit(1).count()
-        if bad:
-            raise ValueError(f"change batch writes a family outside {self.families}")
+        """Merge a change batch and persist it as the next snapshot.  A put to
+        a named family outside the table's families fails the write (checked
+        inside the tasks, no separate pass), leaving the previous snapshot
+        current; puts without a family are kept as cells."""
+        bad = (F.col("op") == "put") & F.col("family").isNotNull() & ~F.col("family").isin(*self.families)
+        changes = changes.withColumn("family", F.when(bad, F.raise_error(F.concat(
+            F.lit("family outside the table: "), F.coalesce(F.col("family"), F.lit("null")))))
+            .otherwise(F.col("family")))
         _, ids = self._snapshots()
-        nxt = (ids[-1] + 1) if ids else 1
+        # Past any folder a failed batch may have left behind.
+        nxt = max(ids[-1] if ids else 0, getattr(self, "_highest", 0)) + 1
         merged = upsert(self.records() if ids else self.spark.createDataFrame([], RECORD_SCHEMA), changes)
         merged.write.mode("errorifexists").parquet(f"{self.location}/snapshot={nxt}")
         return nxt

@@ -81,5 +81,9 @@ def test_keyed_table_snapshots_rerun(spark, tmp_path):
     first = sorted(t.cells().collect())
     t.apply(batch)
     assert sorted(t.cells().collect()) == first
-    with pytest.raises(ValueError):
+    from pyspark.errors import PySparkException
+    with pytest.raises(PySparkException):
         t.apply(spark.createDataFrame([_rec("u", "nope", "x", 1, "v", 2)], keyed.RECORD_SCHEMA))
+    assert sorted(t.cells().collect()) == first
+    t.apply(spark.createDataFrame([_rec("u", "review", "stars", 4, "5.0", 3)], keyed.RECORD_SCHEMA))
+    assert len(t.cells().collect()) == 2
