@@ -46,6 +46,7 @@ def global_ids(ratings: DataFrame) -> DataFrame:
 
 
 def with_gids(ratings: DataFrame, gids: DataFrame) -> DataFrame:
+    """Ratings with the global int ids of their user (ugid) and business (bgid)."""
     u = gids.where(F.col("kind") == "user").select("city_key", F.col("id").alias("user_id"),
                                                    F.col("gid").alias("ugid"))
     b = gids.where(F.col("kind") == "business").select("city_key", F.col("id").alias("business_id"),
@@ -69,6 +70,7 @@ def factor_table(model, gids: DataFrame) -> DataFrame:
 
 
 def dot(a, b):
+    """Float dot product of two factor arrays, as a built-in expression."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0).cast("float"),
                        lambda acc, x: acc + x)
 
@@ -85,12 +87,14 @@ def predict(rows: DataFrame, factors: DataFrame) -> DataFrame:
 
 
 def rmse_by_city(scored: DataFrame) -> DataFrame:
+    """Root mean squared error of ``prediction`` against ``stars`` per city."""
     return scored.groupBy("city_key").agg(
         F.sqrt(F.avg(F.pow(F.col("stars") - F.col("prediction"), 2))).alias("rmse"),
         F.count(F.lit(1)).alias("scored"))
 
 
 def split(ratings: DataFrame, seed: int = 0) -> DataFrame:
+    """Train / validation / test part of every rating, 60/20/20 by review id."""
     return train_validation_test(ratings, "review_id", seed)
 
 
@@ -140,6 +144,7 @@ def save_factors(factors: DataFrame, path: str) -> None:
 
 
 def load_factors(spark, path: str, city: str | None = None) -> DataFrame:
+    """Saved factor tables, optionally one city's (pruned by folder)."""
     df = spark.read.schema(FACTOR_SCHEMA + ", rank int").parquet(path)
     return df if city is None else df.where(F.col("city_key") == city)
 

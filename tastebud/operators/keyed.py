@@ -138,6 +138,7 @@ class KeyedTable:
         return fs, sorted(ids)
 
     def exists(self) -> bool:
+        """True when the table has a complete snapshot."""
         return bool(self._snapshots()[1])
 
     def ensure(self) -> "KeyedTable":
@@ -148,12 +149,14 @@ class KeyedTable:
         return self
 
     def records(self) -> DataFrame:
+        """Records of the newest complete snapshot."""
         _, ids = self._snapshots()
         if not ids:
             raise FileNotFoundError(f"keyed table {self.location} does not exist")
         return self.spark.read.schema(RECORD_SCHEMA).parquet(f"{self.location}/snapshot={ids[-1]}")
 
     def cells(self) -> DataFrame:
+        """Current visible cells of the table."""
         return visible_cells(self.records())
 
     def apply(self, changes: DataFrame) -> int:

@@ -62,6 +62,7 @@ def tokens(text: Column, stop_words=ENGLISH_STOP_WORDS) -> Column:
 
 
 def tokenize(docs: DataFrame, stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
+    """``docs`` with a ``tokens`` column (null text gives no tokens)."""
     return docs.withColumn("tokens", tokens(F.coalesce(F.col("text"), F.lit("")), stop_words))
 
 
@@ -89,10 +90,12 @@ def tfidf(docs: DataFrame, key=DOC_KEY, stop_words=ENGLISH_STOP_WORDS) -> DataFr
 
 
 def split(docs: DataFrame, percent: float = 85, seed: int = 0, key: str = "review_id") -> DataFrame:
+    """Training or test part by a hash of ``key`` and ``seed``."""
     return train_test(docs, percent, key, seed)
 
 
 def label_column(target: str) -> Column:
+    """The label of a target: positive or negative label, or the stars value."""
     if target == "positive":
         return F.col("positive_label").cast("double")
     if target == "negative":
@@ -110,6 +113,7 @@ class TextFeatures:
         self.stop_words = stop_words
 
     def fit(self, train: DataFrame) -> "TextFeatures":
+        """Fit vocabulary, IDF and scaling on training documents."""
         tok = tokenize(train, self.stop_words)
         self.cv = CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=self.vocab_size,
                                   minDF=1.0).fit(tok)
@@ -122,11 +126,13 @@ class TextFeatures:
         return self
 
     def transform(self, docs: DataFrame) -> DataFrame:
+        """Unit-length TF-IDF ``features`` of documents under the fitted vocabulary."""
         out = self.norm.transform(self.scale.transform(self.cv.transform(tokenize(docs, self.stop_words))))
         return out.drop("tokens", "tf", "raw")
 
 
 def classifier(technique: str, n_train: int, multiclass: bool):
+    """The unfitted estimator of a technique (nb, svm, lr, dt)."""
     if technique == "nb":
         return NaiveBayes(smoothing=1.0, modelType="multinomial")
     if technique == "svm":
@@ -167,6 +173,7 @@ def classify(docs: DataFrame, technique: str = "nb", target: str = "positive", p
 
 
 def accuracy(scored: DataFrame) -> float:
+    """Share of rows whose prediction equals the label."""
     r = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
     return float(r) if r is not None else float("nan")
 

@@ -32,6 +32,7 @@ def assign_parts(df: DataFrame, key: str, weights, names, seed: int = 0, col: st
 
 def train_validation_test(df: DataFrame, key: str = "review_id", seed: int = 0,
                           weights=(6, 2, 2)) -> DataFrame:
+    """Train / validation / test part by hash of ``key``, sized by ``weights``."""
     return assign_parts(df, key, weights, ("train", "validation", "test"), seed)
 
 

@@ -57,6 +57,7 @@ def search_businesses(spark: SparkSession, tables_dir: str):
 
 
 def search_hits(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` best matching businesses of every landed search, with full records."""
     s, b = search_businesses(spark, tables_dir)
     return matching_businesses(s, b, ["term", "location"], "term", "_city", k)
 

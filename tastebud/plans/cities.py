@@ -57,6 +57,7 @@ def id_index(ratings: DataFrame) -> DataFrame:
 
 
 def city_id_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-city dictionaries from user and business ids to dense 0-based indexes."""
     return id_index(ratings_by_city(spark, tables_dir))
 
 
@@ -82,6 +83,7 @@ def index_ratings(ratings: DataFrame, index: DataFrame, strict: bool = True) ->
 
 
 def indexed_city_ratings(ratings: DataFrame) -> DataFrame:
+    """City ratings with their dense user and business indexes."""
     r = index_ratings(ratings, id_index(ratings))
     return r.select("city_key", "review_line_no", "user_index", "business_index", "stars")
 
@@ -140,6 +142,7 @@ def stand_in_factors(index: DataFrame) -> DataFrame:
 
 
 def dot(a, b) -> "F.Column":
+    """Dot product of two equal-length numeric arrays, as a built-in expression."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
 
 

@@ -16,19 +16,23 @@ KEY = st.DOC_KEY
 
 
 def review_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower-cased word tokens of every labeled review, stop words removed."""
     return st.tokenize(labeled(spark, tables_dir)).select(*KEY, "tokens")
 
 
 def review_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Term counts per labeled review document (the sparse term matrix in long form)."""
     return st.term_counts(labeled(spark, tables_dir))
 
 
 def review_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smoothed, unit-normalized TF-IDF weight of every term in every labeled review."""
     return st.tfidf(labeled(spark, tables_dir))
 
 
 def review_train_test_split(spark: SparkSession, tables_dir: str, percent: float = 85,
                             seed: int = 0) -> DataFrame:
+    """Training or test part of every labeled review (85% training by default)."""
     return st.split(labeled(spark, tables_dir), percent, seed).select(*KEY, "part")
 
 

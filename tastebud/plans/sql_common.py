@@ -20,14 +20,17 @@ _STR = "(CASE WHEN json_type(j, '{p}') = 'VARCHAR' THEN j ->> '{p}' END)"
 
 
 def num(path: str) -> str:
+    """DuckDB: numeric JSON value at ``path`` of column j."""
     return _NUM.format(p=path)
 
 
 def integer(path: str) -> str:
+    """DuckDB: integer JSON value at ``path`` of column j."""
     return _INT.format(p=path)
 
 
 def string(path: str) -> str:
+    """DuckDB: string JSON value at ``path`` of column j."""
     return _STR.format(p=path)
 
 

@@ -25,21 +25,26 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One table of ``tables_dir``; raw text tables are spread before parsing."""
     df = spark.read.parquet(table_path(tables_dir, name))
     return spread(df) if name in TEXT_TABLES else df
 
 
 def businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed business lines of the business dump."""
     return parse_businesses(read_table(spark, tables_dir, "business_json"))
 
 
 def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed review lines of the review dump."""
     return parse_reviews(read_table(spark, tables_dir, "review_json"))
 
 
 def labeled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labeled food reviews with text (the batch ETL's joined rows)."""
     return labeled_food_reviews(reviews(spark, tables_dir), businesses(spark, tables_dir))
 
 
 def ratings_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every parsed review once per city of its business (all categories)."""
     return city_ratings(reviews(spark, tables_dir), businesses(spark, tables_dir))

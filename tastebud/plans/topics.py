@@ -16,6 +16,7 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def inspect_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct message with its envelope and, for reviews, the review text."""
     return topics.inspect(messages(spark, tables_dir))
 
 
@@ -25,16 +26,19 @@ def topic_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_review_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable review messages as typed columns with normalized text."""
     r = topics.review_messages(messages(spark, tables_dir))
     return r.select("partition", "offset", "user_id", "business_id", "text", "stars")
 
 
 def parse_business_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable business update messages as typed columns with a normalized name."""
     b = topics.business_messages(messages(spark, tables_dir))
     return b.select("partition", "offset", "business_id", "name", "stars", "city")
 
 
 def parse_request_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid recommendation requests: user, city and keywords."""
     r = topics.requests(messages(spark, tables_dir))
     return r.select("partition", "offset", "user_id", "city_name", "keywords")
 

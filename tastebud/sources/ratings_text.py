@@ -47,6 +47,7 @@ def read_rating_text(spark: SparkSession, path: str):
 
 
 def write_rating_text(ratings: DataFrame, path: str, sep: str = "\t") -> None:
+    """Write the rating log as separator-delimited text lines."""
     rating_log_lines(ratings, sep).write.mode("errorifexists").text(path)
 
 

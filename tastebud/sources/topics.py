@@ -84,6 +84,7 @@ def classify_review_messages(df: DataFrame) -> DataFrame:
 
 
 def review_messages(df: DataFrame) -> DataFrame:
+    """Usable review messages (reason dropped)."""
     return classify_review_messages(df).where(F.col("reason").isNull()).drop("reason")
 
 
@@ -131,6 +132,7 @@ def classify_requests(df: DataFrame, strict: bool = True) -> DataFrame:
 
 
 def requests(df: DataFrame, strict: bool = True) -> DataFrame:
+    """Valid request messages (reason dropped)."""
     return classify_requests(df, strict).where(F.col("reason").isNull()).drop("reason")
 
 

@@ -59,6 +59,7 @@ def write_city_lines(lines: DataFrame, path: str) -> None:
 
 
 def read_city_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text lines of a per-city folder with their city key."""
     raw = spark.read.schema("value string, city_key string").text(path)
     return raw.select("city_key", F.col("value").alias("line"))
 
