@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastebud.functions.text import one_decimal
 from tastebud.operators import etl
 from tastebud.operators.indexing import dense_index
 from tastebud.operators.splits import train_validation_test
