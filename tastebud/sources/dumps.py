@@ -32,77 +32,84 @@ def _non_empty(c: Column) -> Column:
     return c.isNotNull() & (F.length(c) > 0)
 
 
-def _business_fields(v: Column):
-    bid = json_string(v, "$.business_id")
-    reason = (F.when(v.isNull(), F.lit("not_json"))
-              .when(~_non_empty(bid), F.lit("missing_id")))
-    return [
-        reason.alias("reason"),
-        bid.alias("business_id"),
-        json_string(v, "$.name").alias("name"),
-        json_string(v, "$.full_address").alias("full_address"),
-        json_string(v, "$.city").alias("city"),
-        F.coalesce(json_bool(v, "$.is_open"), F.lit(False)).alias("is_open"),
-        json_string_array(v, "$.categories").alias("categories"),
-        json_number(v, "$.stars").alias("stars"),
-        json_integer(v, "$.review_count").alias("review_count"),
-    ]
-
-
-def _review_fields(v: Column):
-    rid = json_string(v, "$.review_id")
-    uid = json_string(v, "$.user_id")
-    bid = json_string(v, "$.business_id")
-    stars = json_number(v, "$.stars")
-    reason = (F.when(v.isNull(), F.lit("not_json"))
-              .when(~(_non_empty(rid) & _non_empty(uid) & _non_empty(bid)), F.lit("missing_id"))
-              .when(stars.isNull(), F.lit("bad_stars")))
-    date_s = json_string(v, "$.date")
-    votes_obj = json_type(v, "$.votes").startswith("OBJECT")
-    return [
-        reason.alias("reason"),
-        rid.alias("review_id"), uid.alias("user_id"), bid.alias("business_id"),
-        stars.alias("stars"),
-        json_string(v, "$.text").alias("text"),
-        F.when(date_s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-               F.try_to_date(date_s, "yyyy-MM-dd")).alias("review_date"),
-        F.when(votes_obj, json_integer(v, "$.votes.funny")).alias("votes_funny"),
-        F.when(votes_obj, json_integer(v, "$.votes.useful")).alias("votes_useful"),
-        F.when(votes_obj, json_integer(v, "$.votes.cool")).alias("votes_cool"),
-        json_string(v, "$.user").alias("display_user"),
-    ]
-
-
-def classify_business_lines(lines: DataFrame) -> DataFrame:
-    """Parse every business line once; ``reason`` is null for usable lines."""
-    rec = parse_record(strip_escaped_newlines(F.col("line")), _business_fields)
+def _business_fields(columns):
+    def fields(v: Column):
+        bid = json_string(v, "$.business_id")
+        reason = (F.when(v.isNull(), F.lit("not_json"))
+                  .when(~_non_empty(bid), F.lit("missing_id")))
+        typed = {
+            "business_id": bid,
+            "name": json_string(v, "$.name"),
+            "full_address": json_string(v, "$.full_address"),
+            "city": json_string(v, "$.city"),
+            "is_open": F.coalesce(json_bool(v, "$.is_open"), F.lit(False)),
+            "categories": json_string_array(v, "$.categories"),
+            "stars": json_number(v, "$.stars"),
+            "review_count": json_integer(v, "$.review_count"),
+        }
+        return [reason.alias("reason")] + [typed[c].alias(c) for c in columns if c in typed]
+    return fields
+
+
+def _review_fields(columns):
+    def fields(v: Column):
+        rid = json_string(v, "$.review_id")
+        uid = json_string(v, "$.user_id")
+        bid = json_string(v, "$.business_id")
+        stars = json_number(v, "$.stars")
+        reason = (F.when(v.isNull(), F.lit("not_json"))
+                  .when(~(_non_empty(rid) & _non_empty(uid) & _non_empty(bid)), F.lit("missing_id"))
+                  .when(stars.isNull(), F.lit("bad_stars")))
+        date_s = json_string(v, "$.date")
+        votes_obj = json_type(v, "$.votes").startswith("OBJECT")
+        typed = {
+            "review_id": rid, "user_id": uid, "business_id": bid, "stars": stars,
+            "text": json_string(v, "$.text"),
+            "review_date": F.when(date_s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+                                  F.try_to_date(date_s, "yyyy-MM-dd")),
+            "votes_funny": F.when(votes_obj, json_integer(v, "$.votes.funny")),
+            "votes_useful": F.when(votes_obj, json_integer(v, "$.votes.useful")),
+            "votes_cool": F.when(votes_obj, json_integer(v, "$.votes.cool")),
+            "display_user": json_string(v, "$.user"),
+        }
+        return [reason.alias("reason")] + [typed[c].alias(c) for c in columns if c in typed]
+    return fields
+
+
+def classify_business_lines(lines: DataFrame, columns=BUSINESS_COLUMNS) -> DataFrame:
+    """Parse every business line once; ``reason`` is null for usable lines.
+    Only the requested ``columns`` are typed (the validity checks always run)."""
+    rec = parse_record(strip_escaped_newlines(F.col("line")), _business_fields(columns))
     return lines.select("line_no", "line", rec)
 
 
-def classify_review_lines(lines: DataFrame) -> DataFrame:
-    """Parse every review line once; ``reason`` is null for usable lines."""
-    rec = parse_record(strip_escaped_newlines(F.col("line")), _review_fields)
+def classify_review_lines(lines: DataFrame, columns=REVIEW_COLUMNS) -> DataFrame:
+    """Parse every review line once; ``reason`` is null for usable lines.
+    Only the requested ``columns`` are typed (the validity checks always run)."""
+    rec = parse_record(strip_escaped_newlines(F.col("line")), _review_fields(columns))
     return lines.select("line_no", "line", rec)
 
 
-def parse_businesses(lines: DataFrame) -> DataFrame:
+def parse_businesses(lines: DataFrame, columns=BUSINESS_COLUMNS) -> DataFrame:
     """Typed business rows, one per usable line (copies of an id stay)."""
-    return classify_business_lines(lines).where(F.col("reason").isNull()).select(*BUSINESS_COLUMNS)
+    return (classify_business_lines(lines, columns).where(F.col("reason").isNull())
+            .select(*[c for c in BUSINESS_COLUMNS if c in columns]))
 
 
-def parse_reviews(lines: DataFrame) -> DataFrame:
+def parse_reviews(lines: DataFrame, columns=REVIEW_COLUMNS) -> DataFrame:
     """Typed review rows, one per usable line (repeated ids stay)."""
-    return classify_review_lines(lines).where(F.col("reason").isNull()).select(*REVIEW_COLUMNS)
+    return (classify_review_lines(lines, columns).where(F.col("reason").isNull())
+            .select(*[c for c in REVIEW_COLUMNS if c in columns]))
 
 
 def business_quarantine(lines: DataFrame) -> DataFrame:
     """Unusable business lines with the raw line and the first failing reason."""
-    return classify_business_lines(lines).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return classify_business_lines(lines, ["line_no"]).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
 def review_quarantine(lines: DataFrame) -> DataFrame:
     """Unusable review lines with the raw line and the first failing reason."""
-    return classify_review_lines(lines).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return classify_review_lines(lines, ["line_no"]).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
 def escaped_newline_report(lines: DataFrame, source: str) -> DataFrame:
