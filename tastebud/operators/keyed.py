@@ -107,70 +107,102 @@ def drop_catalog_table(spark: SparkSession, name: str) -> None:
 
 
 class KeyedTable:
-    """A keyed table stored as numbered Parquet snapshots under ``location``.
-
-    Each applied batch writes a new snapshot from the previous one plus the
-    batch's records, so a job never overwrites its own input, a failed batch
-    leaves the last snapshot intact, and rerunning a batch yields the same
-    state.  ``families`` lists the column families a put may use."""
-
-    def __init__(self, spark: SparkSession, location: str, families=("review", "business")):
+    """A keyed table stored under ``location`` as numbered Parquet folders.
+
+    Each applied batch is compacted on its own and written as a new delta
+    folder (``delta=<n>``), so a batch costs work in proportion to the batch,
+    not to the table.  Every ``compact_every`` batches the newest base and its
+    deltas are merged into a new base (``snapshot=<n>``).  Reads take the
+    newest complete base plus the complete deltas after it; since merging is
+    an idempotent per-cell maximum, a rerun or replayed batch leaves the
+    state unchanged, a failed batch leaves no complete folder, and no job
+    ever overwrites its own input.  ``families`` lists the column families a
+    put may use."""
+
+    def __init__(self, spark: SparkSession, location: str, families=("review", "business"),
+                 compact_every: int = 8):
         self.spark = spark
         self.location = location.rstrip("/")
         self.families = tuple(families)
+        self.compact_every = compact_every
 
-    def _snapshots(self):
+    def _folders(self):
+        """``(complete, highest)``: complete folders as (n, kind) sorted by n,
+        and the highest number used by any folder, complete or not."""
         jvm = self.spark._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.location)
         fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         if not fs.exists(path):
-            return fs, []
-        ids = []
-        self._highest = 0
+            return [], 0
+        done, highest = [], 0
         for st in fs.listStatus(path):
             name = st.getPath().getName()
-            if not name.startswith("snapshot="):
+            kind, _, num = name.partition("=")
+            if kind not in ("snapshot", "delta") or not num.isdigit():
                 continue
-            n = int(name.split("=", 1)[1])
-            self._highest = max(self._highest, n)
+            highest = max(highest, int(num))
             if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                ids.append(n)
-        return fs, sorted(ids)
+                done.append((int(num), kind))
+        return sorted(done), highest
+
+    def _live(self):
+        """Folders a read needs: the newest base and the deltas after it."""
+        done, _ = self._folders()
+        bases = [n for n, k in done if k == "snapshot"]
+        if not bases:
+            return []
+        base = bases[-1]
+        return [(base, "snapshot")] + [(n, k) for n, k in done if k == "delta" and n > base]
 
     def exists(self) -> bool:
-        """True when the table has a complete snapshot."""
-        return bool(self._snapshots()[1])
+        """True when the table has a complete base."""
+        return bool(self._live())
 
     def ensure(self) -> "KeyedTable":
-        """Create the table (an empty first snapshot) if it does not exist."""
+        """Create the table (an empty base) if it does not exist."""
         if not self.exists():
+            _, highest = self._folders()
             empty = self.spark.createDataFrame([], RECORD_SCHEMA)
-            empty.write.mode("errorifexists").parquet(f"{self.location}/snapshot=0")
+            empty.write.mode("errorifexists").parquet(f"{self.location}/snapshot={highest + 1}")
         return self
 
     def records(self) -> DataFrame:
-        """Records of the newest complete snapshot."""
-        _, ids = self._snapshots()
-        if not ids:
+        """Compacted records of the current state."""
+        live = self._live()
+        if not live:
             raise FileNotFoundError(f"keyed table {self.location} does not exist")
-        return self.spark.read.schema(RECORD_SCHEMA).parquet(f"{self.location}/snapshot={ids[-1]}")
+        paths = [f"{self.location}/{k}={n}" for n, k in live]
+        recs = self.spark.read.schema(RECORD_SCHEMA).parquet(*paths)
+        return recs if len(paths) == 1 else compact(recs)
 
     def cells(self) -> DataFrame:
         """Current visible cells of the table."""
         return visible_cells(self.records())
 
     def apply(self, changes: DataFrame) -> int:
-        """Merge a change batch and persist it as the next snapshot.  A put to
-        a named family outside the table's families fails the write (checked
-        inside the tasks, no separate pass), leaving the previous snapshot
-        current; puts without a family are kept as cells."""
+        """Persist a change batch as the next delta; every ``compact_every``
+        deltas, merge them into a new base.  A put to a named family outside
+        the table's families fails the write (checked inside the tasks, no
+        separate pass) and leaves the state as it was; puts without a family
+        are kept as cells."""
+        if not self.exists():
+            self.ensure()
         bad = (F.col("op") == "put") & F.col("family").isNotNull() & ~F.col("family").isin(*self.families)
-        changes = changes.withColumn("family", F.when(bad, F.raise_error(F.concat(
+        changes = changes.select(*RECORD_COLUMNS).withColumn("family", F.when(bad, F.raise_error(F.concat(
             F.lit("family outside the table: "), F.coalesce(F.col("family"), F.lit("null")))))
             .otherwise(F.col("family")))
-        _, ids = self._snapshots()
-        # Past any folder a failed batch may have left behind.
-        nxt = max(ids[-1] if ids else 0, getattr(self, "_highest", 0)) + 1
-        merged = upsert(self.records() if ids else self.spark.createDataFrame([], RECORD_SCHEMA), changes)
+        _, highest = self._folders()
+        nxt = highest + 1
+        compact(changes).write.mode("errorifexists").parquet(f"{self.location}/delta={nxt}")
+        live = self._live()
+        if len(live) - 1 >= self.compact_every:
+            self.compact_now()
+        return nxt
+
+    def compact_now(self) -> int:
+        """Merge the newest base and its deltas into a new base."""
+        merged = self.records()
+        _, highest = self._folders()
+        nxt = highest + 1
         merged.write.mode("errorifexists").parquet(f"{self.location}/snapshot={nxt}")
         return nxt

@@ -25,7 +25,7 @@ def _batch9_keys(log: DataFrame) -> DataFrame:
 
 def run_cell_batches(spark: SparkSession, log: DataFrame, location: str) -> keyed.KeyedTable:
     """Whole keyed-table job: create the table if absent, then apply each
-    change batch in batch_id order, persisting a snapshot after each."""
+    change batch in batch_id order, persisting it before the next."""
     table = keyed.KeyedTable(spark, location).ensure()
     batch_ids = sorted(r[0] for r in log.select("batch_id").distinct().collect())
     for b in batch_ids:
@@ -67,14 +67,15 @@ def scan_current_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyed_table_lifecycle(spark: SparkSession, tables_dir: str, drop: bool = False) -> DataFrame:
-    """Create the keyed table if absent (a catalog table over a new folder),
-    load the initial batch into it, and report cells per family; with
+    """Create the keyed table if absent (a catalog table over its compacted
+    base folder), load the initial batch into it, and report cells per family; with
     ``drop`` the catalog entry is removed afterwards (the files stay)."""
     location = work_path(spark, "keyed-table")
     name = "tastebud_cells_" + location.rsplit("-", 1)[-1]
     table = keyed.KeyedTable(spark, location).ensure()
     table.apply(_log(spark, tables_dir).where(F.col("batch_id") == 0))
-    keyed.ensure_catalog_table(spark, name, f"{location}/snapshot=1")
+    base = table.compact_now()
+    keyed.ensure_catalog_table(spark, name, f"{location}/snapshot={base}")
     summary = (spark.table(name).where(F.col("op") == "put").groupBy("family")
                .agg(F.count(F.lit(1)).alias("cells"), F.count_distinct("row_key").alias("rows")))
     if drop:

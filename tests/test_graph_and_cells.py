@@ -74,6 +74,19 @@ def test_tombstone_survives_later_batches(spark):
     assert got == {("r1 ", "a"): "other"}
 
 
+def test_keyed_table_deltas_and_compaction(spark, tmp_path):
+    t = keyed.KeyedTable(spark, str(tmp_path / "t"), compact_every=2).ensure()
+    for b, (ver, val) in enumerate([(1, "a"), (3, "c"), (2, "b"), (5, "e"), (4, "d")], start=1):
+        t.apply(spark.createDataFrame([_rec("u", "review", "text", ver, val, b),
+                                       _rec(f"row{b}", "business", "name", 1, val, b)], keyed.RECORD_SCHEMA))
+    live = t._live()
+    assert live[0][1] == "snapshot" and len(live) <= 3
+    got = {(r.row_key, r.qualifier): r.value for r in t.cells().collect()}
+    assert got[("u", "text")] == "e" and len(got) == 6
+    t.apply(spark.createDataFrame([_rec("u", None, None, 10, None, 9, "delete")], keyed.RECORD_SCHEMA))
+    assert ("u", "text") not in {(r.row_key, r.qualifier) for r in t.cells().collect()}
+
+
 def test_keyed_table_snapshots_rerun(spark, tmp_path):
     t = keyed.KeyedTable(spark, str(tmp_path / "t")).ensure()
     batch = spark.createDataFrame([_rec("u", "review", "text", 3, "hi", 1)], keyed.RECORD_SCHEMA)
