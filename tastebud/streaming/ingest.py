@@ -9,6 +9,8 @@ log (a per-key ``max_by``, aggregated partially before its shuffle), so late
 messages simply lose on version and no watermark or in-memory state is
 needed.  Re-read copies of one message (same topic, partition, offset) are
 identical rows and change no maximum; the tally counts distinct messages.
+``compact_reviews`` / ``compact_businesses`` fold the log into a snapshot so
+reads stay proportional to the table plus recent messages.
 """
 
 from __future__ import annotations
@@ -51,20 +53,93 @@ def ingest_reviews(stream: DataFrame, table_dir: str, checkpoint_dir: str,
                   trigger or {"processingTime": "1500 milliseconds"})
 
 
+# Log files covered by a snapshot are listed beside it; up to this many paths
+# are broadcast to filter them out of later reads.
+COVERED_BROADCAST_PATHS = 1_000_000
+
+
+def _fs(spark, path):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _latest_snapshot(spark, table_dir: str):
+    jvm, fs = _fs(spark, table_dir)
+    root = jvm.org.apache.hadoop.fs.Path(table_dir)
+    best = None
+    if fs.exists(root):
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if name.startswith("snapshot=") and name.split("=", 1)[1].isdigit() and fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(st.getPath(), "covered/_SUCCESS")):
+                n = int(name.split("=", 1)[1])
+                best = n if best is None or n > best else best
+    return best
+
+
+def _log_rows(spark: SparkSession, table_dir: str, with_file: bool = False) -> DataFrame:
+    """Log rows not yet folded into the newest snapshot, plus that snapshot's rows."""
+    table_dir = table_dir.rstrip("/")
+    log = spark.read.parquet(f"{table_dir}/log").withColumn("_file", F.col("_metadata.file_path"))
+    snap = _latest_snapshot(spark, table_dir)
+    if snap is None:
+        return log if with_file else log.drop("_file")
+    covered = spark.read.parquet(f"{table_dir}/snapshot={snap}/covered")
+    if covered.count() <= COVERED_BROADCAST_PATHS:
+        covered = F.broadcast(covered)
+    fresh = log.join(covered, "_file", "left_anti")
+    base = spark.read.parquet(f"{table_dir}/snapshot={snap}/rows").withColumn("_file", F.lit(None).cast("string"))
+    rows = fresh.unionByName(base)
+    return rows if with_file else rows.drop("_file")
+
+
+def compact_log(spark: SparkSession, table_dir: str, reduce) -> int:
+    """Fold the log into a new snapshot: the reduced rows (``reduce`` keeps
+    the log's columns and must be idempotent, like a per-key maximum) and the
+    list of log files they cover.  Later reads take the snapshot plus only
+    newer log files.  Safe while the stream runs: files committed after the
+    read are simply not covered yet."""
+    table_dir = table_dir.rstrip("/")
+    rows = _log_rows(spark, table_dir, with_file=True).checkpoint(eager=True)
+    snap = (_latest_snapshot(spark, table_dir) or 0) + 1
+    reduce(rows.drop("_file")).write.mode("errorifexists").parquet(f"{table_dir}/snapshot={snap}/rows")
+    files = rows.where(F.col("_file").isNotNull()).select("_file").distinct()
+    prev = _latest_snapshot(spark, table_dir)
+    if prev is not None:
+        files = files.unionByName(spark.read.parquet(f"{table_dir}/snapshot={prev}/covered")).distinct()
+    files.write.mode("errorifexists").parquet(f"{table_dir}/snapshot={snap}/covered")
+    return snap
+
+
+def _latest_reviews(rows: DataFrame) -> DataFrame:
+    """Highest-version row per user (created_at, missing oldest; partition; offset)."""
+    ver = F.coalesce("created_at", F.lit(_OLDEST).cast("timestamp"))
+    cols = [c for c in rows.columns if c != "user_id"]
+    best = latest_per_key(rows.withColumn("_v", ver), "user_id", ["_v", "partition", "offset"])
+    return best.select("user_id", *cols)
+
+
 def review_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current keyed table: the highest-version review message per user
     (created_at, missing oldest; then partition; then offset)."""
-    log = spark.read.parquet(f"{table_dir.rstrip('/')}/log").where(F.col("reason").isNull())
-    ver = F.coalesce("created_at", F.lit(_OLDEST).cast("timestamp"))
-    rows = log.select("user_id", ver.alias("_v"), "partition", "offset", "review_id", "business_id",
-                      "stars", "text", "created_at")
-    best = latest_per_key(rows, "user_id", ["_v", "partition", "offset"])
-    return best.select("user_id", "review_id", "business_id", "stars", "text", "created_at")
+    rows = _log_rows(spark, table_dir).where(F.col("reason").isNull())
+    return _latest_reviews(rows).select("user_id", "review_id", "business_id", "stars", "text", "created_at")
+
+
+def compact_reviews(spark: SparkSession, table_dir: str) -> int:
+    """Snapshot the review table (usable rows reduced per user; skipped
+    messages kept once each, for the skip counts)."""
+    def reduce(rows):
+        good = _latest_reviews(rows.where(F.col("reason").isNull()))
+        bad = rows.where(F.col("reason").isNotNull()).dropDuplicates(["partition", "offset"])
+        return good.select(*rows.columns).unionByName(bad)
+    return compact_log(spark, table_dir, reduce)
 
 
 def skipped_reviews(spark: SparkSession, table_dir: str) -> DataFrame:
     """Count of skipped review messages by reason."""
-    log = spark.read.parquet(f"{table_dir.rstrip('/')}/log").where(F.col("reason").isNotNull())
+    log = _log_rows(spark, table_dir).where(F.col("reason").isNotNull())
     return (log.dropDuplicates(["partition", "offset"]).groupBy("reason")
             .agg(F.count(F.lit(1)).alias("messages")))
 
@@ -77,17 +152,25 @@ def ingest_businesses(stream: DataFrame, table_dir: str, checkpoint_dir: str,
                   trigger or {"processingTime": "1500 milliseconds"})
 
 
+def _latest_businesses(rows: DataFrame) -> DataFrame:
+    ver = F.coalesce("updated_at", F.lit(_OLDEST).cast("timestamp"))
+    cols = [c for c in rows.columns if c != "business_id"]
+    best = latest_per_key(rows.withColumn("_v", ver), "business_id", ["_v", "partition", "offset"])
+    return best.select("business_id", *cols)
+
+
 def business_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Latest name, stars and city per business (updated_at, then partition,
     then offset); the stored name is the normalized name, never the id."""
-    log = spark.read.parquet(f"{table_dir.rstrip('/')}/log")
-    ver = F.coalesce("updated_at", F.lit(_OLDEST).cast("timestamp"))
-    rows = log.select("business_id", ver.alias("_v"), "partition", "offset", "name", "stars", "city",
-                      "updated_at")
-    best = latest_per_key(rows, "business_id", ["_v", "partition", "offset"])
+    best = _latest_businesses(_log_rows(spark, table_dir))
     return best.select("business_id", "name", "stars", "city", "updated_at")
 
 
+def compact_businesses(spark: SparkSession, table_dir: str) -> int:
+    """Snapshot the business table (one row per business)."""
+    return compact_log(spark, table_dir, _latest_businesses)
+
+
 def ingest_review_tallies(stream: DataFrame, table_dir: str, checkpoint_dir: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Start the tally feed: valid review messages appended to the log."""
@@ -98,7 +181,9 @@ def ingest_review_tallies(stream: DataFrame, table_dir: str, checkpoint_dir: str
 
 
 def review_tallies(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Per business: review messages, mean stars and latest valid created_at."""
+    """Per business: review messages, mean stars and latest valid created_at.
+    (Tallies read the whole log: a message may be re-read in any later file,
+    so counts are taken over distinct messages at read time.)"""
     log = spark.read.parquet(f"{table_dir.rstrip('/')}/log").dropDuplicates(["partition", "offset"])
     return log.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_stars"),

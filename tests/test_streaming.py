@@ -147,3 +147,24 @@ def test_replayed_request_batch_is_answered_once(spark, tmp_path):
     _drop_last_commit(ck)
     ingest.run_to_end(recommend.start_request_stream(ingest.topic_stream(spark, src), factors, sink, ck, 3, once))
     assert spark.read.parquet(sink).count() == n == 4
+
+
+def test_compaction_keeps_the_table(spark, tmp_path):
+    src, table, ck = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ck")
+    once = {"availableNow": True}
+    _drop(spark, src, 0)
+    _drop(spark, src, 1)
+    ingest.run_to_end(ingest.ingest_reviews(ingest.topic_stream(spark, src, max_files_per_trigger=1), table, ck, once))
+    ingest.compact_reviews(spark, table)
+    _drop(spark, src, 2)
+    ingest.run_to_end(ingest.ingest_reviews(ingest.topic_stream(spark, src, max_files_per_trigger=1), table, ck, once))
+    assert sorted(ingest.review_table(spark, table).collect()) == _batch_reviews(spark)
+    ingest.compact_reviews(spark, table)
+    assert sorted(ingest.review_table(spark, table).collect()) == _batch_reviews(spark)
+    skipped = {r.reason: r.messages for r in ingest.skipped_reviews(spark, table).collect()}
+    assert skipped == {"not_json": 1, "bad_stars": 1}
+    b_table, b_ck = str(tmp_path / "b"), str(tmp_path / "bck")
+    ingest.run_to_end(ingest.ingest_businesses(ingest.topic_stream(spark, src), b_table, b_ck, once))
+    before = sorted(ingest.business_table(spark, b_table).collect())
+    ingest.compact_businesses(spark, b_table)
+    assert sorted(ingest.business_table(spark, b_table).collect()) == before
