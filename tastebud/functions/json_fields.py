@@ -78,10 +78,17 @@ def json_number(v: Column, path: str) -> Column:
     return _finite(F.coalesce(num, txt))
 
 
-def json_integer(v: Column, path: str) -> Column:
-    """A bare JSON integer or a string of digits, as bigint; else null."""
+def json_integer(v: Column, path: str, raw: Column | None = None) -> Column:
+    """A bare JSON integer or a string of digits, as bigint; else null.
+
+    The VARIANT form of ``5.0`` is an integral decimal; with the ``raw`` JSON
+    text given, such values are accepted only when written as digits (looked
+    up in the text for these rare values alone)."""
     t = json_type(v, path)
-    whole = t.isin(*_INTEGRAL_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$")
+    dec0 = t.rlike(r"^DECIMAL\(\d+,0\)$")
+    if raw is not None:
+        dec0 = F.when(dec0, F.get_json_object(raw, path).rlike(r"^-?[0-9]+$")).otherwise(F.lit(False))
+    whole = t.isin(*_INTEGRAL_TYPES) | dec0
     num = F.when(whole, F.try_variant_get(v, path, "bigint"))
     s = F.try_variant_get(v, path, "string")
     txt = F.when((t == "STRING") & s.rlike(DIGITS_TEXT), s.try_cast("bigint"))

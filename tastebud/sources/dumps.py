@@ -32,6 +32,11 @@ def _non_empty(c: Column) -> Column:
     return c.isNotNull() & (F.length(c) > 0)
 
 
+def _raw() -> Column:
+    """The JSON text that is parsed: the line without escaped-newline triples."""
+    return strip_escaped_newlines(F.col("line"))
+
+
 def _business_fields(columns):
     def fields(v: Column):
         bid = json_string(v, "$.business_id")
@@ -45,7 +50,7 @@ def _business_fields(columns):
             "is_open": F.coalesce(json_bool(v, "$.is_open"), F.lit(False)),
             "categories": json_string_array(v, "$.categories"),
             "stars": json_number(v, "$.stars"),
-            "review_count": json_integer(v, "$.review_count"),
+            "review_count": json_integer(v, "$.review_count", _raw()),
         }
         return [reason.alias("reason")] + [typed[c].alias(c) for c in columns if c in typed]
     return fields
@@ -67,9 +72,9 @@ def _review_fields(columns):
             "text": json_string(v, "$.text"),
             "review_date": F.when(date_s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
                                   F.try_to_date(date_s, "yyyy-MM-dd")),
-            "votes_funny": F.when(votes_obj, json_integer(v, "$.votes.funny")),
-            "votes_useful": F.when(votes_obj, json_integer(v, "$.votes.useful")),
-            "votes_cool": F.when(votes_obj, json_integer(v, "$.votes.cool")),
+            "votes_funny": F.when(votes_obj, json_integer(v, "$.votes.funny", _raw())),
+            "votes_useful": F.when(votes_obj, json_integer(v, "$.votes.useful", _raw())),
+            "votes_cool": F.when(votes_obj, json_integer(v, "$.votes.cool", _raw())),
             "display_user": json_string(v, "$.user"),
         }
         return [reason.alias("reason")] + [typed[c].alias(c) for c in columns if c in typed]

@@ -108,7 +108,11 @@ def _request_fields(strict: bool):
     def fields(v):
         t = json_type(v, "$.user_id")
         as_text = json_string(v, "$.user_id")
-        as_int = F.when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\(\d+,0\)$"),
+        # An integral decimal in the VARIANT may have been written 7.0; only
+        # digits in the message text count as an integer.
+        dec0 = F.when(t.rlike(r"^DECIMAL\(\d+,0\)$"),
+                      F.get_json_object(F.col("value"), "$.user_id").rlike(r"^-?[0-9]+$")).otherwise(F.lit(False))
+        as_int = F.when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | dec0,
                         F.try_variant_get(v, "$.user_id", "decimal(38,0)").cast("string"))
         text_ok = _non_empty(as_text) if strict else as_text.isNotNull()
         uid = F.coalesce(F.when(text_ok, as_text), as_int)

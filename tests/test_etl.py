@@ -100,3 +100,17 @@ def test_strict_encoding_fails_on_unknown_ids(spark):
     assert index_ratings(r, idx, strict=False).count() == 1
     with pytest.raises(PySparkException):
         index_ratings(r, idx).collect()
+
+
+def test_integer_fields_reject_decimal_points(spark):
+    # Made-up dump lines for the test.
+    rows = [json.dumps({"business_id": "b1", "review_count": 5}),
+            '{"business_id": "b2", "review_count": 5.0}',
+            json.dumps({"business_id": "b3", "review_count": "7"}),
+            '{"business_id": "b4", "review_count": 12345678901234567}',
+            json.dumps({"business_id": "b5", "review_count": "7.0"})]
+    got = {r.business_id: r.review_count for r in dumps.parse_businesses(_lines(spark, rows)).collect()}
+    assert got == {"b1": 5, "b2": None, "b3": 7, "b4": 12345678901234567, "b5": None}
+    reviews = [rev("r1", "b1", 4).replace('"funny": "1"', '"funny": 2.0')]
+    r = dumps.parse_reviews(_lines(spark, reviews)).first()
+    assert r.votes_funny is None and r.votes_useful == 2
