@@ -50,6 +50,10 @@ ENGLISH_STOP_WORDS = (
 )
 
 DOC_KEY = ["review_line_no", "business_line_no"]
+# Largest vocabulary a classifier model holds; a fitted pyspark.ml model keeps
+# its vocabulary on the driver, so this bounds driver memory.  Real review
+# vocabularies stay far below it, so no training term is dropped in practice.
+VOCAB_SIZE = 1 << 22
 TARGETS = ("positive", "negative", "stars")
 TECHNIQUES = ("nb", "svm", "lr", "dt")
 
@@ -108,8 +112,8 @@ def label_column(target: str) -> Column:
 class TextFeatures:
     """Counts, smoothed IDF and unit scaling fitted on training documents."""
 
-    def __init__(self, vocab_size: int = 1 << 20, stop_words=ENGLISH_STOP_WORDS):
-        self.vocab_size = vocab_size
+    def __init__(self, vocab_size: int | None = None, stop_words=ENGLISH_STOP_WORDS):
+        self.vocab_size = vocab_size or VOCAB_SIZE
         self.stop_words = stop_words
 
     def fit(self, train: DataFrame) -> "TextFeatures":
@@ -159,9 +163,7 @@ def classify(docs: DataFrame, technique: str = "nb", target: str = "positive", p
     classes = sorted(r[0] for r in train.select("_target").distinct().collect())
     mapping = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(float(i)))])
     back = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(float(i)), F.lit(c))])
-    if vocab_size is None:
-        vocab_size = (1 << 12) if technique == "dt" else (1 << 20)
-    feats = TextFeatures(vocab_size).fit(train)
+    feats = TextFeatures(vocab_size or VOCAB_SIZE).fit(train)
     tr = feats.transform(train).withColumn("label", mapping[F.col("_target")])
     n_train = tr.count()
     if len(classes) < 2:
