@@ -58,3 +58,16 @@ def test_cli_analysis(spark, data_root, tmp_path):
     out = str(tmp_path / "out")
     cli.main(["analysis", "food_reviews_per_city", os.path.join(data_root, "sf0.001"), out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_classifier_job_on_labeled_folder(spark, data_root, tmp_path):
+    import pytest
+    from tastebud.plans import sentiment
+    tables = os.path.join(data_root, "sf0.001")
+    run = reviews.run_review_datasets_job(spark, table_path(tables, "business_json"),
+                                          table_path(tables, "review_json"), str(tmp_path / "etl"))
+    printed = []
+    acc = sentiment.run_classifier_job(spark, f"{run}/labeled", "nb", "positive", 85, log=printed.append)
+    assert 0.0 <= acc <= 1.0 and printed and "accuracy" in printed[0]
+    with pytest.raises(ValueError):
+        sentiment.run_classifier_job(spark, f"{run}/labeled", "nb", "positive", 120)
