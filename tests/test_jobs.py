@@ -71,3 +71,16 @@ def test_classifier_job_on_labeled_folder(spark, data_root, tmp_path):
     assert 0.0 <= acc <= 1.0 and printed and "accuracy" in printed[0]
     with pytest.raises(ValueError):
         sentiment.run_classifier_job(spark, f"{run}/labeled", "nb", "positive", 120)
+
+
+def test_profile_cells_load_rerun(spark, data_root, tmp_path):
+    from tastebud.plans import cells
+    from tastebud.plans.tables import labeled
+    tables = os.path.join(data_root, "sf0.001")
+    lab = labeled(spark, tables)
+    table = cells.load_profiles(spark, lab, str(tmp_path / "profiles"))
+    first = sorted(tuple(r) for r in table.cells().select("row_key", "family", "qualifier", "value").collect())
+    cells.load_profiles(spark, lab, str(tmp_path / "profiles"))
+    again = sorted(tuple(r) for r in table.cells().select("row_key", "family", "qualifier", "value").collect())
+    assert first == again
+    assert first == sorted(tuple(r) for r in cells.keyed_profiles_load(spark, tables).collect())
