@@ -130,8 +130,8 @@ def _shingle_sets(weighting: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole):
-                elements, counts, texts = distinct_per_text(*text_shingles(batch.column("text")))
-                elements = (elements >> np.uint64(8)).astype("<u4").tobytes()
+                elements, counts, texts = distinct_per_text(*text_shingles(batch.column("text")), bits=32)
+                elements = elements.astype("<u4").tobytes()
                 counts = counts.astype("<u4").tobytes() if weighting == "count" else b""
                 parts = [pa.array([x[4 * a:4 * b] for a, b in zip(texts, texts[1:])], pa.binary())
                          for x in (elements, counts)]

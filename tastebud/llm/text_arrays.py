@@ -115,14 +115,15 @@ def text_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return shingle_hashes(*word_hashes(*utf8(column)))
 
 
-def distinct_per_text(hashes: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def distinct_per_text(hashes: np.ndarray, texts: np.ndarray,
+                      bits: int = 40) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct hashes of each text in ascending order, cut to their upper
-    40 bits, with their counts and the new offsets."""
+    ``bits`` (40 at most), with their counts and the new offsets."""
     owner = np.repeat(np.arange(len(texts) - 1, dtype=np.uint64), np.diff(texts))
-    keys = np.sort(owner << np.uint64(40) | hashes >> np.uint64(24))
+    keys = np.sort(owner << np.uint64(bits) | hashes >> np.uint64(64 - bits))
     new = np.ones(len(keys), bool)
     new[1:] = keys[1:] != keys[:-1]
     at = np.flatnonzero(new)
     keys = keys[at]
-    bounds = np.searchsorted(keys, np.arange(len(texts), dtype=np.uint64) << np.uint64(40))
-    return keys & np.uint64(2**40 - 1), np.diff(np.append(at, len(new))), bounds
+    bounds = np.searchsorted(keys, np.arange(len(texts), dtype=np.uint64) << np.uint64(bits))
+    return keys & np.uint64(2**bits - 1), np.diff(np.append(at, len(new))), bounds
