@@ -31,8 +31,10 @@ from tastebud.session import table_path
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-# Encoded words and checked pairs that a task remembers at most.
-REMEMBERED = 500_000
+# Encoded words, and checked pairs and steps of the search, that a Python worker
+# remembers before it starts anew.
+REMEMBERED_WORDS = 100_000
+REMEMBERED = 250_000
 NEVER = float("-inf")
 _END_MARKS = ".,;:!?*&$%#|)\"'"
 _MARKED = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n[^{SPACE}\n]*")
@@ -49,6 +51,7 @@ class PieceModel:
     merges: bool  # a byte-pair model
     _pairs: dict = field(default_factory=dict, repr=False)
     _memory: dict = field(default_factory=dict, repr=False)  # ids of encoded words
+    _older: dict = field(default_factory=dict, repr=False)
     _steps: dict = field(default_factory=dict, repr=False)
     _spines: dict = field(default_factory=dict, repr=False)  # at most one entry for each piece and unknown character
 
@@ -251,13 +254,15 @@ class PieceModel:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of whole texts; an empty or null text has none."""
-        memory = self._memory
         gc.disable()  # many small lists and no cycles: collections would take a quarter of the time
         try:
             cut = [self.cut(t) for t in texts.to_pylist()]
-            if len(memory) > REMEMBERED:
-                memory.clear()
-            self._remember(set().union(*cut).difference(memory), memory)
+            if len(self._memory) > REMEMBERED_WORDS:  # words that are still in use come back from the older ones
+                self._memory, self._older = {}, self._memory
+            memory, older = self._memory, self._older
+            new = set().union(*cut).difference(memory)
+            memory.update((word, older[word]) for word in new & older.keys())
+            self._remember(new.difference(memory), memory)
             joined = [b"".join(map(memory.__getitem__, words)) for words in cut]
         finally:
             gc.enable()

@@ -17,7 +17,7 @@ SHINGLE_WORDS = 5
 
 # Bytes of text handled at once; the arrays made from a slice take about 40
 # times its size.  A longer text is one slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
