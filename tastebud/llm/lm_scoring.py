@@ -125,7 +125,10 @@ def score_against(docs: DataFrame, target: DataFrame) -> DataFrame:
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``score_against`` for all ``documents``; the target is those labelled as
-    good and not toxic."""
+    good and not toxic.
+
+    Labels grow with the documents, so they are never broadcast; on large inputs
+    Spark filters the documents by their ids before it shuffles them."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     good = spark.read.parquet(table_path(tables_dir, "labels")).where("quality = 1 and toxic = 0").select("doc_id")
-    return score_against(docs, docs.select("doc_id", "text").join(good, "doc_id", "left_semi"))
+    return score_against(docs, docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left_semi"))
