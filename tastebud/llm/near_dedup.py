@@ -40,7 +40,7 @@ BAND_ROWS = 5
 # Texts of a bucket that are compared in one go; larger buckets are dealt out.
 BLOCK = 256
 # Cells of an incidence matrix held at once.
-MATRIX_CELLS = 16 << 20
+MATRIX_CELLS = 4 << 20
 
 _UNIT = 1.0 / 2**53
 

@@ -252,6 +252,10 @@ class PieceModel:
         for word, (stem, end) in parts.items():
             memory[word] = memory[stem] + ends[end]
 
+    def forget(self) -> None:
+        """Drop all that was worked out: a Python worker outlives its tasks."""
+        self.__dict__.update({name: {} for name in self.__dict__ if name[0] == "_"})
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of whole texts; an empty or null text has none."""
         gc.disable()  # many small lists and no cycles: collections would take a quarter of the time
@@ -300,6 +304,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
             for batch in slices(whole):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), model.value.encode(batch.column("text"))], ["doc_id", "token_ids"])
+        model.value.forget()
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, token_ids array<int>")
 
 
