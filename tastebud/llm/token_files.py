@@ -70,7 +70,7 @@ def count_tokens(spark: SparkSession, path: str, separator: int, block_tokens: i
     # The end of the file ends its last document, unless a separator just did.
     last = F.col("start") + size >= F.col("length")
     stitched = found.withColumns({
-        "previous": F.coalesce(F.max(F.element_at("ends", -1)).over(before), F.lit(-1)),
+        "previous": F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(before), F.lit(-1)),
         "documents": F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0))})
     final = F.coalesce(F.try_element_at("ends", F.lit(-1)), F.col("previous"))
     stitched = stitched.withColumn("ends", F.when(last & (final < tokens - 1), F.concat("ends", F.array(tokens)))
