@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from tastebud.session import checkpoint_root
 
-# Joins against the per-block offset table broadcast it up to this many rows;
-# beyond that they fall back to a shuffle join.
-OFFSET_BROADCAST_ROWS = 2_000_000
-
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys) -> DataFrame:
     cond = None
@@ -55,9 +51,6 @@ def number_rows(df: DataFrame, order_by, scope=(), name: str = "row_number",
     spec = Window.partitionBy(*scope).orderBy("_pid") if scope else Window.orderBy("_pid")
     before = spec.rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    n_blocks = blocks.count()
-    if n_blocks <= OFFSET_BROADCAST_ROWS:
-        blocks = F.broadcast(blocks)
     out = _null_safe_join(staged, blocks, ["_pid"] + scope)
     return (out.withColumn(name, (F.col("_off") + F.col("_pos") - F.col("_first")).cast("bigint"))
             .drop("_pid", "_pos", "_first", "_n", "_off"))

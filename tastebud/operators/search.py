@@ -6,10 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A query side up to this many rows is broadcast to the business scan.
-BROADCAST_QUERIES = 200_000
-
-
 def city_match_key(c) -> "F.Column":
     """City compared without spaces and case."""
     return F.lower(F.replace(c, F.lit(" "), F.lit("")))
@@ -24,9 +20,6 @@ def matching_businesses(queries: DataFrame, businesses: DataFrame, keys, term: s
     q = (queries.select(*keys, F.lower(F.trim(F.col(term))).alias("_t"),
                         city_match_key(F.col(city)).alias("_ck"))
          .where(F.col("_t").isNotNull() & F.col("_ck").isNotNull()))
-    n = q.count()
-    if n <= BROADCAST_QUERIES:
-        q = F.broadcast(q)
     b = businesses.withColumn("_ck", city_match_key(F.col("city")))
     hit = (F.lower(F.col("name")).contains(F.col("_t"))
            | F.coalesce(F.exists("categories", lambda c: F.lower(c).contains(F.col("_t"))), F.lit(False)))

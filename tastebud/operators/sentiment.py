@@ -50,10 +50,6 @@ ENGLISH_STOP_WORDS = (
 )
 
 DOC_KEY = ["review_line_no", "business_line_no"]
-# Largest vocabulary a classifier model holds; a fitted pyspark.ml model keeps
-# its vocabulary on the driver, so this bounds driver memory.  Real review
-# vocabularies stay far below it, so no training term is dropped in practice.
-VOCAB_SIZE = 1 << 22
 TARGETS = ("positive", "negative", "stars")
 TECHNIQUES = ("nb", "svm", "lr", "dt")
 
@@ -112,14 +108,15 @@ def label_column(target: str) -> Column:
 class TextFeatures:
     """Counts, smoothed IDF and unit scaling fitted on training documents."""
 
-    def __init__(self, vocab_size: int | None = None, stop_words=ENGLISH_STOP_WORDS):
-        self.vocab_size = vocab_size or VOCAB_SIZE
+    def __init__(self, stop_words=ENGLISH_STOP_WORDS):
         self.stop_words = stop_words
 
     def fit(self, train: DataFrame) -> "TextFeatures":
-        """Fit vocabulary, IDF and scaling on training documents."""
+        """Fit vocabulary, IDF and scaling on training documents.  Every term of
+        theirs is kept; the models hold the vocabulary on the driver."""
         tok = tokenize(train, self.stop_words)
-        self.cv = CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=self.vocab_size,
+        terms = tok.select(F.explode("tokens")).distinct().count()
+        self.cv = CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=max(terms, 1),
                                   minDF=1.0).fit(tok)
         counted = self.cv.transform(tok)
         idf = IDF(inputCol="tf", outputCol="_idf", minDocFreq=0).fit(counted)
@@ -151,7 +148,7 @@ def classifier(technique: str, n_train: int, multiclass: bool):
 
 
 def classify(docs: DataFrame, technique: str = "nb", target: str = "positive", percent: float = 85,
-             seed: int = 0, key: str = "review_id", vocab_size: int | None = None) -> DataFrame:
+             seed: int = 0, key: str = "review_id") -> DataFrame:
     """Fit features and one classifier on the training part, predict the rest.
 
     Returns the test documents with ``label`` and ``prediction`` (doubles in
@@ -163,7 +160,7 @@ def classify(docs: DataFrame, technique: str = "nb", target: str = "positive", p
     classes = sorted(r[0] for r in train.select("_target").distinct().collect())
     mapping = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(float(i)))])
     back = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(float(i)), F.lit(c))])
-    feats = TextFeatures(vocab_size or VOCAB_SIZE).fit(train)
+    feats = TextFeatures().fit(train)
     tr = feats.transform(train).withColumn("label", mapping[F.col("_target")])
     n_train = tr.count()
     if len(classes) < 2:

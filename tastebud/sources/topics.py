@@ -40,11 +40,11 @@ def read_topic_stream(spark: SparkSession, source: str, topics=None, options: di
 
 
 def distinct_messages(df: DataFrame, watermark: str | None = None) -> DataFrame:
-    """One row per (topic, partition, offset).  On a stream, give a watermark
-    delay: re-read copies carry the same timestamp, so duplicates are dropped
-    within the watermark and the dedup state stays bounded."""
-    if df.isStreaming:
-        return (df.withWatermark("timestamp", watermark or "1 hour")
+    """One row per (topic, partition, offset).  On a stream a watermark delay
+    bounds what is remembered, but drops messages that come later; without one,
+    no message is lost and all keys are remembered."""
+    if df.isStreaming and watermark:
+        return (df.withWatermark("timestamp", watermark)
                 .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
     return df.dropDuplicates(["topic", "partition", "offset"])
 

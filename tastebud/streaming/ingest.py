@@ -53,26 +53,23 @@ def ingest_reviews(stream: DataFrame, table_dir: str, checkpoint_dir: str,
                   trigger or {"processingTime": "1500 milliseconds"})
 
 
-# Log files covered by a snapshot are listed beside it; up to this many paths
-# are broadcast to filter them out of later reads.
-COVERED_BROADCAST_PATHS = 1_000_000
-
-
 def _fs(spark, path):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return jvm, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _latest_snapshot(spark, table_dir: str):
+def _latest_snapshot(spark, table_dir: str, complete: bool = True):
+    """Highest number of a snapshot; with ``complete`` false, also of those that
+    a failed compaction left half-written."""
     jvm, fs = _fs(spark, table_dir)
     root = jvm.org.apache.hadoop.fs.Path(table_dir)
     best = None
     if fs.exists(root):
         for st in fs.listStatus(root):
             name = st.getPath().getName()
-            if name.startswith("snapshot=") and name.split("=", 1)[1].isdigit() and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(st.getPath(), "covered/_SUCCESS")):
+            if name.startswith("snapshot=") and name.split("=", 1)[1].isdigit() and (not complete or fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(st.getPath(), "covered/_SUCCESS"))):
                 n = int(name.split("=", 1)[1])
                 best = n if best is None or n > best else best
     return best
@@ -86,8 +83,6 @@ def _log_rows(spark: SparkSession, table_dir: str, with_file: bool = False) -> D
     if snap is None:
         return log if with_file else log.drop("_file")
     covered = spark.read.parquet(f"{table_dir}/snapshot={snap}/covered")
-    if covered.count() <= COVERED_BROADCAST_PATHS:
-        covered = F.broadcast(covered)
     fresh = log.join(covered, "_file", "left_anti")
     base = spark.read.parquet(f"{table_dir}/snapshot={snap}/rows").withColumn("_file", F.lit(None).cast("string"))
     rows = fresh.unionByName(base)
@@ -102,7 +97,7 @@ def compact_log(spark: SparkSession, table_dir: str, reduce) -> int:
     read are simply not covered yet."""
     table_dir = table_dir.rstrip("/")
     rows = _log_rows(spark, table_dir, with_file=True).checkpoint(eager=True)
-    snap = (_latest_snapshot(spark, table_dir) or 0) + 1
+    snap = (_latest_snapshot(spark, table_dir, complete=False) or 0) + 1
     reduce(rows.drop("_file")).write.mode("errorifexists").parquet(f"{table_dir}/snapshot={snap}/rows")
     files = rows.where(F.col("_file").isNotNull()).select("_file").distinct()
     prev = _latest_snapshot(spark, table_dir)

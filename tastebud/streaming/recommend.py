@@ -9,6 +9,8 @@ dropped."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,9 +60,9 @@ def render(answers: DataFrame) -> DataFrame:
 
 
 def _batch_done(spark: SparkSession, folder: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+    """Whether some attempt at a batch was written to its end."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(folder, "attempt=*/_SUCCESS")
+    return len(p.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(p) or []) > 0
 
 
 def start_request_stream(stream: DataFrame, factors: DataFrame, sink: str, checkpoint_dir: str,
@@ -76,7 +78,7 @@ def start_request_stream(stream: DataFrame, factors: DataFrame, sink: str, check
         if _batch_done(spark, target):
             return
         reqs = topics.requests(topics.distinct_messages(batch), strict=False)
-        render(answer(reqs, factors, k, blocks)).write.mode("errorifexists").parquet(target)
+        render(answer(reqs, factors, k, blocks)).write.parquet(f"{target}/attempt={uuid.uuid4().hex}")
 
     return (stream.where(F.col("topic") == "request").writeStream.foreachBatch(per_batch)
             .option("checkpointLocation", checkpoint_dir)
@@ -84,5 +86,7 @@ def start_request_stream(stream: DataFrame, factors: DataFrame, sink: str, check
 
 
 def answers(spark: SparkSession, sink: str) -> DataFrame:
-    """All answers written so far, one per request message."""
-    return spark.read.parquet(sink).dropDuplicates(["partition", "offset"])
+    """All answers written so far, one per request message.  Each attempt at a
+    batch has a folder of its own, so a batch that failed half-way is repeated
+    beside what it left."""
+    return spark.read.parquet(sink).drop("attempt").dropDuplicates(["partition", "offset"])

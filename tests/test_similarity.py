@@ -7,18 +7,15 @@ from pyspark.sql import functions as F
 
 from tastebud.operators import similarity as sim
 
-# (user, stars given to every item, items rated; repeats are repeat ratings)
-SAMPLE = [
-    (196, 3, [1, 2, 3, 8, 9, 10]), (186, 3, [2, 3, 4, 7, 8, 9]), (22, 1, [3, 4, 5, 6, 7, 8]),
-    (244, 2, [4, 5, 6, 6, 6, 7]), (166, 1, [4, 5, 5, 6, 6, 7]), (298, 4, [3, 4, 5, 6, 7, 8]),
-    (115, 2, [1, 2, 2, 3, 3, 4]), (253, 5, [1, 2, 2, 3, 3, 5]), (305, 3, [1, 2, 3, 4, 6, 10]),
-    (6, 3, [1, 4, 5, 6, 9, 10]), (62, 2, [5, 6]), (286, 5, [6, 7]), (200, 5, [2, 3]),
-    (210, 3, [1, 2]), (224, 3, [2, 3]), (303, 3, [3, 4]), (122, 5, [4, 5]), (194, 2, [5, 6]),
-    (291, 4, [6, 7]), (234, 2, [7, 8]),
-]
-EXPECTED_PAIRS = {(1, 2): 7, (1, 3): 6, (2, 3): 13, (2, 4): 4, (3, 4): 7, (3, 5): 4, (3, 8): 4,
-                  (4, 5): 7, (4, 6): 9, (4, 7): 5, (5, 6): 12, (5, 7): 5, (6, 7): 9, (7, 8): 4}
-EXPECTED_SELF = {2: 4, 3: 4, 6: 8}
+# Made up for the test: (user, stars given to every item, items rated; an item
+# that stands twice was rated twice).
+SAMPLE = [(1, 4, [10, 20, 30]), (2, 2, [10, 20, 30]), (3, 5, [10, 20]), (4, 3, [10, 20, 20]), (5, 1, [20, 20, 40]),
+          (6, 2, [30, 40]), (7, 5, [30, 40]), (8, 3, [30, 40, 40])]
+# Pairs of ratings by one user: 10 and 20 meet once for users 1 to 3 and twice for
+# user 4; 30 and 40 once for users 6 and 7 and twice for user 8.  All others meet
+# less than four times.  20 meets itself in both orders for users 4 and 5.
+EXPECTED_PAIRS = {(10, 20): 5, (30, 40): 4}
+EXPECTED_SELF = {20: 4}
 
 
 def _ratings(spark, rows):
@@ -32,7 +29,6 @@ def test_sample_similar_pairs(spark, chunk):
     want = dict(EXPECTED_PAIRS)
     want.update({(b, a): n for (a, b), n in EXPECTED_PAIRS.items()})
     want.update({(i, i): n for i, n in EXPECTED_SELF.items()})
-    assert len(got) == 31
     assert got == want
 
 
