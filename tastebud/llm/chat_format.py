@@ -54,9 +54,10 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         last = jumps[-1]
         above = last.select("tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"),
                             F.col("depth").alias("steps"))
-        jumps.append(last.join(above, ["tree", "up"], "left").select(
-            "tree", "id", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("steps", F.lit(0))).alias("depth")).checkpoint())
+        farther = last.where("up is not null").join(above, ["tree", "up"]).select(
+            "tree", "id", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"),
+            (F.col("depth") + F.col("steps")).alias("depth"))
+        jumps.append(farther.union(last.where("up is null")).checkpoint())  # these have reached their root
     parents = jumps[0].select("tree", F.col("up").alias("id")).where("id is not null")
     leaves = jumps[-1].join(parents, ["tree", "id"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("total"), F.desc("depth"), "id"))

@@ -23,6 +23,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +34,8 @@ SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # Encoded words, and checked pairs and steps of the search, that a Python worker
 # remembers before it starts anew.
-REMEMBERED_WORDS = 100_000
-REMEMBERED = 250_000
+REMEMBERED_WORDS = 50_000
+REMEMBERED = 150_000
 NEVER = float("-inf")
 _END_MARKS = ".,;:!?*&$%#|)\"'"
 _MARKED = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n[^{SPACE}\n]*")
@@ -292,20 +293,23 @@ class PieceModel:
         return pa.array([t[t[:1] == b" ":].decode(errors="replace") for t in texts], pa.string())
 
 
+def encoded_batches(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of ``doc_id`` and ``text`` as ``doc_id`` and ``token_ids``."""
+    for whole in batches:
+        for batch in slices(whole):
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), model.value.encode(batch.column("text"))], ["doc_id", "token_ids"])
+    model.value.forget()
+
+
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """``(doc_id, token_ids)`` of every document's whole text.
 
     The ids are those of the SentencePiece library.  An empty or null text has
     no ids.  Other columns are ignored."""
     model = docs.sparkSession.sparkContext.broadcast(PieceModel.load(model_path))  # the size of its vocabulary
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), model.value.encode(batch.column("text"))], ["doc_id", "token_ids"])
-        model.value.forget()
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, token_ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: encoded_batches(model, batches), "doc_id bigint, token_ids array<int>")
 
 
 def decode_documents(tokens: DataFrame, model_path: str) -> DataFrame:

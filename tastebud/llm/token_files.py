@@ -15,10 +15,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tastebud.llm.sentencepiece_codec import PieceModel, encoded_batches
+
 TOKEN_BYTES = 2
 BLOCK_TOKENS = 1 << 20
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``token_ids`` of each row as bytes."""
+    for batch in batches:
+        ids = batch.column("token_ids")
+        flat = np.asarray(ids.flatten())
+        if len(flat) and flat.max() >> 8 * TOKEN_BYTES:
+            raise ValueError("a token id needs more than 16 bits")
+        data = flat.astype("<u2").tobytes()
+        ends = TOKEN_BYTES * np.cumsum(np.append(0, np.asarray(ids.value_lengths().fill_null(0))))
+        yield pa.RecordBatch.from_arrays([pa.array([data[a:b] for a, b in zip(ends, ends[1:])], pa.binary())], ["ids"])
+
+
+def _write(packed: DataFrame, path: str, separator: int) -> None:
+    line_end = separator.to_bytes(TOKEN_BYTES, "little").decode("ascii")
+    packed.select(F.col("ids").cast("string").alias("value")).write.option("lineSep", line_end).text(path)
+
+
 def write_token_files(tokens: DataFrame, path: str, separator: int) -> None:
     """Write ``token_ids`` of every row, each followed by ``separator``, as flat
     files of little-endian 16-bit ids, one for each partition.
@@ -26,18 +45,15 @@ def write_token_files(tokens: DataFrame, path: str, separator: int) -> None:
     The ids go through Spark's text writer with the separator as the line end,
     so ``separator`` must have bytes below 128 (as 2 has).  Ids must be below
     65,536; null lists are empty documents."""
-    line_end = separator.to_bytes(TOKEN_BYTES, "little").decode("ascii")
+    _write(tokens.select("token_ids").mapInArrow(_packed, "ids binary"), path, separator)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("token_ids")
-            if len(ids.flatten()) and (np.asarray(ids.flatten()) >> 8 * TOKEN_BYTES).any():
-                raise ValueError("a token id needs more than 16 bits")
-            data = np.asarray(ids.flatten()).astype("<u2").tobytes()
-            ends = TOKEN_BYTES * np.cumsum(np.append(0, np.asarray(ids.value_lengths().fill_null(0))))
-            yield pa.RecordBatch.from_arrays([pa.array([data[a:b] for a, b in zip(ends, ends[1:])], pa.binary())], ["ids"])
-    (tokens.select("token_ids").mapInArrow(run, "ids binary").select(F.col("ids").cast("string").alias("value"))
-     .write.option("lineSep", line_end).text(path))
+
+def write_documents(docs: DataFrame, model_path: str, path: str, separator: int) -> None:
+    """Encode documents with a SentencePiece model and write them as token files,
+    in one pass through Python."""
+    model = docs.sparkSession.sparkContext.broadcast(PieceModel.load(model_path))
+    _write(docs.select("doc_id", "text").mapInArrow(lambda batches: _packed(encoded_batches(model, batches)), "ids binary"),
+           path, separator)
 
 
 def count_tokens(spark: SparkSession, path: str, separator: int, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
