@@ -36,6 +36,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 # remembers before it starts anew.
 REMEMBERED_WORDS = 50_000
 REMEMBERED = 150_000
+# Bytes of text encoded at once: its words are Python strings, many times as large.
+ENCODED_BYTES = 512 << 10
 NEVER = float("-inf")
 _END_MARKS = ".,;:!?*&$%#|)\"'"
 _MARKED = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n[^{SPACE}\n]*")
@@ -296,7 +298,7 @@ class PieceModel:
 def encoded_batches(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches of ``doc_id`` and ``text`` as ``doc_id`` and ``token_ids``."""
     for whole in batches:
-        for batch in slices(whole):
+        for batch in slices(whole, size=ENCODED_BYTES):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), model.value.encode(batch.column("text"))], ["doc_id", "token_ids"])
     model.value.forget()
