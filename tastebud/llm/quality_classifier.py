@@ -17,9 +17,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from tastebud.llm.text_arrays import SLICE_BYTES, WHITE_SPACE, distinct_per_text, shingle_hashes, utf8, word_hashes
+from tastebud.llm.text_arrays import WHITE_SPACE, distinct_per_text, shingle_hashes, slices, utf8, word_hashes
 from tastebud.session import checkpoint_root, table_path
 
 FEATURES = 256
@@ -67,16 +67,6 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     return out
 
 
-def _in_slices(texts: pd.Series) -> Iterator[np.ndarray]:
-    column = pa.Array.from_pandas(texts, type=pa.large_string())
-    ends = np.cumsum(np.array([len(x) if x else 0 for x in texts]))
-    start = 0
-    while start < len(column):
-        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + SLICE_BYTES, side="right")))
-        yield text_statistics(column.slice(start, stop - start))
-        start = stop
-
-
 @dataclass
 class QualityModel:
     """Scales of the statistics, random frequencies and phases, ridge weights,
@@ -165,8 +155,6 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
 
 
 
-
-
 def _udf(score):
     @F.pandas_udf("double")
     def run(statistics: pd.Series) -> pd.Series:
@@ -174,10 +162,16 @@ def _udf(score):
     return run
 
 
-@F.pandas_udf(ArrayType(DoubleType()))
-def statistics_of(texts: pd.Series) -> pd.Series:
-    """``STATISTICS`` of whole texts; a null counts as empty."""
-    return pd.Series([row for part in _in_slices(texts) for row in part])
+def _statistics(docs: DataFrame) -> DataFrame:
+    """``(doc_id, fold, statistics)`` of whole texts; a null counts as empty."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole):
+                rows = pa.array(list(text_statistics(batch.column("text"))), pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), rows], ["doc_id", "statistics"])
+
+    schema = StructType([docs.schema["doc_id"], StructField("statistics", ArrayType(DoubleType()))])
+    return docs.select("doc_id", "text").mapInArrow(run, schema).select("doc_id", fold_of("doc_id").alias("fold"), "statistics")
 
 
 def fold_of(doc_id: Column | str) -> Column:
@@ -193,7 +187,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     0.3 or more.  Rows with a null label are left out; several labels of one id
     count as their mean.  A null text is scored as an empty one."""
     checkpoint_root(docs.sparkSession)
-    known = docs.select("doc_id", fold_of("doc_id").alias("fold"), statistics_of("text").alias("statistics")).checkpoint()
+    known = _statistics(docs).checkpoint()
     score = _udf(fit_quality(_labelled(known, labels)).score)
     return (known.select("doc_id", (F.col("fold") == 0).alias("held_out"), score("statistics").alias("score"))
             .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
@@ -207,10 +201,15 @@ def _labelled(known: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier predicts to be good, columns as they
     are.  The text is read twice, to fit and to score, and never shuffled."""
-    known = docs.select("doc_id", fold_of("doc_id").alias("fold"), statistics_of("text").alias("statistics"))
     checkpoint_root(docs.sparkSession)
-    score = _udf(fit_quality(_labelled(known, labels).checkpoint()).score)
-    return docs.where(score(statistics_of("text")) >= THRESHOLD)
+    model = fit_quality(_labelled(_statistics(docs), labels).checkpoint())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole):
+                yield batch.filter(pa.array(model.score(text_statistics(batch.column("text"))) >= THRESHOLD))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -152,6 +152,12 @@ def test_classifier_on_held_out_documents(spark):
     got = quality_classifier.score_quality(docs, labels).collect()
     assert len(got) == 301 and all(r.predicted == r.doc_id % 2 for r in got if r.held_out and r.doc_id < 300)
     assert quality_classifier.score_quality(docs.limit(0), labels).count() == 0
+    # Filtering keeps the same documents, with columns of any name as they are.
+    named = docs.selectExpr("*", "doc_id * 2 as score", "'x' as statistics")
+    kept = quality_classifier.keep_good(named, labels)
+    assert kept.schema == named.schema
+    assert {(r.doc_id, r.score) for r in kept.collect()} == {(r.doc_id, 2 * r.doc_id) for r in got if r.predicted}
+    assert quality_classifier.keep_good(named.limit(0), labels).count() == 0
 
 
 def test_token_files_round_trip(spark):
