@@ -15,6 +15,17 @@ def city_key(city: Column) -> Column:
     return F.replace(city, F.lit(" "), F.lit(""))
 
 
+def folder_key(key: Column) -> Column:
+    """A city key as the value in a folder name.  That can't be empty, so a key of
+    no characters, or of dashes alone, gets one more dash; null stays null."""
+    return F.when(key.rlike(r"^-*\z"), F.concat(key, F.lit("-"))).otherwise(key)
+
+
+def key_of_folder(value: Column) -> Column:
+    """The city key that ``folder_key`` turned into ``value``."""
+    return F.when(value.rlike(r"^-+\z"), F.substr(value, F.lit(2))).otherwise(value)
+
+
 def is_food(categories: Column, terms=FOOD_TERMS) -> Column:
     """True when some category contains one of ``terms`` (case-sensitive).
 

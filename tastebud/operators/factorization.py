@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tastebud.operators.indexing import dense_index
 from tastebud.operators.splits import train_validation_test
 from tastebud.operators.topk import item_blocks, top_k_blocks
+from tastebud.sources.writers import by_city, of_city
 
 RANKS = (4, 8, 12)
 MAX_ITER = 10
@@ -139,14 +140,12 @@ def rank_selection(ratings: DataFrame, ranks=RANKS, seed: int = 0):
 
 def save_factors(factors: DataFrame, path: str) -> None:
     """Factor tables by city (Parquet, one folder per city key)."""
-    factors.select("city_key", "kind", "id", "features", "rank").write.mode("errorifexists") \
-        .partitionBy("city_key").parquet(path)
+    by_city(factors.select("city_key", "kind", "id", "features", "rank")).parquet(path)
 
 
 def load_factors(spark, path: str, city: str | None = None) -> DataFrame:
     """Saved factor tables, optionally one city's (pruned by folder)."""
-    df = spark.read.schema(FACTOR_SCHEMA + ", rank int").parquet(path)
-    return df if city is None else df.where(F.col("city_key") == city)
+    return of_city(spark.read.schema(FACTOR_SCHEMA + ", rank int").parquet(path), city)
 
 
 def business_blocks(factors: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from tastebud.operators.topk import top_k
 from tastebud.plans.sql_common import with_dumps
 from tastebud.plans.tables import ratings_by_city
 from tastebud.session import work_path
+from tastebud.sources.writers import by_city, of_city
 
 DEFAULT_CITIES = ("HarborFalls", "Lakemont", "CedarRidge")
 
@@ -90,14 +91,13 @@ def indexed_city_ratings(ratings: DataFrame) -> DataFrame:
 def write_indexed_ratings(indexed: DataFrame, out_dir: str) -> None:
     """Headerless ``user_index,business_index,stars`` CSV, one folder per
     city key; refuses to overwrite an existing folder."""
-    (indexed.select("city_key", "user_index", "business_index", "stars")
-     .write.mode("errorifexists").partitionBy("city_key").csv(out_dir))
+    by_city(indexed.select("city_key", "user_index", "business_index", "stars")).csv(out_dir)
 
 
 def read_indexed_ratings_folder(spark: SparkSession, out_dir: str, city: str) -> DataFrame:
     """One city's headerless integer triples; the first line is data."""
-    return (spark.read.schema("user_index bigint, business_index bigint, stars double")
-            .csv(f"{out_dir.rstrip('/')}/city_key={city}"))
+    triples = spark.read.schema("user_index bigint, business_index bigint, stars double, city_key string").csv(out_dir)
+    return of_city(triples, city).drop("city_key")
 
 
 def run_city_index_export(spark: SparkSession, business_path: str, review_path: str,

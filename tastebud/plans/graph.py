@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tastebud.operators import graph as g
 from tastebud.plans.tables import read_table
+from tastebud.session import work_path
 
 
 def load_graph(spark: SparkSession, tables_dir: str):
@@ -39,9 +40,14 @@ def in_degree_lines(degrees: DataFrame) -> DataFrame:
 
 
 def in_degree_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """In-degree lines of rated vertices (see ``write_in_degrees`` for the file)."""
+    """In-degree lines of rated vertices, written as text and read back."""
     v, e = load_graph(spark, tables_dir)
-    return in_degree_lines(g.degrees(v, e))
+    path = work_path(spark, "in-degrees")
+    write_in_degrees(in_degree_lines(g.degrees(v, e)), path)
+    parts = F.split("value", ",")
+    return spark.read.text(path).select(F.get(parts, F.lit(0)).cast("bigint").alias("vertex_id"),
+                                        F.get(parts, F.lit(1)).cast("bigint").alias("in_degree"),
+                                        F.col("value").alias("line"))
 
 
 def write_in_degrees(lines: DataFrame, out_dir: str) -> None:

@@ -247,8 +247,10 @@ def item_names_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-city ``item_index|name`` lines of reviewed food businesses."""
     lines = writers.item_name_lines(review_datasets(spark, tables_dir))
     path = work_path(spark, "item-names")
-    writers.write_city_lines(lines, path)
-    return lines
+    writers.write_city_lines(lines, path, writers.NAME_END)
+    written = writers.read_city_lines(spark, path, writers.NAME_END)
+    index = F.substring_index("line", "|", 1).cast("bigint")
+    return written.select("city_key", index.alias("item_index"), "line")
 
 
 def run_review_datasets_job(spark: SparkSession, business_path: str, review_path: str,
@@ -271,12 +273,12 @@ def run_review_datasets_job(spark: SparkSession, business_path: str, review_path
                     "inner").drop(idx["business_id"]).drop("_ck")
     writers.write_labeled_reviews(rows, f"{run}/labeled")
     writers.write_city_lines(writers.rating_triple_lines(rows), f"{run}/ratings")
-    writers.write_city_lines(writers.item_name_lines(rows), f"{run}/names")
+    writers.write_city_lines(writers.item_name_lines(rows), f"{run}/names", writers.NAME_END)
     return run
 
 
 LABELED_REVIEWS_ROUNDTRIP_SQL = with_dumps("""
-SELECT nullif(city_key, '') AS city_key, text, stars, positive_label, negative_label FROM lab""")
+SELECT city_key, text, stars, positive_label, negative_label FROM lab""")
 _DATASETS_SQL = """
 , firsts AS (SELECT city_key, business_id, min(review_line_no) AS f FROM lab GROUP BY ALL),
   idx AS (SELECT city_key, business_id,
@@ -286,7 +288,7 @@ _DATASETS_SQL = """
          ON l.business_id = i.business_id AND l.city_key IS NOT DISTINCT FROM i.city_key)
 """
 RATING_TRIPLES_EXPORT_SQL = with_dumps(_DATASETS_SQL + """
-SELECT nullif(city_key, '') AS city_key, user_id || ' ' || item_index || ' ' || printf('%.1f', stars) AS line
+SELECT city_key, user_id || ' ' || item_index || ' ' || printf('%.1f', stars) AS line
 FROM ds""")
 ITEM_NAMES_EXPORT_SQL = with_dumps(_DATASETS_SQL + """
 SELECT DISTINCT city_key, item_index, item_index || '|' || coalesce(name, '') AS line FROM ds""")

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastebud.sources.writers import of_city
+
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
 
@@ -69,7 +71,7 @@ def read_city_business_ids(spark: SparkSession, path: str, index: DataFrame) ->
     ``(city_key, kind, id, idx)``.  Ids without a rating get a null index."""
     raw = (spark.read.option("header", True)
            .schema("n string, business_id string, city_key string").csv(path))
-    ids = raw.select("city_key", F.trim(F.col("business_id")).alias("business_id"))
+    ids = of_city(raw).select("city_key", F.trim(F.col("business_id")).alias("business_id"))
     biz = index.where(F.col("kind") == "business").select(
         "city_key", F.col("id").alias("business_id"), F.col("idx").alias("business_index"))
     return ids.join(biz, ["city_key", "business_id"], "left").select("city_key", "business_id", "business_index")

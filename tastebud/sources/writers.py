@@ -1,22 +1,41 @@
 """Per-city text outputs of the review ETL and their readers.
 
 Outputs are Hive-style partitions (``city_key=<key>`` folders), so readers
-prune to one city by path.  A null or empty key has no folder of its own and
-reads back as null."""
+prune to one city by path.  Every key reads back as it was written, also null,
+empty and quoted ones."""
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tastebud.functions.text import one_decimal
+from tastebud.functions.text import folder_key, key_of_folder, one_decimal
 
 LABELED_SCHEMA = ("text string, stars double, `positive label` int, `negative label` int, "
                   "city_key string")
 
+# Names may hold line feeds, so their lines end with a record separator as well.
+NAME_END = "\x1e\n"
+
+
+def by_city(rows: DataFrame) -> DataFrameWriter:
+    """Writer of one folder for each city key.  Rows of a city are brought together
+    first, those of a large city in several tasks, so that not every task writes
+    a file for every city."""
+    keyed = rows.withColumn("city_key", folder_key(F.col("city_key")))
+    return keyed.hint("rebalance", "city_key").write.mode("errorifexists").partitionBy("city_key")
+
+
+def of_city(rows: DataFrame, city: str | None = None) -> DataFrame:
+    """``rows`` read from folders of ``by_city`` with their own city keys; with
+    ``city``, only that city's folder is read."""
+    if city is not None:
+        rows = rows.where(F.col("city_key") == folder_key(F.lit(city)))
+    return rows.withColumn("city_key", key_of_folder(F.col("city_key")))
+
 
 def labeled_json(rows: DataFrame) -> DataFrame:
     """Labeled rows with the label keys spelled with a space."""
@@ -27,12 +46,12 @@ def labeled_json(rows: DataFrame) -> DataFrame:
 
 def write_labeled_reviews(rows: DataFrame, path: str) -> None:
     """JSON lines ``{text, stars, positive label, negative label}`` per city."""
-    labeled_json(rows).write.mode("errorifexists").partitionBy("city_key").json(path)
+    by_city(labeled_json(rows)).json(path)
 
 
 def read_labeled_reviews(spark: SparkSession, path: str) -> DataFrame:
     """Labeled JSON lines back as typed rows, label names with underscores."""
-    raw = spark.read.schema(LABELED_SCHEMA).json(path)
+    raw = of_city(spark.read.schema(LABELED_SCHEMA).json(path))
     return raw.select("city_key", "text", "stars",
                       F.col("positive label").alias("positive_label"),
                       F.col("negative label").alias("negative_label"))
@@ -52,15 +71,14 @@ def item_name_lines(rows: DataFrame) -> DataFrame:
                              F.coalesce("name", F.lit(""))).alias("line"))
 
 
-def write_city_lines(lines: DataFrame, path: str) -> None:
+def write_city_lines(lines: DataFrame, path: str, line_end: str = "\n") -> None:
     """Text lines in one folder per city key."""
-    lines.select("city_key", F.col("line").alias("value")).write.mode("errorifexists") \
-        .partitionBy("city_key").text(path)
+    by_city(lines.select("city_key", F.col("line").alias("value"))).option("lineSep", line_end).text(path)
 
 
-def read_city_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_city_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
     """Text lines of a per-city folder with their city key."""
-    raw = spark.read.schema("value string, city_key string").text(path)
+    raw = of_city(spark.read.schema("value string, city_key string").option("lineSep", line_end).text(path))
     return raw.select("city_key", F.col("value").alias("line"))
 
 
