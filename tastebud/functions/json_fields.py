@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 # The three characters backslash, backslash, n that some dump lines carry.
 ESCAPED_NEWLINE = "\\\\n"
 
+END_MARK = "end of text"
+
 # A decimal number written as text: optional sign, digits with an optional
 # fraction (or a bare fraction), blanks allowed around it.
 DECIMAL_TEXT = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$"
@@ -31,12 +33,17 @@ def strip_escaped_newlines(line: Column) -> Column:
 def parse_json_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is one complete JSON object, else null.
 
-    ``try_parse_json`` returns null for malformed text; the brace checks make
-    sure the value is an object and that nothing trails it.
+    ``try_parse_json`` ignores what follows the first value, so the text is
+    parsed as the first element of an array whose second one is ``END_MARK``:
+    anything after the object breaks the array or takes the mark's place.
+    Objects that repeat a key are read if the session sets
+    ``spark.sql.variant.allowDuplicateKeys`` (the last value counts).
     """
     trimmed = F.trim(text, F.lit(" \t\r\n"))
     ok = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(ok, F.try_parse_json(text))
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    alone = lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == END_MARK, F.try_variant_get(v, "$[0]", "variant"))
+    return F.when(ok, F.get(F.transform(F.array(marked), alone), F.lit(0)))
 
 
 def _field(v: Column, path: str) -> Column:

@@ -19,8 +19,7 @@ def build_graph(listed: DataFrame, ratings: DataFrame):
     once (``listed`` tells which came from the list); one edge per rating."""
     edges = ratings.select(F.col("user_id").alias("src"), F.col("item_id").alias("dst"),
                            F.col("stars").cast("double").alias("stars"))
-    ends = edges.select(F.col("src").alias("vertex_id"), F.lit(False).alias("listed")).unionByName(
-        edges.select(F.col("dst").alias("vertex_id"), F.lit(False).alias("listed")))
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("vertex_id"), F.lit(False).alias("listed"))
     lst = listed.select("vertex_id", F.lit(True).alias("listed"))
     vertices = lst.unionByName(ends).groupBy("vertex_id").agg(F.max("listed").alias("listed"))
     return vertices, edges
@@ -28,13 +27,25 @@ def build_graph(listed: DataFrame, ratings: DataFrame):
 
 def degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``vertices`` plus ``in_degree`` and ``out_degree`` (parallel edges count,
-    0 when none).  Edge counts are aggregated before the joins, so a hot
-    vertex contributes one row per map task."""
-    ins = edges.groupBy(F.col("dst").alias("vertex_id")).agg(F.count(F.lit(1)).alias("in_degree"))
-    outs = edges.groupBy(F.col("src").alias("vertex_id")).agg(F.count(F.lit(1)).alias("out_degree"))
-    return (vertices.join(ins, "vertex_id", "left").join(outs, "vertex_id", "left")
-            .withColumn("in_degree", F.coalesce("in_degree", F.lit(0)).cast("bigint"))
-            .withColumn("out_degree", F.coalesce("out_degree", F.lit(0)).cast("bigint")))
+    0 when none).  Both ends of an edge come from one read of the edges, and
+    counts are aggregated before the join, so a hot vertex contributes one row
+    per map task."""
+    end = lambda vid, i, o: F.struct(F.col(vid).alias("vertex_id"), F.lit(i).alias("i"), F.lit(o).alias("o"))
+    counts = (edges.select(F.inline(F.array(end("src", 0, 1), end("dst", 1, 0)))).groupBy("vertex_id")
+              .agg(F.sum("i").alias("in_degree"), F.sum("o").alias("out_degree")))
+    return (vertices.join(counts, "vertex_id", "left")
+            .withColumns({c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("in_degree", "out_degree")}))
+
+
+def graph_degrees(listed: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``(vertex_id, listed, in_degree, out_degree)`` of the whole graph, from
+    one read of the ratings and one shuffle."""
+    end = lambda vid, i, o: F.struct(F.col(vid).alias("vertex_id"), F.lit(False).alias("listed"),
+                                     F.lit(i).alias("i"), F.lit(o).alias("o"))
+    ends = ratings.select(F.inline(F.array(end("user_id", 0, 1), end("item_id", 1, 0))))
+    ids = listed.select("vertex_id", F.lit(True).alias("listed"), F.lit(0).alias("i"), F.lit(0).alias("o"))
+    return ids.unionByName(ends).groupBy("vertex_id").agg(
+        F.max("listed").alias("listed"), F.sum("i").alias("in_degree"), F.sum("o").alias("out_degree"))
 
 
 def subgraph(vertices: DataFrame, edges: DataFrame, keep: DataFrame):

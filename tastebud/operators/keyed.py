@@ -125,13 +125,26 @@ class KeyedTable:
         self.location = location.rstrip("/")
         self.families = tuple(families)
         self.compact_every = compact_every
+        self._made = False
+
+    def _path(self):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def drop(self) -> None:
+        """Delete the table with its files.  Only the object that made the
+        table's folder may do so; other folders are refused."""
+        if not self._made:
+            raise PermissionError(f"{self.location} was not made by this table object")
+        path, fs = self._path()
+        fs.delete(path, True)
+        self._made = False
 
     def _folders(self):
         """``(complete, highest)``: complete folders as (n, kind) sorted by n,
         and the highest number used by any folder, complete or not."""
         jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.location)
-        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        path, fs = self._path()
         if not fs.exists(path):
             return [], 0
         done, highest = [], 0
@@ -162,6 +175,8 @@ class KeyedTable:
         """Create the table (an empty base) if it does not exist."""
         if not self.exists():
             _, highest = self._folders()
+            path, fs = self._path()
+            self._made = not fs.exists(path)
             empty = self.spark.createDataFrame([], RECORD_SCHEMA)
             empty.write.mode("errorifexists").parquet(f"{self.location}/snapshot={highest + 1}")
         return self

@@ -153,21 +153,33 @@ def classify(docs: DataFrame, technique: str = "nb", target: str = "positive", p
 
     Returns the test documents with ``label`` and ``prediction`` (doubles in
     the target's own values)."""
+    return fit_predict(*prepare(docs, target, percent, seed, key), technique)
+
+
+def prepare(docs: DataFrame, target: str, percent: float, seed: int,
+            key: str) -> tuple[DataFrame, DataFrame, list[float]]:
+    """``(train, test, classes)``: both parts with TF-IDF ``features`` fitted on
+    the training part, and the label values found in it.  All techniques can
+    share them."""
+    checkpoint_root(docs.sparkSession)
     parts = split(docs.withColumn("_target", label_column(target)), percent, seed, key)
     parts = parts.where(F.col("_target").isNotNull()).checkpoint(eager=True)
     train = parts.where(F.col("part") == "train")
     test = parts.where(F.col("part") == "test")
     classes = sorted(r[0] for r in train.select("_target").distinct().collect())
-    mapping = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(float(i)))])
-    back = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(float(i)), F.lit(c))])
     feats = TextFeatures().fit(train)
-    tr = feats.transform(train).withColumn("label", mapping[F.col("_target")])
-    n_train = tr.count()
+    return feats.transform(train).checkpoint(), feats.transform(test).checkpoint(), classes
+
+
+def fit_predict(train: DataFrame, test: DataFrame, classes: list[float], technique: str) -> DataFrame:
+    """Fit one classifier on prepared training documents and predict the others."""
     if len(classes) < 2:
         only = classes[0] if classes else None
         return test.withColumn("label", F.col("_target")).withColumn("prediction", F.lit(only).cast("double"))
-    model = classifier(technique, n_train, len(classes) > 2).fit(tr)
-    scored = model.transform(feats.transform(test))
+    mapping = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(float(i)))])
+    back = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(float(i)), F.lit(c))])
+    labelled = train.withColumn("label", mapping[F.col("_target")])
+    scored = classifier(technique, train.count(), len(classes) > 2).fit(labelled).transform(test)
     return scored.withColumn("label", F.col("_target")).withColumn("prediction", back[F.col("prediction")])
 
 
@@ -180,18 +192,22 @@ def accuracy(scored: DataFrame) -> float:
 def accuracy_report(docs: DataFrame, techniques=("nb", "svm", "lr", "dt"),
                     targets=("positive", "negative"), percent: float = 85, seed: int = 0,
                     key: str = "review_id", log=print):
-    """One row per (technique, target): held-out rows, accuracy, seconds."""
+    """One row per (technique, target): held-out rows, accuracy, and seconds of
+    fitting and predicting.  Features are worked out once for each target, before
+    the clock starts."""
     if not 0 <= percent <= 100:
         raise ValueError(f"training percent must lie in 0-100, got {percent}")
+    checkpoint_root(docs.sparkSession)
+    docs = docs.checkpoint()
+    prepared = {target: prepare(docs, target, percent, seed, key) for target in targets}
     rows = []
     for tech in techniques:
         for target in targets:
             t0 = time.time()
-            scored = classify(docs, tech, target, percent, seed, key).cache()
-            n = scored.count()
-            acc = accuracy(scored)
+            scored = fit_predict(*prepared[target], tech)
+            n, right = scored.agg(F.count(F.lit(1)), F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()
             secs = time.time() - t0
-            scored.unpersist()
+            acc = float("nan") if right is None else right
             log(f"{tech} {target}: accuracy {acc:.4f} on {n} held-out documents in {secs:.1f}s")
             rows.append((tech, target, n, acc, secs))
     return rows

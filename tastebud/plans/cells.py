@@ -69,7 +69,7 @@ def scan_current_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyed_table_lifecycle(spark: SparkSession, tables_dir: str, drop: bool = False) -> DataFrame:
     """Create the keyed table if absent (a catalog table over its compacted
     base folder), load the initial batch into it, and report cells per family; with
-    ``drop`` the catalog entry is removed afterwards (the files stay)."""
+    ``drop`` the catalog entry and the table's files are removed afterwards."""
     location = work_path(spark, "keyed-table")
     name = "tastebud_cells_" + location.rsplit("-", 1)[-1]
     table = keyed.KeyedTable(spark, location).ensure()
@@ -81,6 +81,7 @@ def keyed_table_lifecycle(spark: SparkSession, tables_dir: str, drop: bool = Fal
     if drop:
         summary = summary.checkpoint(eager=True)
         keyed.drop_catalog_table(spark, name)
+        table.drop()
     return summary
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tastebud.operators import graph as g
 from tastebud.plans.tables import read_table
-from tastebud.session import work_path
+from tastebud.session import checkpoint_root, work_path
 
 
 def load_graph(spark: SparkSession, tables_dir: str):
@@ -17,18 +17,21 @@ def load_graph(spark: SparkSession, tables_dir: str):
                          read_table(spark, tables_dir, "rating_log"))
 
 
+def _degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return g.graph_degrees(read_table(spark, tables_dir, "graph_vertices"),
+                           read_table(spark, tables_dir, "rating_log"))
+
+
 def load_rating_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vertex with its name, whether it was listed, and edge counts."""
-    v, e = load_graph(spark, tables_dir)
-    d = g.degrees(v, e)
+    d = _degrees(spark, tables_dir)
     return d.select("vertex_id", g.vertex_name("vertex_id").alias("name"), "listed",
                     F.col("out_degree").alias("edges_out"), F.col("in_degree").alias("edges_in"))
 
 
 def vertex_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In- and out-degree of every vertex."""
-    v, e = load_graph(spark, tables_dir)
-    return g.degrees(v, e).select("vertex_id", "in_degree", "out_degree")
+    return _degrees(spark, tables_dir).select("vertex_id", "in_degree", "out_degree")
 
 
 def in_degree_lines(degrees: DataFrame) -> DataFrame:
@@ -41,9 +44,8 @@ def in_degree_lines(degrees: DataFrame) -> DataFrame:
 
 def in_degree_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In-degree lines of rated vertices, written as text and read back."""
-    v, e = load_graph(spark, tables_dir)
     path = work_path(spark, "in-degrees")
-    write_in_degrees(in_degree_lines(g.degrees(v, e)), path)
+    write_in_degrees(in_degree_lines(_degrees(spark, tables_dir)), path)
     parts = F.split("value", ",")
     return spark.read.text(path).select(F.get(parts, F.lit(0)).cast("bigint").alias("vertex_id"),
                                         F.get(parts, F.lit(1)).cast("bigint").alias("in_degree"),
@@ -76,15 +78,17 @@ def kept_vertex_count(spark: SparkSession, tables_dir: str, bound: int = 700_000
     return v.where(F.col("vertex_id") < bound).count()
 
 
-def _rated(v: DataFrame, e: DataFrame):
-    d = g.degrees(v, e)
-    return g.subgraph(v, e, d.where(F.col("in_degree") > 0))
+def _rated(e: DataFrame):
+    """Vertices that receive ratings, and the edges between them."""
+    items = e.select(F.col("dst").alias("vertex_id")).distinct()
+    inner = e.join(items.withColumnRenamed("vertex_id", "src"), "src", "left_semi")
+    return items, inner.select("src", "dst", "stars")
 
 
 def rated_subgraph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vertices that receive ratings, with degrees inside that subgraph."""
-    v, e = load_graph(spark, tables_dir)
-    sv, se = _rated(v, e)
+    _, e = load_graph(spark, tables_dir)
+    sv, se = _rated(e)
     return g.degrees(sv, se).select("vertex_id", F.col("in_degree").alias("sub_in"),
                                     F.col("out_degree").alias("sub_out"))
 
@@ -98,8 +102,8 @@ def graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rated_subgraph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of the subgraph of rated vertices."""
-    v, e = load_graph(spark, tables_dir)
-    sv, se = _rated(v, e)
+    _, e = load_graph(spark, tables_dir)
+    sv, se = _rated(e)
     return g.connected_components(sv, se)
 
 
@@ -118,15 +122,16 @@ def component_size_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_business_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Degrees, whole-graph component and rated-subgraph component per vertex."""
-    v, e = load_graph(spark, tables_dir)
-    return _graph_report(v, e)
+    _, e = load_graph(spark, tables_dir)
+    checkpoint_root(spark)
+    return _graph_report(_degrees(spark, tables_dir).checkpoint(), e)
 
 
-def _graph_report(v: DataFrame, e: DataFrame) -> DataFrame:
-    d = g.degrees(v, e)
-    cc = g.connected_components(v, e)
-    sv, se = g.subgraph(v, e, d.where(F.col("in_degree") > 0))
-    rcc = g.connected_components(sv, se).withColumnRenamed("component", "rated_component")
+def _graph_report(d: DataFrame, e: DataFrame) -> DataFrame:
+    """Report over the vertices with their degrees ``d`` (checkpointed, as the
+    component runs and the report all read them)."""
+    cc = g.connected_components(d, e)
+    rcc = g.connected_components(*_rated(e)).withColumnRenamed("component", "rated_component")
     return (d.join(cc, "vertex_id").join(rcc, "vertex_id", "left")
             .select("vertex_id", g.vertex_name("vertex_id").alias("name"), "in_degree",
                     "out_degree", "component", "rated_component"))
@@ -136,9 +141,11 @@ def run_graph_job(spark: SparkSession, vertices_path: str, ratings_path: str,
                   out_dir: str) -> DataFrame:
     """Whole graph job over Parquet inputs: writes ``id,in_degree`` lines of
     rated vertices to ``out_dir`` and returns the per-vertex report."""
-    v, e = g.build_graph(spark.read.parquet(vertices_path), spark.read.parquet(ratings_path))
-    write_in_degrees(in_degree_lines(g.degrees(v, e)), out_dir)
-    return _graph_report(v, e)
+    listed, ratings = spark.read.parquet(vertices_path), spark.read.parquet(ratings_path)
+    checkpoint_root(spark)
+    d = g.graph_degrees(listed, ratings).checkpoint()
+    write_in_degrees(in_degree_lines(d), out_dir)
+    return _graph_report(d, g.build_graph(listed, ratings)[1])
 
 
 # DuckDB statements of the same results; components by recursive min-label

@@ -259,7 +259,7 @@ def run_review_datasets_job(spark: SparkSession, business_path: str, review_path
 
     Writes, under a new run folder of ``out_dir``: both quarantines, labeled
     JSON lines, rating triples and item names per city.  Returns the run
-    folder; the newest complete run folder is the current output."""
+    folder; ``writers.current_run`` finds the newest complete one."""
     run = writers.new_run_folder(out_dir)
     blines = spark.read.parquet(business_path)
     rlines = spark.read.parquet(review_path)
@@ -274,6 +274,7 @@ def run_review_datasets_job(spark: SparkSession, business_path: str, review_path
     writers.write_labeled_reviews(rows, f"{run}/labeled")
     writers.write_city_lines(writers.rating_triple_lines(rows), f"{run}/ratings")
     writers.write_city_lines(writers.item_name_lines(rows), f"{run}/names", writers.NAME_END)
+    writers.mark_complete(spark, run)
     return run
 
 

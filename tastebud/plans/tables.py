@@ -9,25 +9,9 @@ from tastebud.session import table_path
 from tastebud.sources.dumps import BUSINESS_COLUMNS, REVIEW_COLUMNS, parse_businesses, parse_reviews
 
 
-# Raw text tables whose rows need per-row parsing.
-TEXT_TABLES = ("business_json", "review_json", "topic_messages", "api_responses")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a narrow scan over the cluster's default parallelism.
-
-    A large table arrives in many splits and is left alone; a small file with
-    a single row group would otherwise be parsed by one task."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One table of ``tables_dir``; raw text tables are spread before parsing."""
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(df) if name in TEXT_TABLES else df
+    """One table of ``tables_dir``."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def businesses(spark: SparkSession, tables_dir: str, columns=BUSINESS_COLUMNS) -> DataFrame:

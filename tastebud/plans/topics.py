@@ -5,14 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastebud.plans.tables import read_table
 from tastebud.session import work_path
 from tastebud.sources import topics
+from tastebud.streaming.ingest import append_stream, run_to_end, topic_stream
+
+
+def consume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message of the topic table, read as a stream to its present end and
+    appended to a sink folder.  The sink's log makes each append count once; copies
+    that the source itself delivers stay and are left to the reader."""
+    sink = work_path(spark, "messages")
+    stream = topic_stream(spark, tables_dir, "topic_messages.parquet")
+    run_to_end(append_stream(stream, sink, work_path(spark, "messages-ckpt"), {"availableNow": True}))
+    return spark.read.schema(topics.ENVELOPE_SCHEMA).parquet(sink)
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct messages of the topic table."""
-    return topics.distinct_messages(read_table(spark, tables_dir, "topic_messages"))
+    """Distinct messages of the topic table, consumed as a stream."""
+    return topics.distinct_messages(consume(spark, tables_dir))
 
 
 def inspect_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,7 +32,7 @@ def inspect_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages, rows, offset range and time range per topic partition."""
-    return topics.inventory(read_table(spark, tables_dir, "topic_messages"))
+    return topics.inventory(consume(spark, tables_dir))
 
 
 def parse_review_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # JSON objects of the dumps may repeat a key.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Stages whose generated code exceeds the JVM's JIT size limit fall back
     # to interpreted operators instead of running unoptimized bytecode (the

@@ -19,6 +19,8 @@ LABELED_SCHEMA = ("text string, stars double, `positive label` int, `negative la
 
 # Names may hold line feeds, so their lines end with a record separator as well.
 NAME_END = "\x1e\n"
+# File that marks a run folder whose outputs are all written.
+COMPLETE = "_COMPLETE"
 
 
 def by_city(rows: DataFrame) -> DataFrameWriter:
@@ -82,6 +84,25 @@ def read_city_lines(spark: SparkSession, path: str, line_end: str = "\n") -> Dat
     return raw.select("city_key", F.col("value").alias("line"))
 
 
+def _run_path(spark: SparkSession, folder: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def mark_complete(spark: SparkSession, run: str) -> None:
+    """Mark a run folder as complete; call it after the run's last write."""
+    path, fs = _run_path(spark, f"{run}/{COMPLETE}")
+    fs.create(path).close()
+
+
+def current_run(spark: SparkSession, out_dir: str) -> str | None:
+    """The newest complete run folder under ``out_dir``, or None."""
+    path, fs = _run_path(spark, out_dir)
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    runs = (f"{out_dir.rstrip('/')}/{n}" for n in sorted(names, reverse=True) if n.startswith("run="))
+    return next((r for r in runs if fs.exists(_run_path(spark, f"{r}/{COMPLETE}")[0])), None)
+
+
 def new_run_folder(out_dir: str) -> str:
     """A fresh run folder under ``out_dir``; names sort by start time, so the
     newest complete run is the current output and reruns never overwrite."""

@@ -39,7 +39,8 @@ def topic_stream(spark: SparkSession, source: str, file_glob: str | None = None,
     return r.parquet(source)
 
 
-def _start(df: DataFrame, log_dir: str, checkpoint_dir: str, trigger: dict) -> StreamingQuery:
+def append_stream(df: DataFrame, log_dir: str, checkpoint_dir: str, trigger: dict) -> StreamingQuery:
+    """Append a stream to a Parquet folder, each micro-batch once."""
     return (df.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint_dir).trigger(**trigger).start(log_dir))
 
@@ -49,8 +50,8 @@ def ingest_reviews(stream: DataFrame, table_dir: str, checkpoint_dir: str,
     """Start the review ingest: every review message (with its skip reason)
     is appended to ``table_dir``/log."""
     parsed = topics.classify_review_messages(stream.where(F.col("topic") == "reviews"))
-    return _start(parsed.drop("value"), f"{table_dir.rstrip('/')}/log", checkpoint_dir,
-                  trigger or {"processingTime": "1500 milliseconds"})
+    return append_stream(parsed.drop("value"), f"{table_dir.rstrip('/')}/log", checkpoint_dir,
+                         trigger or {"processingTime": "1500 milliseconds"})
 
 
 def _fs(spark, path):
@@ -143,8 +144,8 @@ def ingest_businesses(stream: DataFrame, table_dir: str, checkpoint_dir: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Start the business ingest: valid business messages appended to the log."""
     parsed = topics.business_messages(stream.where(F.col("topic") == "meetup"))
-    return _start(parsed, f"{table_dir.rstrip('/')}/log", checkpoint_dir,
-                  trigger or {"processingTime": "1500 milliseconds"})
+    return append_stream(parsed, f"{table_dir.rstrip('/')}/log", checkpoint_dir,
+                         trigger or {"processingTime": "1500 milliseconds"})
 
 
 def _latest_businesses(rows: DataFrame) -> DataFrame:
@@ -170,9 +171,9 @@ def ingest_review_tallies(stream: DataFrame, table_dir: str, checkpoint_dir: str
                           trigger: dict | None = None) -> StreamingQuery:
     """Start the tally feed: valid review messages appended to the log."""
     parsed = topics.review_messages(stream.where(F.col("topic") == "reviews"))
-    return _start(parsed.select("partition", "offset", "business_id", "stars", "created_at"),
-                  f"{table_dir.rstrip('/')}/log", checkpoint_dir,
-                  trigger or {"processingTime": "1500 milliseconds"})
+    return append_stream(parsed.select("partition", "offset", "business_id", "stars", "created_at"),
+                         f"{table_dir.rstrip('/')}/log", checkpoint_dir,
+                         trigger or {"processingTime": "1500 milliseconds"})
 
 
 def review_tallies(spark: SparkSession, table_dir: str) -> DataFrame:

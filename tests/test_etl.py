@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from tastebud.functions.json_fields import parse_json_object
 from tastebud.functions.text import city_key, is_food, normalize_text
 from tastebud.operators import etl
 from tastebud.sources import dumps
@@ -114,3 +115,13 @@ def test_integer_fields_reject_decimal_points(spark):
     reviews = [rev("r1", "b1", 4).replace('"funny": "1"', '"funny": 2.0')]
     r = dumps.parse_reviews(_lines(spark, reviews)).first()
     assert r.votes_funny is None and r.votes_useful == 2
+
+
+def test_one_whole_object_for_each_text(spark):
+    """The texts are made up: broken and odd JSON."""
+    texts = {'{"a":1}': True, ' {"a":{"b":"}"}}\r': True, '{"a":1,"a":2}': True, '{}': True, '{"a":1}x}': False,
+             '{"a":1}{"a":2}': False, '{"a":1},{"a":2}': False, '{"a":1}]}': False, '[{"a":1}]': False, '{"a":1': False,
+             '': False}
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r.text: r.ok for r in df.select("text", parse_json_object(F.col("text")).isNotNull().alias("ok")).collect()}
+    assert got == texts

@@ -100,3 +100,23 @@ def test_keyed_table_snapshots_rerun(spark, tmp_path):
     assert sorted(t.cells().collect()) == first
     t.apply(spark.createDataFrame([_rec("u", "review", "stars", 4, "5.0", 3)], keyed.RECORD_SCHEMA))
     assert len(t.cells().collect()) == 2
+
+
+def test_graph_degrees_read_ratings_once(spark, tmp_path):
+    path = str(tmp_path / "ratings")
+    spark.createDataFrame([(1, 9, 5.0), (1, 9, 4.0), (2, 9, 1.0), (9, 1, 3.0)],
+                          "user_id bigint, item_id bigint, stars double").write.parquet(path)
+    listed = spark.createDataFrame([(1,), (7,), (7,)], "vertex_id bigint")
+    d = g.graph_degrees(listed, spark.read.parquet(path))
+    assert {tuple(r) for r in d.collect()} == {(1, True, 1, 2), (2, False, 0, 1), (9, False, 3, 1), (7, True, 0, 0)}
+    assert d._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+
+
+def test_dropped_keyed_table_is_gone(spark, tmp_path):
+    path = str(tmp_path / "cells")
+    table = keyed.KeyedTable(spark, path).ensure()
+    with pytest.raises(PermissionError):
+        keyed.KeyedTable(spark, path).ensure().drop()
+    assert table.exists()
+    table.drop()
+    assert not table.exists() and not (tmp_path / "cells").exists()

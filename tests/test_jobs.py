@@ -24,7 +24,10 @@ def test_review_datasets_job(spark, data_root, tmp_path):
     assert {r.reason for r in bad} <= {"not_json", "missing_id", "bad_stars"}
     again = reviews.run_review_datasets_job(spark, table_path(tables, "business_json"),
                                             table_path(tables, "review_json"), str(tmp_path / "etl"))
-    assert again != run and max(os.listdir(tmp_path / "etl")) == os.path.basename(again)
+    assert again != run
+    (tmp_path / "etl" / "run=9999-unfinished").mkdir()
+    assert writers.current_run(spark, str(tmp_path / "etl")) == again
+    assert writers.current_run(spark, str(tmp_path / "none")) is None
 
 
 def test_similarity_and_graph_jobs(spark, data_root, tmp_path):
