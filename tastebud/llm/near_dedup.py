@@ -259,9 +259,11 @@ def _links(docs: DataFrame, signed: DataFrame, weighting: str) -> DataFrame:
 
 
 def duplicate_classes(docs: DataFrame, weighting: str = "distinct") -> DataFrame:
-    """``(doc_id, key, node, class_id)``: one row for each document, with the MD5
-    of its text (``node``) and the smallest ``doc_id`` of its group of exact and
-    near duplicates.  ``key`` is the ``doc_id``, or the smallest bigint for null.
+    """``(doc_id, key, node, group, class_id)``: one row for each document, with
+    the MD5 of its text (``node``), a name of its group of exact and near
+    duplicates that no other group has (``group``, the smallest MD5 in it) and
+    the smallest ``doc_id`` of the group (``class_id``).  ``key`` is the
+    ``doc_id``, or the smallest bigint for null.
 
     ``weighting`` "distinct" weighs every distinct shingle 1 (plain Jaccard
     similarity of shingle sets), "count" by its occurrences in the text.  A null
@@ -279,19 +281,20 @@ def duplicate_classes(docs: DataFrame, weighting: str = "distinct") -> DataFrame
     texts = signed.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     grouped = texts.join(groups, "node")
     near = grouped.join(grouped.groupBy("component").agg(F.min("first_id").alias("class_id")), "component")
-    classes = (texts.join(near.select("node", "class_id"), "node", "left")
-               .where("copies > 1 or class_id is not null")
-               .select("node", F.coalesce("class_id", "first_id").alias("class_id")))
+    classes = (texts.join(near.select("node", "component", "class_id"), "node", "left")
+               .where("copies > 1 or component is not null")
+               .select("node", "component", F.coalesce("class_id", "first_id").alias("class_id")))
     return (signed.select("doc_id", "key", "node").join(classes, "node", "left")
-            .select("doc_id", "key", "node", F.coalesce("class_id", "doc_id").alias("class_id")))
+            .select("doc_id", "key", "node", F.coalesce("component", "node").alias("group"),
+                    F.coalesce("class_id", "doc_id").alias("class_id")))
 
 
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
     """The documents with one of each group of duplicates left: the one with
     the smallest ``doc_id`` (of several with that id, the one with the smallest
-    MD5).  Columns stay as they are."""
-    firsts = (duplicate_classes(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-              .groupBy("key").agg(F.min("node").alias("node")))
+    MD5), or one without an id if none has one.  Columns stay as they are."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "key", "node")).alias("first")
+    firsts = duplicate_classes(docs).groupBy("group").agg(first).select("first.key", "first.node")
     names = docs.columns
     kept = (docs.select(F.struct(*[docs[c] for c in names]).alias("row"), "doc_id", "text").transform(_keyed)
             .select("row", "key", "node").join(firsts, ["key", "node"], "left_semi"))

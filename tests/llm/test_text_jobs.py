@@ -57,7 +57,19 @@ def test_near_duplicate_classes_equal_components_of_all_pairs(docs):
     got = near_dedup.duplicate_classes(docs).collect()
     assert sorted((str(r.doc_id), str(r.class_id)) for r in got) == want
     kept = near_dedup.keep_one_per_class(docs)
-    assert kept.columns == docs.columns and kept.count() <= len(ids)
+    group_of = {r.row: g for g, r in zip(group, rows)}
+    assert kept.columns == docs.columns
+    assert sorted(group_of[r.row] for r in kept.collect()) == sorted(ids)
+
+
+def test_one_of_each_group_is_kept_without_ids(spark):
+    """Made up for the test: two near copies, two exact copies and a text of its own."""
+    base = [f"w{i}" for i in range(100)]
+    texts = [" ".join(base), " ".join([*base, "more"]), "same text", "same text", "another text"]
+    for doc_id in (None, 7):
+        docs = spark.createDataFrame([(doc_id, t) for t in texts], "doc_id bigint, text string")
+        kept = [r.text for r in near_dedup.keep_one_per_class(docs).collect()]
+        assert len(kept) == 3 and {"same text", "another text"} < set(kept)
 
 
 def test_dart_signatures_estimate_weighted_similarity():
