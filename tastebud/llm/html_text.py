@@ -4,8 +4,8 @@ A page is stripped to lines, one for each block of text.  Text lengths are
 summed over a sliding window of lines; the article lies between the line where
 these sums surge and the one where they dive.  Parts that are marked as page
 furniture (navigation, sidebars, adverts, forms, comments and so on) are dropped
-with the markup, and text inside links does not count towards the sums, so lists
-of links stay flat.
+with the markup, unless they hold the article itself.  Text inside links does not
+count towards the sums, so lists of links stay flat.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ _SENTENCE = re.compile(r"^[^©]*[.!?…:][\"'”’»)]*$")
 _BESIDE = re.compile(r"\b(?:has|with|no|without)[-_][\w-]+", re.I)
 
 # Elements that never hold article text.
-FURNITURE_TAGS = frozenset("nav footer aside form menu button select dialog svg object canvas head".split())
+FURNITURE_TAGS = frozenset("nav footer aside menu button select dialog svg object canvas head".split())
 # Words in class, id or role names of elements that hold page furniture.
 FURNITURE_NAMES = frozenset("""
     ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion
@@ -54,83 +54,145 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 ARTICLE_TAGS = frozenset(["article", "main"])
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in FURNITURE_TAGS or tag == "header" and not in_article:
+def _events(source: str) -> Iterator[tuple[str, str, str]]:
+    """Pieces of text, bounds of blocks, and elements as they open and close."""
+    stack: list[str] = []
+    at = 0
+    for m in _TOKEN.finditer(source):
+        if m.start() > at:
+            yield "text", source[at:m.start()], ""
+        at = m.end()
+        tag = m[3]
+        if not tag:
+            continue
+        tag = tag.lower()
+        if tag in BLOCK_TAGS:
+            yield "block", "", ""
+        elif tag == "br":
+            yield "text", " ", ""
+        if m[2]:
+            if tag in stack:
+                while stack.pop() != tag:
+                    yield "close", "", ""
+                yield "close", "", ""
+            continue
+        if tag in VOID_TAGS or m[4].endswith("/") and tag not in BLOCK_TAGS:
+            continue
+        # Paragraphs and list items end where the next one begins.
+        if tag in BLOCK_TAGS and stack and (stack[-1] == "p" or stack[-1] == tag in ("li", "option", "dt", "dd")):
+            stack.pop()
+            yield "close", "", ""
+        stack.append(tag)
+        yield "open", tag, m[4]
+    yield "text", source[at:], ""
+
+
+def _is_furniture(tag: str, attributes: str, in_article: bool, in_form: bool) -> bool:
+    """Whether an element is furniture whatever it holds."""
+    return (tag in FURNITURE_TAGS or tag == "header" and not in_article or tag in ("label", "legend") and in_form
+            or tag not in ("body", "html", *ARTICLE_TAGS) and bool(_HIDDEN.search(attributes)))
+
+
+def _may_be_furniture(tag: str, attributes: str) -> bool:
+    """Whether an element is furniture unless it holds the article."""
+    if tag == "form":
         return True
     if tag in ("body", "html", "article", "main") or not attributes:
         return False
-    if _HIDDEN.search(attributes):
-        return True
     names = _BESIDE.sub(" ", " ".join("".join(m) for m in _NAMES.findall(attributes)))
     return bool(names) and not FURNITURE_NAMES.isdisjoint(
         re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
 
 
-def page_lines(source: str) -> list[tuple[str, int, int]]:
+class _Outline:
+    """Elements of a page by number, in page order; 0 is the page itself."""
+
+    def __init__(self, events: list[tuple[str, str, str]]) -> None:
+        self.tags, self.parents = ["html"], [0]
+        self.furniture = [False]
+        sizes, maybe = [0], []
+        here = links = dropped = articles = forms = 0
+        for kind, value, attributes in events:
+            if kind == "text":
+                if not links and not dropped:
+                    sizes[here] += len(value.strip())
+            elif kind in ("open", "close"):
+                step = 1 if kind == "open" else -1
+                if kind == "open":
+                    self.furniture.append(_is_furniture(value, attributes, articles > 0, forms > 0))
+                    self.tags.append(value)
+                    self.parents.append(here)
+                    sizes.append(0)
+                    here = len(sizes) - 1
+                    if not self.furniture[here] and _may_be_furniture(value, attributes):
+                        maybe.append(here)
+                tag = self.tags[here]
+                dropped += step * self.furniture[here]
+                links += step * (tag == "a")
+                articles += step * (tag in ARTICLE_TAGS)
+                forms += step * (tag == "form")
+                if kind == "close":
+                    here = self.parents[here]
+        self.lasts = list(range(len(sizes)))  # the last element inside each
+        for i in range(len(sizes) - 1, 0, -1):
+            parent = self.parents[i]
+            sizes[parent] += sizes[i]
+            self.lasts[parent] = max(self.lasts[parent], self.lasts[i])
+        # The article: the longest article element, else the longest main element, else the page.
+        found = ([i for i, tag in enumerate(self.tags) if tag == wanted and sizes[i]] for wanted in ("article", "main"))
+        heart = max(next(filter(None, found), [0]), key=sizes.__getitem__)
+        for i in maybe:
+            most = self.holds(heart, i) and 2 * sizes[i] > sizes[heart]
+            self.furniture[i] = not (self.holds(i, heart) or most)
+
+    def holds(self, outer: int, element: int) -> bool:
+        return outer <= element <= self.lasts[outer]
+
+
+def _lines(events: list[tuple[str, str, str]], outline: _Outline) -> list[tuple[str, int, int, int]]:
     """Blocks of text outside page furniture, in page order: the text with
-    single spaces, its characters outside links, and the number of the article
-    element that holds it (0: none)."""
-    lines: list[tuple[str, int, int]] = []
+    single spaces, its characters outside links, the number of the outermost
+    article element that holds it (0: none), and that of its own element."""
+    lines: list[tuple[str, int, int, int]] = []
     parts: list[str] = []
     linked: list[str] = []
-    stack: list[tuple[str, bool]] = []  # open elements, and whether they began furniture
-    furniture = article = articles = links = 0
-    inside: list[int] = []  # numbers of the open article elements
+    inside: list[int] = []  # open article elements
+    here = element = opened = furniture = links = 0
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             outside = len(text) - len(" ".join(html.unescape("".join(linked)).split()))
-            lines.append((text, max(outside, 0), article))
+            lines.append((text, max(outside, 0), inside[0] if inside else 0, element))
         parts.clear()
         linked.clear()
 
-    def close(upto: int) -> None:
-        nonlocal furniture, links, article
-        while len(stack) > upto:
-            tag, dropped = stack.pop()
-            furniture -= dropped
-            links -= tag == "a"
-            if tag in ARTICLE_TAGS and inside:
+    for kind, value, _ in events:
+        if kind == "open":
+            opened += 1
+            here = opened
+            furniture += outline.furniture[here]
+            links += value == "a"
+            if value in ARTICLE_TAGS and not furniture:
+                inside.append(here)
+        elif kind == "close":
+            furniture -= outline.furniture[here]
+            links -= outline.tags[here] == "a"
+            if inside and inside[-1] == here:
                 inside.pop()
-                article = inside[0] if inside else 0
-
-    at = 0
-    for m in _TOKEN.finditer(source):
-        if m.start() > at and not furniture:
-            text = source[at:m.start()]
-            parts.append(text)
-            if links:
-                linked.append(text)
-        at = m.end()
-        tag = m[3]
-        if not tag:
+            here = outline.parents[here]
+        elif furniture:
             continue
-        tag = tag.lower()
-        if tag in BLOCK_TAGS and not furniture:
+        elif kind == "block":
             flush()
-        elif tag == "br" and not furniture:
-            parts.append(" ")
-        if m[2]:
-            open_at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if open_at is not None:
-                close(open_at)
-            continue
-        if tag in VOID_TAGS or m[4].endswith("/") and tag not in BLOCK_TAGS:
-            continue
-        # Paragraphs and list items end where the next one begins.
-        if tag in BLOCK_TAGS and stack and (stack[-1][0] == "p" or stack[-1][0] == tag in ("li", "option", "dt", "dd")):
-            close(len(stack) - 1)
-        dropped = _is_furniture(tag, m[4], bool(inside))
-        furniture += dropped
-        links += tag == "a"
-        stack.append((tag, dropped))
-        if tag in ARTICLE_TAGS and not furniture:
-            articles += not inside
-            inside.append(articles)
-            article = inside[0]
-    if not furniture:
-        parts.append(source[at:])
+        else:
+            if not parts and not value.strip():
+                continue
+            if not parts:
+                element = here
+            parts.append(value)
+            if links:
+                linked.append(value)
     flush()
     return lines
 
@@ -138,13 +200,15 @@ def page_lines(source: str) -> list[tuple[str, int, int]]:
 def main_text(source: str | None) -> str:
     """The article of a page, its blocks joined by line feeds.
 
-    The lines between the first surge and the last dive of the window sums are
-    kept.  If article elements hold most of them, all lines of those elements
-    are kept and no others, so that short headings and closing lines stay.
-    Null, empty and text-free pages, and pages of links only, give an empty
-    string."""
-    lines = page_lines(source or "")
-    sizes = [size for _, size, _ in lines]
+    The lines between the first surge and the last dive of the window sums show
+    where the article is.  If article elements hold most of them, all lines of
+    those elements are kept and no others, so that short headings and closing lines
+    stay.  Null, empty and text-free pages,
+    and pages of links only, give an empty string."""
+    events = list(_events(source or ""))
+    outline = _Outline(events)
+    lines = _lines(events, outline)
+    sizes = [size for _, size, _, _ in lines]
     sums = [sum(sizes[i:i + WINDOW]) for i in range(len(lines))]
     if not any(sums):
         return ""
@@ -157,10 +221,11 @@ def main_text(source: str | None) -> str:
         surge += 1
     while dive + 1 < min(high[-1] + WINDOW, len(lines)) and sizes[dive + 1] and _SENTENCE.search(lines[dive + 1][0]):
         dive += 1
-    articles = {article for _, _, article in lines[surge:dive + 1] if article}
-    if 2 * sum(size for _, size, article in lines[surge:dive + 1] if article) >= sum(sizes[surge:dive + 1]):
-        return "\n".join(text for text, _, article in lines if article in articles)
-    return "\n".join(text for text, _, _ in lines[surge:dive + 1])
+    core = lines[surge:dive + 1]
+    articles = {article for _, _, article, _ in core if article}
+    if 2 * sum(size for _, size, article, _ in core if article) >= sum(sizes[surge:dive + 1]):
+        return "\n".join(text for text, _, article, _ in lines if article in articles)
+    return "\n".join(text for text, *_ in core)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

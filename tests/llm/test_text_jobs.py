@@ -188,7 +188,13 @@ def test_token_files_round_trip(spark):
      "<p>Second.</article><div id=comments><p>I disagree with all of this.</p></div><footer>(c)</footer>",
      "Head & line\nFirst bold words.\nSecond."),
     ("<script>var a='<p>';</script><div>" + "Long enough text. " * 9 + "</div><ul><li><a href=y>More</a></li></ul>",
-     ("Long enough text. " * 9).strip())])
+     ("Long enough text. " * 9).strip()),
+    # Articles inside a page-wide form or a container with a name of furniture.
+    ("<body><form><label>Find</label><button>Go</button><article><p>First words.</p><p>More.</p></article></form></body>",
+     "First words.\nMore."),
+    ("<body><form><label>Find</label><div><p>First words.</p><p>More.</p></div></form></body>", "First words.\nMore."),
+    ("<body><div class='post category-legal'><article><p>First words.</p></article></div>"
+     "<div class=comments><article>No.</article></div></body>", "First words.")])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
