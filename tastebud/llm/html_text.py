@@ -2,7 +2,8 @@
 
 A page is stripped to lines, one for each block of text.  Text lengths are
 summed over a sliding window of lines; the article lies between the line where
-these sums surge and the one where they dive.  Parts that are marked as page
+these sums surge and the one where they dive.  The element that holds these
+lines is kept whole, with its short lines.  Parts that are marked as page
 furniture (navigation, sidebars, adverts, forms, comments and so on) are dropped
 with the markup, unless they hold the article itself.  Text inside links does not
 count towards the sums, so lists of links stay flat.
@@ -52,6 +53,8 @@ BLOCK_TAGS = frozenset("""
     tr ul""".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE_TAGS = frozenset(["article", "main"])
+# Elements that can hold a whole article, not just a block of it.
+CONTAINER_TAGS = frozenset("html body div section article main form fieldset center td".split())
 
 
 def _events(source: str) -> Iterator[tuple[str, str, str]]:
@@ -148,6 +151,13 @@ class _Outline:
     def holds(self, outer: int, element: int) -> bool:
         return outer <= element <= self.lasts[outer]
 
+    def container(self, first: int, last: int) -> int:
+        """The innermost element that holds both elements, and so all between
+        them, and can hold an article of several blocks."""
+        while first and not (self.holds(first, last) and self.tags[first] in CONTAINER_TAGS):
+            first = self.parents[first]
+        return first
+
 
 def _lines(events: list[tuple[str, str, str]], outline: _Outline) -> list[tuple[str, int, int, int]]:
     """Blocks of text outside page furniture, in page order: the text with
@@ -202,8 +212,9 @@ def main_text(source: str | None) -> str:
 
     The lines between the first surge and the last dive of the window sums show
     where the article is.  If article elements hold most of them, all lines of
-    those elements are kept and no others, so that short headings and closing lines
-    stay.  Null, empty and text-free pages,
+    those elements are kept and no others; else all lines of the innermost
+    container that holds them.  Where that is the whole page, lines of links
+    before and after the text are left out.  Null, empty and text-free pages,
     and pages of links only, give an empty string."""
     events = list(_events(source or ""))
     outline = _Outline(events)
@@ -225,7 +236,16 @@ def main_text(source: str | None) -> str:
     articles = {article for _, _, article, _ in core if article}
     if 2 * sum(size for _, size, article, _ in core if article) >= sum(sizes[surge:dive + 1]):
         return "\n".join(text for text, _, article, _ in lines if article in articles)
-    return "\n".join(text for text, *_ in core)
+    elements = [element for *_, element in lines]
+    holder = outline.container(min(elements[surge:dive + 1]), max(elements[surge:dive + 1]))
+    # A container of one block is that block; the article is what stands around it.
+    while holder and sum(outline.holds(holder, element) for element in elements) == 1:
+        holder = outline.container(outline.parents[holder], outline.parents[holder])
+    held = [i for i, element in enumerate(elements) if outline.holds(holder, element)]
+    if outline.tags[holder] in ("html", "body", "form"):
+        worded = [i for i in held if sizes[i]]
+        held = range(worded[0], worded[-1] + 1)
+    return "\n".join(lines[i][0] for i in held)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -189,6 +189,10 @@ def test_token_files_round_trip(spark):
      "Head & line\nFirst bold words.\nSecond."),
     ("<script>var a='<p>';</script><div>" + "Long enough text. " * 9 + "</div><ul><li><a href=y>More</a></li></ul>",
      ("Long enough text. " * 9).strip()),
+    # Short lines after a long paragraph.
+    ("<body><nav>Home</nav><div><h1>Soup</h1><p>" + "Long enough text. " * 9 + "</p><ul><li>salt<li>two onions<li>oil"
+     "<li>water<li>a pot</ul></div><div class=ad>Buy</div></body>",
+     "Soup\n" + ("Long enough text. " * 9).strip() + "\nsalt\ntwo onions\noil\nwater\na pot"),
     # Articles inside a page-wide form or a container with a name of furniture.
     ("<body><form><label>Find</label><button>Go</button><article><p>First words.</p><p>More.</p></article></form></body>",
      "First words.\nMore."),
