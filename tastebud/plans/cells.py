@@ -68,15 +68,15 @@ def scan_current_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyed_table_lifecycle(spark: SparkSession, tables_dir: str, drop: bool = False) -> DataFrame:
     """Create the keyed table if absent (a catalog table over its compacted
-    base folder), load the initial batch into it, and report cells per family; with
-    ``drop`` the catalog entry and the table's files are removed afterwards."""
+    base folder), load the whole change log into it, and report current cells per
+    family; with ``drop`` the catalog entry and the table's files are removed afterwards."""
     location = work_path(spark, "keyed-table")
     name = "tastebud_cells_" + location.rsplit("-", 1)[-1]
     table = keyed.KeyedTable(spark, location).ensure()
-    table.apply(_log(spark, tables_dir).where(F.col("batch_id") == 0))
+    table.apply(_log(spark, tables_dir))
     base = table.compact_now()
     keyed.ensure_catalog_table(spark, name, f"{location}/snapshot={base}")
-    summary = (spark.table(name).where(F.col("op") == "put").groupBy("family")
+    summary = (keyed.visible_cells(spark.table(name)).groupBy("family")
                .agg(F.count(F.lit(1)).alias("cells"), F.count_distinct("row_key").alias("rows")))
     if drop:
         summary = summary.checkpoint(eager=True)

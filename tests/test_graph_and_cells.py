@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tastebud.operators import graph as g
 from tastebud.operators import keyed
+from tastebud.plans import cells
 
 
 def _graph(spark):
@@ -120,3 +121,11 @@ def test_dropped_keyed_table_is_gone(spark, tmp_path):
     assert table.exists()
     table.drop()
     assert not table.exists() and not (tmp_path / "cells").exists()
+
+
+def test_lifecycle_counts_cells_of_all_batches(spark, tmp_path):
+    log = [_rec("a", "review", "text", 1, "x", 0), _rec("b", "review", "text", 1, "y", 0),
+           _rec("c", "business", "name", 2, "z", 1), _rec("b", None, None, 3, None, 2, "delete")]
+    spark.createDataFrame(log, keyed.RECORD_SCHEMA).write.parquet(str(tmp_path / "cell_log.parquet"))
+    got = cells.keyed_table_lifecycle(spark, str(tmp_path), drop=True).collect()
+    assert sorted(tuple(r) for r in got) == [("business", 1, 1), ("review", 1, 1)]
