@@ -1,14 +1,15 @@
 """Scores of documents by cross-entropy difference (Moore and Lewis, 2010).
 
-Two 4-gram models are counted, one on target documents and one on the whole
-corpus.  They share one vocabulary of 64 symbols, to which the bytes of a text
-are folded: letters without case, digits, white space, single punctuation marks
-and classes of other bytes.  A document's score is the mean over its symbols of
-the background model's loss less the target model's: the higher, the more the
-document resembles the target.
-
-Both models are complete counts.  There are at most 2^24 4-grams, so their
-losses fit into two arrays of 64 MB in each Python worker.
+Words and pairs of neighbouring words are counted in target documents and in the
+whole corpus.  Both models share one vocabulary, all words of both.  A word is
+predicted by its own frequency and by the word before it; a document's loss is
+the mean over these predictions.  Its score is the background model's loss less
+the target model's: the higher, the more the document resembles the target.
+
+The counts are complete and grow with the corpus, so they stay a Spark table
+that documents' own counts are joined to.  Each document is scored by the counts
+of all others: most word pairs are rare, and a target document would otherwise
+be recognized by its own.
 """
 
 from __future__ import annotations
@@ -20,107 +21,107 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastebud.llm.text_arrays import slices, utf8
+from tastebud.llm.text_arrays import mix, slices, utf8, word_hashes
 from tastebud.session import table_path
 
-ORDER = 4
-SYMBOL_BITS = 6
-GRAMS = 1 << ORDER * SYMBOL_BITS
-# Weight of the next lower order, in symbols seen.
+# Weight of an even share of all words after a given word, in words seen.
 PRIOR = 8.0
 
 
-def _symbols() -> np.ndarray:
-    """Symbol of each byte; 0 stands for the start of a text."""
-    table = np.full(256, 46, np.uint32)
-    table[list(b" \t\x0b\x0c\r")] = 1
-    table[10] = 2
-    table[48:58] = 3
-    table[65:91] = table[97:123] = np.arange(4, 30)
-    table[list(b".,;:!?'\"()-|#$%&")] = np.arange(30, 46)
-    table[128:] = 47 + np.arange(128) % 17
-    return table
-
-
-SYMBOLS = _symbols()
-
-
-def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The 4-gram that ends at each byte, and the offsets of the texts."""
-    data, offsets = utf8(texts)
-    own = SYMBOLS[data]
-    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    out = own.copy()
-    for back in range(1, ORDER):
-        before = np.zeros_like(own)
-        before[back:] = own[:-back] if len(own) > back else 0
-        before[place < back] = 0
-        out |= before << np.uint32(SYMBOL_BITS * back)
-    return out, offsets
-
-
-def count_grams(docs: DataFrame) -> DataFrame:
-    """``(gram, n)``: occurrences of each 4-gram in all texts."""
+def grams(texts: pa.Array, pairs: bool = True) -> tuple[np.ndarray, ...]:
+    """Distinct words and word pairs of each text: the text's number, the hash
+    of the gram, how often it occurs, and how often another word follows it
+    (-1 for pairs)."""
+    words, offsets = word_hashes(*utf8(texts))
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    follows = np.zeros(len(words), bool)
+    follows[:-1] = owner[1:] == owner[:-1]
+    at = np.flatnonzero(follows) if pairs else np.empty(0, np.int64)
+    two = mix(words[at] * np.uint64(0x9E3779B97F4A7C15) + words[at + 1])
+    owner, gram = np.concatenate([owner, owner[at]]), np.concatenate([words, two])
+    after = np.concatenate([follows.astype(np.int64), np.full(len(at), -1)])
+    order = np.lexsort((gram, owner))
+    owner, gram, after = owner[order], gram[order], after[order]
+    new = np.ones(len(gram), bool)
+    new[1:] = (gram[1:] != gram[:-1]) | (owner[1:] != owner[:-1])
+    first = np.flatnonzero(new)
+    after = np.maximum(np.add.reduceat(after, first), -1) if len(first) else after
+    return owner[first], gram[first].view(np.int64), np.diff(np.append(first, len(gram))), after
+
+
+def _count(docs: DataFrame, pairs: bool = True) -> DataFrame:
+    """``(gram, n)`` with a row for each gram of each run of texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(GRAMS, np.int64)
         for whole in batches:
             for batch in slices(whole):
-                found, n = np.unique(grams(batch.column("text"))[0], return_counts=True)
-                total[found] += n
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(total[found])], ["gram", "n"])
-    return docs.select("text").mapInArrow(run, "gram int, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def losses(grams: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Loss (negative natural logarithm) of the last symbol of every listed
-    4-gram after the others.  Each order is smoothed by the next lower one, the
-    lowest by an even share of all symbols."""
-    symbols = 1 << SYMBOL_BITS
-    p = np.full(len(grams), 1 / symbols)
-    for order in range(1, ORDER + 1):
-        gram = grams & ((1 << SYMBOL_BITS * order) - 1)
-        context = gram >> SYMBOL_BITS
-        seen = np.bincount(gram, n, 1 << SYMBOL_BITS * order)[gram]
-        after = np.bincount(context, n, 1 << SYMBOL_BITS * (order - 1))[context]
-        p = (seen + PRIOR * p) / (after + PRIOR)
-    return -np.log(p)
+                _, gram, n, _ = grams(batch.column("text"), pairs)
+                gram, at = np.unique(gram, return_inverse=True)
+                n = np.bincount(at, n, len(gram)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n)], ["gram", "n"])
+    return docs.select("text").mapInArrow(run, "gram bigint, n bigint")
 
 
-def score_against(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """``(doc_id, n_symbols, target_loss, background_loss, score)`` of every
-    document of ``docs``; losses are means over the bytes of its whole text.
-
-    The background model counts all of ``docs``, scaled to the size of
-    ``target`` so that both are smoothed alike.  An empty or null text has
-    losses and score 0.  Without target documents both losses of the target are
-    those of an even share.  Other columns are ignored."""
-    both = (count_grams(docs).withColumnRenamed("n", "background")
-            .join(count_grams(target).withColumnRenamed("n", "target"), "gram", "full")
-            .na.fill(0).toPandas())
-    gram = both["gram"].to_numpy(np.int64)
-    wanted, rest = both["target"].to_numpy(float), both["background"].to_numpy(float)
-    scale = min(1.0, wanted.sum() / max(rest.sum(), 1)) or 1.0
-    models = docs.sparkSession.sparkContext.broadcast(
-        (gram, losses(gram, wanted).astype(np.float32), losses(gram, rest * scale).astype(np.float32)))
+def _both(docs: DataFrame, target: DataFrame, pairs: bool = True) -> DataFrame:
+    """``(gram, background, target)``: occurrences in ``docs`` and in ``target``."""
+    rows = (_count(docs, pairs).select("gram", F.col("n").alias("background"), F.lit(0).cast("bigint").alias("target"))
+            .union(_count(target, pairs).select("gram", F.lit(0).cast("bigint"), "n")))
+    return rows.groupBy("gram").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
+
 
+def _document_grams(docs: DataFrame) -> DataFrame:
+    """``(row, doc_id, gram, n, after)``; a text without words has one row with n = 0."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram, *both = models.value
-        tables = []
-        for loss in both:
-            tables.append(np.zeros(GRAMS, np.float32))
-            tables[-1][gram] = loss
         for whole in batches:
             for batch in slices(whole):
-                found, offsets = grams(batch.column("text"))
-                n = np.diff(offsets)
-                means = [np.diff(np.append(0.0, np.cumsum(t[found], dtype=float))[offsets]) / np.maximum(n, 1)
-                         for t in tables]
+                owner, gram, n, after = grams(batch.column("text"))
+                empty = np.setdiff1d(np.arange(batch.num_rows), owner)
+                none = np.zeros(len(empty), np.int64)
+                at = pa.array(np.concatenate([owner, empty]))
+                # Spread over all partitions: no such gram has to be found.
+                gram = np.concatenate([gram, mix(empty.astype(np.uint64)).view(np.int64)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(n), *map(pa.array, means), pa.array(means[1] - means[0])],
-                    ["doc_id", "n_symbols", "target_loss", "background_loss", "score"])
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, n_symbols bigint, target_loss double, background_loss double, score double")
+                    [batch.column("row").take(at), batch.column("doc_id").take(at), pa.array(gram),
+                     pa.array(np.concatenate([n, none])), pa.array(np.concatenate([after, none]))],
+                    ["row", "doc_id", "gram", "n", "after"])
+    return (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+            .mapInArrow(run, "row bigint, doc_id bigint, gram bigint, n bigint, after bigint"))
+
+
+def score_against(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """``(doc_id, n_words, target_loss, background_loss, score)`` of every
+    document of ``docs``; losses are means over its whole text.
+
+    ``target`` holds documents too; one with a ``doc_id`` of ``docs`` is that
+    document.  The background model counts all of ``docs``, scaled to the size of
+    ``target`` so that both are smoothed alike.  A text without words has losses
+    and score 0.  Other columns are ignored."""
+    size = _both(docs, target, pairs=False).agg(
+        F.count(F.lit(1)).alias("words"), F.sum("background").alias("background"), F.sum("target").alias("target")).first()
+    words, background, wanted = max(size.words, 1), size.background or 0, size.target or 0
+    scale = min(1.0, wanted / max(background, 1)) or 1.0
+
+    def loss(seen):
+        """Of a gram's occurrences in a document, without the word total."""
+        word = F.col("after") >= 0
+        return F.when(word, F.col("after") * F.log(seen + PRIOR) - F.col("n") * F.log(seen + 1.0)).otherwise(
+            -F.col("n") * F.log(seen + PRIOR / words))
+
+    seen = {c: F.coalesce(c, F.lit(0)) for c in ("background", "target")}
+    own = F.when(F.col("after") >= 0, F.col("n")).otherwise(0)
+    sums = (_document_grams(docs).join(_both(docs, target), "gram", "left").groupBy("row", "doc_id").agg(
+        F.sum(own).alias("n_words"), F.sum(loss((seen["background"] - F.col("n")) * scale)).alias("background"),
+        F.sum(loss(seen["target"])).alias("outside"),
+        F.sum(loss(F.greatest(seen["target"] - F.col("n"), F.lit(0)))).alias("inside")))
+    members = target.select("doc_id").distinct().withColumn("member", F.lit(True))
+    n, member = F.col("n_words"), F.coalesce("member", F.lit(False))
+    terms = F.greatest(2 * n - 1, F.lit(1))
+    in_target = F.when(member, F.col("inside") + n * F.log(F.greatest(wanted - n, F.lit(0)) + F.lit(words))).otherwise(
+        F.col("outside") + n * F.log(F.lit(wanted + words)))
+    in_all = F.col("background") + n * F.log((background - n) * scale + words)
+    mean = lambda total: F.when(n > 0, total / terms).otherwise(0.0)
+    return (sums.join(members, "doc_id", "left")
+            .select("doc_id", "n_words", mean(in_target).alias("target_loss"), mean(in_all).alias("background_loss"))
+            .withColumn("score", F.col("background_loss") - F.col("target_loss")))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -154,6 +154,35 @@ def test_scores_prefer_the_target(spark):
     assert scores[40] == scores[41] == 0
 
 
+def test_scores_tell_numbers_and_word_order_apart(spark):
+    """Made up for the test: the same words and digits, in another order or of another value."""
+    kinds = ["price 1999 today", "price 2024 today", "today 1999 price"]
+    docs = spark.createDataFrame([(i, " ".join([kinds[i % 3]] * 9)) for i in range(30)], "doc_id bigint, text string")
+    scores = {r.doc_id: r.score for r in lm_scoring.score_against(docs, docs.where("doc_id in (0, 3)")).collect()}
+    assert min(scores[i] for i in range(0, 30, 3)) > max(scores[i] for i in range(30) if i % 3)
+
+
+def test_scores_equal_the_definition(spark):
+    """Made-up words; each text is scored by the counts of all others."""
+    draw = random.Random(8)
+    texts = [draw.choices("abcdefgh", k=3 + i) for i in range(12)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    v = len({w for t in texts for w in t})
+    scale = sum(map(len, texts[:4])) / sum(map(len, texts))
+
+    def loss(text, others, scale):
+        one = collections.Counter(w for t in others for w in t)
+        two = collections.Counter(p for t in others for p in zip(t, t[1:]))
+        p = [(one[w] * scale + 1) / (one.total() * scale + v) for w in text]
+        p += [(two[a, b] * scale + 8 / v) / (one[a] * scale + 8) for a, b in zip(text, text[1:])]
+        return -np.log(p).mean()
+    for r in lm_scoring.score_against(docs, docs.where("doc_id < 4")).collect():
+        others = [t for i, t in enumerate(texts) if i != r.doc_id]
+        good = [t for i, t in enumerate(texts[:4]) if i != r.doc_id]
+        assert r.target_loss == pytest.approx(loss(texts[r.doc_id], good, 1))
+        assert r.background_loss == pytest.approx(loss(texts[r.doc_id], others, scale))
+
+
 def test_classifier_on_held_out_documents(spark):
     """Made up for the test: prose is good, symbols are bad."""
     draw = random.Random(5)
