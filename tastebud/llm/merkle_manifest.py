@@ -20,6 +20,8 @@ from tastebud.operators.indexing import number_rows
 from tastebud.session import work_path
 
 FANOUT = 8
+# Rows of one language, which may be most of them, are dealt over so many join keys.
+SALTS = 64
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 _ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
@@ -42,10 +44,16 @@ def _joined(hashes: Column) -> Column:
     return F.aggregate(hashes, F.lit(b""), lambda a, b: F.concat(a, b))
 
 
+def _join_trees(rows: DataFrame, trees: DataFrame) -> DataFrame:
+    """Add the columns of each row's tree; ``trees`` has one row for each."""
+    salted = trees.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.withColumn("salt", (F.col("place") % SALTS).cast("int")).join(salted, ["tree", "salt"]).drop("salt")
+
+
 def _numbered(rows: DataFrame, order: list[str], scope: list[str]) -> DataFrame:
     """Add each row's place in its tree and the number of rows there."""
     numbered = number_rows(rows, order, scope, "place")
-    return numbered.join(numbered.groupBy("tree").agg((F.max("place") + 1).alias("size")), "tree")
+    return _join_trees(numbered, numbered.groupBy("tree").agg((F.max("place") + 1).alias("size")))
 
 
 def _runs(nodes: DataFrame, *members: str) -> DataFrame:
@@ -90,15 +98,15 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 CLIMB = """
-with recursive climb (tree, node, leaves, proof) as (
-  select tree, node, leaves, cast('' as binary) from {runs}
+with recursive climb (tree, place, node, leaves, proof) as (
+  select tree, place, node, leaves, cast('' as binary) from {runs}
   union all
-  select c.tree, l.parent,
+  select c.tree, c.place, l.parent,
     transform(c.leaves, x -> named_struct('doc_id', x.doc_id, 'leaf', x.leaf, 'folded',
       unhex(sha2(cast(lower(hex(l.before || x.folded || l.after)) as binary), 256)))),
     c.proof || l.before || l.after
   from climb c join {links} l on l.node = c.node)
-select tree, leaves, proof from climb where node = :root
+select tree, place, leaves, proof from climb where node = :root
 """
 
 
@@ -143,7 +151,7 @@ def verify_documents(leaves: DataFrame) -> DataFrame:
         return F.struct(x["doc_id"].alias("doc_id"), x["leaf"].alias("leaf"),
                         F.when(alone, x["received"]).otherwise(_parent_hash(around)).alias("folded"))
 
-    start = runs.select("tree", "node", F.transform("run", first_fold).alias("leaves"))
+    start = runs.select("tree", "place", "node", F.transform("run", first_fold).alias("leaves"))
     links = _union([*links, *upper]) if links or upper else spark.createDataFrame(
         [], "node string, parent string, before binary, after binary")
     limit = spark.conf.get(_ROW_LIMIT)
@@ -154,7 +162,7 @@ def verify_documents(leaves: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(_ROW_LIMIT, limit)
     climbed = spark.read.parquet(f"{path}/climb").withColumnRenamed("leaves", "run")
-    return (climbed.join(subroots.select("tree", F.col("hash").alias("subroot")), "tree")
+    return (_join_trees(climbed, subroots.select("tree", F.col("hash").alias("subroot")))
             .select("subroot", "proof", "run", F.posexplode("run").alias("i", "x"))
             .select("x.doc_id", "x.leaf", "subroot", F.lit(root.hash).alias("root"),
                     F.concat(siblings(F.col("i")), "proof").alias("proof"), F.col("x.folded").alias("folded_root"),
