@@ -11,11 +11,12 @@ from __future__ import annotations
 import argparse
 import os
 
-from tastebud.plans import api, cells, cities, graph, models, ratings, reviews, sentiment, streams, tables, topics
+from tastebud.plans import api, cells, cities, graph, models, ratings, reviews, sentiment, serving, streams, tables, topics
 from tastebud.session import build_session
+from tastebud.streaming import ingest, opinions, recommend
 
 ANALYSES = {}
-for _mod in (reviews, ratings, graph, cells, cities, models, api, topics, streams, sentiment):
+for _mod in (reviews, ratings, graph, cells, cities, models, api, topics, streams, sentiment, serving):
     for _name in dir(_mod):
         _fn = getattr(_mod, _name)
         if (callable(_fn) and not _name.startswith("_") and getattr(_fn, "__module__", "") == _mod.__name__
@@ -65,6 +66,24 @@ def main(argv=None) -> None:
     r.add_argument("table")
     r.add_argument("checkpoint")
     r.add_argument("--once", action="store_true", help="process what is available, then stop")
+    b = sub.add_parser("ingest-businesses", help="stream business updates into the keyed business table")
+    b.add_argument("source")
+    b.add_argument("table")
+    b.add_argument("checkpoint")
+    b.add_argument("--once", action="store_true", help="process what is available, then stop")
+    n = sub.add_parser("label-reviews", help="stream review messages through a saved sentiment classifier, trained first if absent")
+    n.add_argument("source")
+    n.add_argument("tables")
+    n.add_argument("model_dir")
+    n.add_argument("out")
+    n.add_argument("checkpoint")
+    n.add_argument("--technique", default="nb", choices=["nb", "svm", "lr", "dt"])
+    n.add_argument("--target", default="positive", choices=["positive", "negative"])
+    n.add_argument("--once", action="store_true")
+    v = sub.add_parser("serve", help="load the serving tables from the dumps and bring them up to date from the topics")
+    v.add_argument("source")
+    v.add_argument("tables")
+    v.add_argument("location")
     q = sub.add_parser("answer-requests", help="stream recommendation requests against saved models")
     q.add_argument("source")
     q.add_argument("model_dir")
@@ -93,15 +112,22 @@ def main(argv=None) -> None:
         models.train_city_models(spark, tables.ratings_by_city(spark, args.tables), args.model_dir).show()
     elif args.job == "cells":
         log = spark.read.parquet(_t(args.tables, "cell_log"))
-        cells.run_cell_batches(spark, log, args.table)
+        cells.run_cell_batches(spark, log, "cells", args.table)
     elif args.job == "classify":
         sentiment.run_classifier_job(spark, args.labeled, args.technique, args.target, args.percent)
-    elif args.job in ("ingest-reviews", "answer-requests"):
-        from tastebud.streaming import ingest, recommend
+    elif args.job == "serve":
+        serving.refresh_serving_tables(spark, tables.labeled(spark, args.tables), ingest.topic_stream(spark, args.source), args.location)
+    elif args.job in ("ingest-reviews", "ingest-businesses", "label-reviews", "answer-requests"):
         trigger = {"availableNow": True} if args.once else None
         stream = ingest.topic_stream(spark, args.source)
         if args.job == "ingest-reviews":
             q = ingest.ingest_reviews(stream, args.table, args.checkpoint, trigger)
+        elif args.job == "ingest-businesses":
+            q = ingest.ingest_businesses(stream, args.table, args.checkpoint, trigger)
+        elif args.job == "label-reviews":
+            model = opinions.saved_classifier(spark, lambda: tables.labeled(spark, args.tables), args.model_dir,
+                                              args.technique, args.target)
+            q = opinions.label_reviews(stream, model, args.out, args.checkpoint, args.target, trigger)
         else:
             q = recommend.start_request_stream(stream, models.load_city_model(spark, args.model_dir),
                                                args.sink, args.checkpoint, 3, trigger)

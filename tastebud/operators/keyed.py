@@ -93,131 +93,37 @@ def to_cells(df: DataFrame, key: str, family: str, columns, version: str | None
                     "_c.value", F.lit(batch_id).alias("batch_id"), F.lit("put").alias("op")))
 
 
-def ensure_catalog_table(spark: SparkSession, name: str, location: str,
-                         families=("review", "business")) -> None:
-    """Register a keyed table snapshot folder in the session catalog if the
-    name is not taken; the families are kept as a table property."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({RECORD_SCHEMA}) USING parquet "
-              f"LOCATION '{location}' TBLPROPERTIES ('families' = '{','.join(families)}')")
+def ensure_table(spark: SparkSession, name: str, location: str | None = None,
+                 families=("review", "business")) -> None:
+    """Create a keyed table with its families if the catalog has none of this
+    name.  Records that lie in ``location`` already belong to it; without a
+    location, the catalog keeps the files and removes them with the table."""
+    place = f"LOCATION '{location}' " if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({RECORD_SCHEMA}) USING parquet {place}"
+              f"TBLPROPERTIES ('families' = '{','.join(families)}')")
 
 
-def drop_catalog_table(spark: SparkSession, name: str) -> None:
-    """Remove the catalog entry; the table's files are left in place."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+def families(spark: SparkSession, name: str) -> list[str]:
+    """Column families of a keyed table."""
+    listed = spark.sql(f"SHOW TBLPROPERTIES {name} ('families')").first()["value"]
+    return listed.split(",")
+
+
+def apply_changes(spark: SparkSession, name: str, changes: DataFrame) -> None:
+    """Append change records to a keyed table.  State is a maximum over all
+    records, so applying a batch again leaves it as it was.  A put to a named
+    family that the table lacks fails the whole write; puts without a family are
+    kept as cells."""
+    unknown = (F.col("op") == "put") & ~F.col("family").isin(*families(spark, name))
+    checked = F.when(unknown, F.raise_error(F.concat(F.lit("family outside the table: "), "family"))).otherwise(F.col("family"))
+    changes.withColumn("family", checked).select(*RECORD_COLUMNS).write.insertInto(name)
 
 
-class KeyedTable:
-    """A keyed table stored under ``location`` as numbered Parquet folders.
-
-    Each applied batch is compacted on its own and written as a new delta
-    folder (``delta=<n>``), so a batch costs work in proportion to the batch,
-    not to the table.  Every ``compact_every`` batches the newest base and its
-    deltas are merged into a new base (``snapshot=<n>``).  Reads take the
-    newest complete base plus the complete deltas after it; since merging is
-    an idempotent per-cell maximum, a rerun or replayed batch leaves the
-    state unchanged, a failed batch leaves no complete folder, and no job
-    ever overwrites its own input.  ``families`` lists the column families a
-    put may use."""
-
-    def __init__(self, spark: SparkSession, location: str, families=("review", "business"),
-                 compact_every: int = 8):
-        self.spark = spark
-        self.location = location.rstrip("/")
-        self.families = tuple(families)
-        self.compact_every = compact_every
-        self._made = False
-
-    def _path(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
-        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-    def drop(self) -> None:
-        """Delete the table with its files.  Only the object that made the
-        table's folder may do so; other folders are refused."""
-        if not self._made:
-            raise PermissionError(f"{self.location} was not made by this table object")
-        path, fs = self._path()
-        fs.delete(path, True)
-        self._made = False
-
-    def _folders(self):
-        """``(complete, highest)``: complete folders as (n, kind) sorted by n,
-        and the highest number used by any folder, complete or not."""
-        jvm = self.spark._jvm
-        path, fs = self._path()
-        if not fs.exists(path):
-            return [], 0
-        done, highest = [], 0
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            kind, _, num = name.partition("=")
-            if kind not in ("snapshot", "delta") or not num.isdigit():
-                continue
-            highest = max(highest, int(num))
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                done.append((int(num), kind))
-        return sorted(done), highest
-
-    def _live(self):
-        """Folders a read needs: the newest base and the deltas after it."""
-        done, _ = self._folders()
-        bases = [n for n, k in done if k == "snapshot"]
-        if not bases:
-            return []
-        base = bases[-1]
-        return [(base, "snapshot")] + [(n, k) for n, k in done if k == "delta" and n > base]
-
-    def exists(self) -> bool:
-        """True when the table has a complete base."""
-        return bool(self._live())
-
-    def ensure(self) -> "KeyedTable":
-        """Create the table (an empty base) if it does not exist."""
-        if not self.exists():
-            _, highest = self._folders()
-            path, fs = self._path()
-            self._made = not fs.exists(path)
-            empty = self.spark.createDataFrame([], RECORD_SCHEMA)
-            empty.write.mode("errorifexists").parquet(f"{self.location}/snapshot={highest + 1}")
-        return self
-
-    def records(self) -> DataFrame:
-        """Compacted records of the current state."""
-        live = self._live()
-        if not live:
-            raise FileNotFoundError(f"keyed table {self.location} does not exist")
-        paths = [f"{self.location}/{k}={n}" for n, k in live]
-        recs = self.spark.read.schema(RECORD_SCHEMA).parquet(*paths)
-        return recs if len(paths) == 1 else compact(recs)
-
-    def cells(self) -> DataFrame:
-        """Current visible cells of the table."""
-        return visible_cells(self.records())
-
-    def apply(self, changes: DataFrame) -> int:
-        """Persist a change batch as the next delta; every ``compact_every``
-        deltas, merge them into a new base.  A put to a named family outside
-        the table's families fails the write (checked inside the tasks, no
-        separate pass) and leaves the state as it was; puts without a family
-        are kept as cells."""
-        if not self.exists():
-            self.ensure()
-        bad = (F.col("op") == "put") & F.col("family").isNotNull() & ~F.col("family").isin(*self.families)
-        changes = changes.select(*RECORD_COLUMNS).withColumn("family", F.when(bad, F.raise_error(F.concat(
-            F.lit("family outside the table: "), F.coalesce(F.col("family"), F.lit("null")))))
-            .otherwise(F.col("family")))
-        _, highest = self._folders()
-        nxt = highest + 1
-        compact(changes).write.mode("errorifexists").parquet(f"{self.location}/delta={nxt}")
-        live = self._live()
-        if len(live) - 1 >= self.compact_every:
-            self.compact_now()
-        return nxt
-
-    def compact_now(self) -> int:
-        """Merge the newest base and its deltas into a new base."""
-        merged = self.records()
-        _, highest = self._folders()
-        nxt = highest + 1
-        merged.write.mode("errorifexists").parquet(f"{self.location}/snapshot={nxt}")
-        return nxt
+def current_cells(spark: SparkSession, name: str) -> DataFrame:
+    """Current visible cells of a keyed table."""
+    return visible_cells(spark.table(name))
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Remove a keyed table.  Files in a location that was given stay."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")

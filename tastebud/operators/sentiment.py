@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LinearSVC,
@@ -147,6 +148,18 @@ def classifier(technique: str, n_train: int, multiclass: bool):
     raise ValueError(f"technique must be one of {TECHNIQUES}, got {technique!r}")
 
 
+def fit_pipeline(docs: DataFrame, technique: str = "nb", target: str = "positive") -> PipelineModel:
+    """Features and a classifier of a binary target as one model to save.  It
+    scores documents with ``tokens`` and predicts 1 or 0."""
+    if target == "stars":
+        raise ValueError("only the targets positive and negative have a label of 0 or 1")
+    checkpoint_root(docs.sparkSession)
+    train = docs.select("text", label_column(target).alias("label")).checkpoint()
+    features = TextFeatures().fit(train)
+    fitted = classifier(technique, train.count(), multiclass=False).fit(features.transform(train))
+    return PipelineModel(stages=[features.cv, features.scale, features.norm, fitted])
+
+
 def classify(docs: DataFrame, technique: str = "nb", target: str = "positive", percent: float = 85,
              seed: int = 0, key: str = "review_id") -> DataFrame:
     """Fit features and one classifier on the training part, predict the rest.

@@ -23,20 +23,23 @@ def _batch9_keys(log: DataFrame) -> DataFrame:
     return log.where(F.col("batch_id") == 9).select("row_key").distinct()
 
 
-def run_cell_batches(spark: SparkSession, log: DataFrame, location: str) -> keyed.KeyedTable:
-    """Whole keyed-table job: create the table if absent, then apply each
-    change batch in batch_id order, persisting it before the next."""
-    table = keyed.KeyedTable(spark, location).ensure()
-    batch_ids = sorted(r[0] for r in log.select("batch_id").distinct().collect())
-    for b in batch_ids:
-        table.apply(log.where(F.col("batch_id") == b))
-    return table
+def run_cell_batches(spark: SparkSession, log: DataFrame, name: str, location: str) -> DataFrame:
+    """Whole keyed-table job: create the table if absent, append all change
+    batches of ``log`` to it, and return the current cells."""
+    keyed.ensure_table(spark, name, location)
+    keyed.apply_changes(spark, name, log)
+    return keyed.current_cells(spark, name)
+
+
+def _new_table(spark: SparkSession) -> tuple[str, str]:
+    """A table name that is not taken, and a folder for it."""
+    location = work_path(spark, "cells")
+    return "cells_" + location.rsplit("-", 1)[-1], location
 
 
 def cell_table_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current cells after the initial load and every change batch."""
-    table = run_cell_batches(spark, _log(spark, tables_dir), work_path(spark, "cells"))
-    return table.cells()
+    return run_cell_batches(spark, _log(spark, tables_dir), *_new_table(spark))
 
 
 def cell_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,21 +70,14 @@ def scan_current_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyed_table_lifecycle(spark: SparkSession, tables_dir: str, drop: bool = False) -> DataFrame:
-    """Create the keyed table if absent (a catalog table over its compacted
-    base folder), load the whole change log into it, and report current cells per
-    family; with ``drop`` the catalog entry and the table's files are removed afterwards."""
-    location = work_path(spark, "keyed-table")
-    name = "tastebud_cells_" + location.rsplit("-", 1)[-1]
-    table = keyed.KeyedTable(spark, location).ensure()
-    table.apply(_log(spark, tables_dir))
-    base = table.compact_now()
-    keyed.ensure_catalog_table(spark, name, f"{location}/snapshot={base}")
-    summary = (keyed.visible_cells(spark.table(name)).groupBy("family")
+    """Create a keyed table, load the whole change log into it, and report current
+    cells and rows per family; with ``drop`` the table is removed afterwards."""
+    name, location = _new_table(spark)
+    summary = (run_cell_batches(spark, _log(spark, tables_dir), name, location).groupBy("family")
                .agg(F.count(F.lit(1)).alias("cells"), F.count_distinct("row_key").alias("rows")))
     if drop:
         summary = summary.checkpoint(eager=True)
-        keyed.drop_catalog_table(spark, name)
-        table.drop()
+        keyed.drop_table(spark, name)
     return summary
 
 
@@ -116,12 +112,11 @@ def keyed_profiles_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile_cells(labeled(spark, tables_dir)).select("row_key", "family", "qualifier", "value")
 
 
-def load_profiles(spark: SparkSession, lab: DataFrame, location: str) -> keyed.KeyedTable:
-    """Write the profile cells into the keyed table at ``location`` (created
-    if absent); rerunning writes the same cells."""
-    table = keyed.KeyedTable(spark, location).ensure()
-    table.apply(profile_cells(lab))
-    return table
+def load_profiles(spark: SparkSession, lab: DataFrame, name: str, location: str) -> None:
+    """Add the profile cells to the keyed table ``name`` (created if absent);
+    a rerun adds the same cells and changes nothing."""
+    keyed.ensure_table(spark, name, location)
+    keyed.apply_changes(spark, name, profile_cells(lab))
 
 
 # DuckDB statements of the same results.

@@ -6,46 +6,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastebud.plans.models import load_city_model, train_city_models
-from tastebud.plans.tables import ratings_by_city
+from tastebud.plans.tables import labeled, ratings_by_city
 from tastebud.plans.topics import _MSG_SQL, _NORM, _n, _s
 from tastebud.session import work_path
-from tastebud.streaming import ingest, recommend
+from tastebud.streaming import ingest, opinions, recommend
 
 _ONCE = {"availableNow": True}
 
 
-def _stream(spark, tables_dir):
-    return ingest.topic_stream(spark, tables_dir, "topic_messages.parquet")
-
-
 def review_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest review per user after consuming the whole review topic."""
     table, ck = work_path(spark, "review-table"), work_path(spark, "review-ckpt")
-    ingest.run_to_end(ingest.ingest_reviews(_stream(spark, tables_dir), table, ck, _ONCE))
+    ingest.run_to_end(ingest.ingest_reviews(ingest.topic_table_stream(spark, tables_dir), table, ck, _ONCE))
     return ingest.review_table(spark, table)
 
 
 def business_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest name, stars and city per business after the whole topic."""
     table, ck = work_path(spark, "business-table"), work_path(spark, "business-ckpt")
-    ingest.run_to_end(ingest.ingest_businesses(_stream(spark, tables_dir), table, ck, _ONCE))
+    ingest.run_to_end(ingest.ingest_businesses(ingest.topic_table_stream(spark, tables_dir), table, ck, _ONCE))
     return ingest.business_table(spark, table)
 
 
 def stream_business_review_tallies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review messages, mean stars and latest time per business."""
     table, ck = work_path(spark, "tally-table"), work_path(spark, "tally-ckpt")
-    ingest.run_to_end(ingest.ingest_review_tallies(_stream(spark, tables_dir), table, ck, _ONCE))
+    ingest.run_to_end(ingest.ingest_review_tallies(ingest.topic_table_stream(spark, tables_dir), table, ck, _ONCE))
     return ingest.review_tallies(spark, table)
 
 
+def review_stream_sentiment(spark: SparkSession, tables_dir: str, technique: str = "nb", target: str = "positive") -> DataFrame:
+    """Train and save a classifier on all labeled reviews, then label every review
+    message of the topic by its text."""
+    model = opinions.saved_classifier(spark, lambda: labeled(spark, tables_dir), work_path(spark, "classifier"), technique, target)
+    out, ck = work_path(spark, "opinions"), work_path(spark, "opinions-ckpt")
+    ingest.run_to_end(opinions.label_reviews(ingest.topic_table_stream(spark, tables_dir), model, out, ck, target, _ONCE))
+    return opinions.labelled_reviews(spark, out)
+
+
 def request_stream_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the city models, then answer every request of the topic."""
     model_dir = work_path(spark, "models")
     train_city_models(spark, ratings_by_city(spark, tables_dir), model_dir)
     factors = load_city_model(spark, model_dir)
     sink, ck = work_path(spark, "answers"), work_path(spark, "answers-ckpt")
-    q = recommend.start_request_stream(_stream(spark, tables_dir), factors, sink, ck, 3, _ONCE)
+    q = recommend.start_request_stream(ingest.topic_table_stream(spark, tables_dir), factors, sink, ck, 3, _ONCE)
     ingest.run_to_end(q)
     return recommend.answers(spark, sink).select(*recommend.ANSWER_COLUMNS)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastebud.session import work_path
 from tastebud.sources import topics
-from tastebud.streaming.ingest import append_stream, run_to_end, topic_stream
+from tastebud.streaming.ingest import append_stream, run_to_end, topic_table_stream
 
 
 def consume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,7 +15,7 @@ def consume(spark: SparkSession, tables_dir: str) -> DataFrame:
     appended to a sink folder.  The sink's log makes each append count once; copies
     that the source itself delivers stay and are left to the reader."""
     sink = work_path(spark, "messages")
-    stream = topic_stream(spark, tables_dir, "topic_messages.parquet")
+    stream = topic_table_stream(spark, tables_dir)
     run_to_end(append_stream(stream, sink, work_path(spark, "messages-ckpt"), {"availableNow": True}))
     return spark.read.schema(topics.ENVELOPE_SCHEMA).parquet(sink)
 

@@ -61,14 +61,15 @@ def _non_empty(c):
     return c.isNotNull() & (F.length(c) > 0)
 
 
-def _review_fields(v):
+def _review_fields(v, as_written: bool = False):
+    text = json_string(v, "$.text")
     uid, bid, stars = json_string(v, "$.user_id"), json_string(v, "$.business_id"), json_number(v, "$.stars")
     reason = (F.when(v.isNull(), F.lit("not_json"))
               .when(~(_non_empty(uid) & _non_empty(bid)), F.lit("missing_id"))
               .when(stars.isNull(), F.lit("bad_stars")))
     return [reason.alias("reason"), json_string(v, "$.review_id").alias("review_id"),
             uid.alias("user_id"), bid.alias("business_id"),
-            normalize_text(json_string(v, "$.text")).alias("text"), stars.alias("stars"),
+            (text if as_written else normalize_text(text)).alias("text"), stars.alias("stars"),
             utc_timestamp(json_string(v, "$.created_at")).alias("created_at")]
 
 
@@ -88,6 +89,14 @@ def review_messages(df: DataFrame) -> DataFrame:
     return classify_review_messages(df).where(F.col("reason").isNull()).drop("reason")
 
 
+def review_documents(df: DataFrame) -> DataFrame:
+    """Usable review messages that have a text, as it was written."""
+    rec = parse_record(F.col("value"), lambda v: _review_fields(v, as_written=True))
+    return (df.where(F.col("topic") == "reviews").select("partition", "offset", rec)
+            .where(F.col("reason").isNull() & F.col("text").isNotNull())
+            .select("partition", "offset", "business_id", "stars", "text"))
+
+
 def _business_fields(v):
     bid = json_string(v, "$.business_id")
     return [(v.isNotNull() & _non_empty(bid)).alias("ok"), bid.alias("business_id"),

@@ -1,16 +1,14 @@
 """Streaming ingest of review and business messages into keyed tables, and
 a running tally of reviews per business.
 
-Each job appends the parsed messages of every micro-batch to a log folder
+Each ingest appends the parsed messages of every micro-batch to a log folder
 through Spark's file sink, whose commit log makes the append exactly-once:
 after a restart the job resumes from its checkpoint, and a replayed batch is
 not written twice.  The keyed table is the newest version per key over that
 log (a per-key ``max_by``, aggregated partially before its shuffle), so late
 messages simply lose on version and no watermark or in-memory state is
 needed.  Re-read copies of one message (same topic, partition, offset) are
-identical rows and change no maximum; the tally counts distinct messages.
-``compact_reviews`` / ``compact_businesses`` fold the log into a snapshot so
-reads stay proportional to the table plus recent messages.
+identical rows and change no maximum.
 """
 
 from __future__ import annotations
@@ -20,23 +18,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastebud.operators.etl import latest_per_key
+from tastebud.session import table_path
 from tastebud.sources import topics
 
 _OLDEST = "0001-01-01 00:00:00"
 
 
-def topic_stream(spark: SparkSession, source: str, file_glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Envelope stream from Kafka (``kafka:<servers>``) or a Parquet folder;
-    ``file_glob`` limits a folder source to matching file names."""
-    if source.startswith("kafka:"):
-        return topics.read_topic_stream(spark, source)
-    r = spark.readStream.schema(topics.ENVELOPE_SCHEMA)
-    if file_glob:
-        r = r.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(source)
+def topic_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Envelope stream from Kafka (``kafka:<servers>``) or a Parquet folder."""
+    return topics.read_topic_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+
+
+def topic_table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table ``topic_messages`` as a stream.  A streaming source takes folders
+    and patterns but no single file; the path as a pattern matches the table whether
+    it is one file or a folder of part files."""
+    path = table_path(tables_dir, "topic_messages")
+    return topic_stream(spark, f"{path[:-1]}[{path[-1]}]")
 
 
 def append_stream(df: DataFrame, log_dir: str, checkpoint_dir: str, trigger: dict) -> StreamingQuery:
@@ -54,58 +52,8 @@ def ingest_reviews(stream: DataFrame, table_dir: str, checkpoint_dir: str,
                          trigger or {"processingTime": "1500 milliseconds"})
 
 
-def _fs(spark, path):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def _latest_snapshot(spark, table_dir: str, complete: bool = True):
-    """Highest number of a snapshot; with ``complete`` false, also of those that
-    a failed compaction left half-written."""
-    jvm, fs = _fs(spark, table_dir)
-    root = jvm.org.apache.hadoop.fs.Path(table_dir)
-    best = None
-    if fs.exists(root):
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if name.startswith("snapshot=") and name.split("=", 1)[1].isdigit() and (not complete or fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(st.getPath(), "covered/_SUCCESS"))):
-                n = int(name.split("=", 1)[1])
-                best = n if best is None or n > best else best
-    return best
-
-
-def _log_rows(spark: SparkSession, table_dir: str, with_file: bool = False) -> DataFrame:
-    """Log rows not yet folded into the newest snapshot, plus that snapshot's rows."""
-    table_dir = table_dir.rstrip("/")
-    log = spark.read.parquet(f"{table_dir}/log").withColumn("_file", F.col("_metadata.file_path"))
-    snap = _latest_snapshot(spark, table_dir)
-    if snap is None:
-        return log if with_file else log.drop("_file")
-    covered = spark.read.parquet(f"{table_dir}/snapshot={snap}/covered")
-    fresh = log.join(covered, "_file", "left_anti")
-    base = spark.read.parquet(f"{table_dir}/snapshot={snap}/rows").withColumn("_file", F.lit(None).cast("string"))
-    rows = fresh.unionByName(base)
-    return rows if with_file else rows.drop("_file")
-
-
-def compact_log(spark: SparkSession, table_dir: str, reduce) -> int:
-    """Fold the log into a new snapshot: the reduced rows (``reduce`` keeps
-    the log's columns and must be idempotent, like a per-key maximum) and the
-    list of log files they cover.  Later reads take the snapshot plus only
-    newer log files.  Safe while the stream runs: files committed after the
-    read are simply not covered yet."""
-    table_dir = table_dir.rstrip("/")
-    rows = _log_rows(spark, table_dir, with_file=True).checkpoint(eager=True)
-    snap = (_latest_snapshot(spark, table_dir, complete=False) or 0) + 1
-    reduce(rows.drop("_file")).write.mode("errorifexists").parquet(f"{table_dir}/snapshot={snap}/rows")
-    files = rows.where(F.col("_file").isNotNull()).select("_file").distinct()
-    prev = _latest_snapshot(spark, table_dir)
-    if prev is not None:
-        files = files.unionByName(spark.read.parquet(f"{table_dir}/snapshot={prev}/covered")).distinct()
-    files.write.mode("errorifexists").parquet(f"{table_dir}/snapshot={snap}/covered")
-    return snap
+def _log_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{table_dir.rstrip('/')}/log")
 
 
 def _latest_reviews(rows: DataFrame) -> DataFrame:
@@ -123,16 +71,6 @@ def review_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return _latest_reviews(rows).select("user_id", "review_id", "business_id", "stars", "text", "created_at")
 
 
-def compact_reviews(spark: SparkSession, table_dir: str) -> int:
-    """Snapshot the review table (usable rows reduced per user; skipped
-    messages kept once each, for the skip counts)."""
-    def reduce(rows):
-        good = _latest_reviews(rows.where(F.col("reason").isNull()))
-        bad = rows.where(F.col("reason").isNotNull()).dropDuplicates(["partition", "offset"])
-        return good.select(*rows.columns).unionByName(bad)
-    return compact_log(spark, table_dir, reduce)
-
-
 def skipped_reviews(spark: SparkSession, table_dir: str) -> DataFrame:
     """Count of skipped review messages by reason."""
     log = _log_rows(spark, table_dir).where(F.col("reason").isNotNull())
@@ -162,28 +100,30 @@ def business_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return best.select("business_id", "name", "stars", "city", "updated_at")
 
 
-def compact_businesses(spark: SparkSession, table_dir: str) -> int:
-    """Snapshot the business table (one row per business)."""
-    return compact_log(spark, table_dir, _latest_businesses)
-
-
 def ingest_review_tallies(stream: DataFrame, table_dir: str, checkpoint_dir: str,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Start the tally feed: valid review messages appended to the log."""
-    parsed = topics.review_messages(stream.where(F.col("topic") == "reviews"))
-    return append_stream(parsed.select("partition", "offset", "business_id", "stars", "created_at"),
-                         f"{table_dir.rstrip('/')}/log", checkpoint_dir,
-                         trigger or {"processingTime": "1500 milliseconds"})
+    """Start the running tally of review messages per business.
+
+    Spark's state store remembers the offsets seen and each business's sums, so a
+    batch reads only new messages and copies of old ones change nothing.  Every
+    batch appends the businesses it changed; one that is repeated after a failure
+    appends the same rows."""
+    fresh = topics.distinct_messages(topics.review_messages(stream.where(F.col("topic") == "reviews"))
+                                     .withColumn("topic", F.lit("reviews")))
+    sums = fresh.groupBy("business_id").agg(F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_stars"),
+                                            F.max("created_at").alias("last_created_at"))
+
+    def save(rows: DataFrame, batch: int) -> None:
+        rows.withColumn("batch", F.lit(batch)).write.mode("append").parquet(f"{table_dir.rstrip('/')}/tallies")
+
+    return (sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+            .trigger(**(trigger or {"processingTime": "1500 milliseconds"})).foreachBatch(save).start())
 
 
 def review_tallies(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Per business: review messages, mean stars and latest valid created_at.
-    (Tallies read the whole log: a message may be re-read in any later file,
-    so counts are taken over distinct messages at read time.)"""
-    log = spark.read.parquet(f"{table_dir.rstrip('/')}/log").dropDuplicates(["partition", "offset"])
-    return log.groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_stars"),
-        F.max("created_at").alias("last_created_at"))
+    """Per business: review messages, mean stars and latest valid created_at."""
+    changed = spark.read.parquet(f"{table_dir.rstrip('/')}/tallies")
+    return latest_per_key(changed, "business_id", ["batch"]).drop("batch")
 
 
 def run_to_end(query: StreamingQuery) -> None:

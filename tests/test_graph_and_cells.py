@@ -1,6 +1,7 @@
 """Graph degrees and components; keyed-table state."""
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tastebud.operators import graph as g
@@ -75,32 +76,28 @@ def test_tombstone_survives_later_batches(spark):
     assert got == {("r1 ", "a"): "other"}
 
 
-def test_keyed_table_deltas_and_compaction(spark, tmp_path):
-    t = keyed.KeyedTable(spark, str(tmp_path / "t"), compact_every=2).ensure()
-    for b, (ver, val) in enumerate([(1, "a"), (3, "c"), (2, "b"), (5, "e"), (4, "d")], start=1):
-        t.apply(spark.createDataFrame([_rec("u", "review", "text", ver, val, b),
-                                       _rec(f"row{b}", "business", "name", 1, val, b)], keyed.RECORD_SCHEMA))
-    live = t._live()
-    assert live[0][1] == "snapshot" and len(live) <= 3
-    got = {(r.row_key, r.qualifier): r.value for r in t.cells().collect()}
-    assert got[("u", "text")] == "e" and len(got) == 6
-    t.apply(spark.createDataFrame([_rec("u", None, None, 10, None, 9, "delete")], keyed.RECORD_SCHEMA))
-    assert ("u", "text") not in {(r.row_key, r.qualifier) for r in t.cells().collect()}
-
-
-def test_keyed_table_snapshots_rerun(spark, tmp_path):
-    t = keyed.KeyedTable(spark, str(tmp_path / "t")).ensure()
-    batch = spark.createDataFrame([_rec("u", "review", "text", 3, "hi", 1)], keyed.RECORD_SCHEMA)
-    t.apply(batch)
-    first = sorted(t.cells().collect())
-    t.apply(batch)
-    assert sorted(t.cells().collect()) == first
-    from pyspark.errors import PySparkException
-    with pytest.raises(PySparkException):
-        t.apply(spark.createDataFrame([_rec("u", "nope", "x", 1, "v", 2)], keyed.RECORD_SCHEMA))
-    assert sorted(t.cells().collect()) == first
-    t.apply(spark.createDataFrame([_rec("u", "review", "stars", 4, "5.0", 3)], keyed.RECORD_SCHEMA))
-    assert len(t.cells().collect()) == 2
+def test_keyed_table_batches_and_replays(spark, tmp_path):
+    keyed.ensure_table(spark, "test_cells", str(tmp_path / "t"))
+    try:
+        def apply(*records):
+            keyed.apply_changes(spark, "test_cells", spark.createDataFrame(records, keyed.RECORD_SCHEMA))
+            return {(r.row_key, r.qualifier): r.value for r in keyed.current_cells(spark, "test_cells").collect()}
+
+        first = [_rec("u", "review", "text", 3, "new", 1), _rec("v", "business", "name", 1, "v", 1)]
+        state = apply(*first)
+        assert state == {("u", "text"): "new", ("v", "name"): "v"}
+        assert apply(*first) == state
+        assert apply(_rec("u", "review", "text", 2, "late", 2)) == state
+        with pytest.raises(PySparkException):
+            apply(_rec("u", "nope", "x", 9, "v", 3))
+        assert apply(_rec("u", None, None, 10, None, 4, "delete")) == {("v", "name"): "v"}
+        # Another catalog entry over the same folder finds the same cells.
+        keyed.ensure_table(spark, "test_cells_again", str(tmp_path / "t"))
+        assert keyed.current_cells(spark, "test_cells_again").count() == 1
+    finally:
+        for name in ("test_cells", "test_cells_again"):
+            keyed.drop_table(spark, name)
+    assert not spark.catalog.tableExists("test_cells")
 
 
 def test_graph_degrees_read_ratings_once(spark, tmp_path):
@@ -113,16 +110,6 @@ def test_graph_degrees_read_ratings_once(spark, tmp_path):
     assert d._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
 
 
-def test_dropped_keyed_table_is_gone(spark, tmp_path):
-    path = str(tmp_path / "cells")
-    table = keyed.KeyedTable(spark, path).ensure()
-    with pytest.raises(PermissionError):
-        keyed.KeyedTable(spark, path).ensure().drop()
-    assert table.exists()
-    table.drop()
-    assert not table.exists() and not (tmp_path / "cells").exists()
-
-
 def test_lifecycle_counts_cells_of_all_batches(spark, tmp_path):
     log = [_rec("a", "review", "text", 1, "x", 0), _rec("b", "review", "text", 1, "y", 0),
            _rec("c", "business", "name", 2, "z", 1), _rec("b", None, None, 3, None, 2, "delete")]

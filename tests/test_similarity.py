@@ -115,3 +115,27 @@ def test_cosine_matches_brute_force_on_random_logs(spark, seed, chunk):
     assert set(got) == set(want)
     for k, (score, support) in want.items():
         assert got[k][1] == support and math.isclose(got[k][0], score, abs_tol=1e-9), k
+
+
+def test_recommendations_equal_brute_force(spark):
+    """Ratings made up for the test, with repeats and missing stars."""
+    import collections
+    import random
+    draw = random.Random(4)
+    rows = [(draw.randrange(30), draw.randrange(12), draw.choice([None, 3.0, 4.0, 5.0])) for _ in range(260)]
+    log = spark.createDataFrame(rows, "user_id bigint, item_id bigint, stars double")
+    pairs = sim.similar_pairs(log).collect()
+    score = {(r.item_a, r.item_b): r.score for r in pairs}
+    rated = collections.defaultdict(list)
+    for user, item, stars in rows:
+        rated[user].append((item, stars))
+    want = {}
+    for user, seen in rated.items():
+        found = []
+        for item in {b for _, b in score} - {i for i, _ in seen}:
+            using = [(score[i, item], s) for i, s in seen if s is not None and (i, item) in score]
+            if using:
+                found.append((-round(sum(w * s for w, s in using) / sum(w for w, _ in using), 6), -len(using), item))
+        want |= {(user, n + 1): (x[2], -x[1]) for n, x in enumerate(sorted(found)[:5])}
+    got = {(r.user_id, r.position): (r.item_id, r.evidence) for r in sim.recommend_similar(log, sim.similar_pairs(log), 5).collect()}
+    assert want and got == want

@@ -149,22 +149,65 @@ def test_replayed_request_batch_is_answered_once(spark, tmp_path):
     assert spark.read.parquet(sink).count() == n == 4
 
 
-def test_compaction_keeps_the_table(spark, tmp_path):
-    src, table, ck = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ck")
-    once = {"availableNow": True}
+def test_topic_table_is_read_from_one_file_and_from_many(spark, tmp_path):
+    import shutil
+    rows = spark.createDataFrame([m for b in BATCHES for m in b], topics.ENVELOPE_SCHEMA)
+    many, one = tmp_path / "many", tmp_path / "one"
+    rows.repartition(4).write.parquet(str(many / "topic_messages.parquet"))
+    rows.coalesce(1).write.parquet(str(tmp_path / "part"))
+    one.mkdir()
+    shutil.copy(next((tmp_path / "part").glob("*.parquet")), one / "topic_messages.parquet")
+    from tastebud.plans import streams, topics as plans
+    for query in (plans.inspect_topics, plans.topic_inventory, streams.review_stream_ingest, streams.stream_business_review_tallies):
+        found = [sorted(map(str, query(spark, str(d)).collect())) for d in (one, many)]
+        assert found[0] == found[1] and found[0]
+
+
+def test_restarted_labelling_reuses_the_model(spark, tmp_path):
+    """Reviews made up for the test: the word decides."""
+    from tastebud.streaming import opinions
+    docs = spark.createDataFrame([(w, int(w == "nice place"), int(w != "nice place")) for w in ["nice place", "awful room"] * 20],
+                                 "text string, positive_label int, negative_label int")
+    src, models, out, ck = (str(tmp_path / n) for n in ("src", "models", "out", "ck"))
     _drop(spark, src, 0)
-    _drop(spark, src, 1)
-    ingest.run_to_end(ingest.ingest_reviews(ingest.topic_stream(spark, src, max_files_per_trigger=1), table, ck, once))
-    ingest.compact_reviews(spark, table)
-    _drop(spark, src, 2)
-    ingest.run_to_end(ingest.ingest_reviews(ingest.topic_stream(spark, src, max_files_per_trigger=1), table, ck, once))
-    assert sorted(ingest.review_table(spark, table).collect()) == _batch_reviews(spark)
-    ingest.compact_reviews(spark, table)
-    assert sorted(ingest.review_table(spark, table).collect()) == _batch_reviews(spark)
-    skipped = {r.reason: r.messages for r in ingest.skipped_reviews(spark, table).collect()}
-    assert skipped == {"not_json": 1, "bad_stars": 1}
-    b_table, b_ck = str(tmp_path / "b"), str(tmp_path / "bck")
-    ingest.run_to_end(ingest.ingest_businesses(ingest.topic_stream(spark, src), b_table, b_ck, once))
-    before = sorted(ingest.business_table(spark, b_table).collect())
-    ingest.compact_businesses(spark, b_table)
-    assert sorted(ingest.business_table(spark, b_table).collect()) == before
+    model = opinions.saved_classifier(spark, lambda: docs, models)
+
+    def run(model):
+        stream = ingest.topic_stream(spark, src)
+        ingest.run_to_end(opinions.label_reviews(stream, model, out, ck, trigger={"availableNow": True}))
+        return {(r.partition, r.offset): (r.label, r.prediction) for r in opinions.labelled_reviews(spark, out).collect()}
+
+    assert run(model) == {(0, 0): (1, 1), (0, 1): (0, 1)}
+    for k in (1, 2):
+        _drop(spark, src, k)
+
+    def never():
+        raise AssertionError("trained again")
+
+    again = run(opinions.saved_classifier(spark, never, models))
+    assert set(again) == {(0, 0), (0, 1), (1, 0), (1, 2), (1, 3)}
+    assert spark.read.parquet(out).count() == 6  # one message was delivered twice
+
+
+def test_serving_cells_ignore_order_and_replays(spark, tmp_path):
+    """Reviews made up for the test."""
+    from tastebud.plans import serving
+    dumped = spark.createDataFrame(
+        [("U1", "B1", "old text", 2.0, 1, 1, dt.date(2015, 1, 1), "Kettle", 3.5), ("U9", "B9", "kept", 5.0, 2, 2, None, "Nine", None)],
+        "user_id string, business_id string, text string, stars double, review_line_no bigint, business_line_no bigint, "
+        "review_date date, name string, business_stars double")
+    src = str(tmp_path / "src")
+    for k in range(3):
+        _drop(spark, src, k)
+
+    def state(location, loads):
+        for reviews in loads:
+            cells = serving.refresh_serving_tables(spark, reviews, ingest.topic_stream(spark, src), location)
+        return sorted(tuple(r) for r in cells.collect())
+
+    want = state(str(tmp_path / "a"), [dumped])
+    assert want == state(str(tmp_path / "a"), [dumped, dumped])
+    cells = {r[:3]: r[3:] for r in want}
+    assert cells["U1", "review", "business_id"] == ("B3", "stream") and cells["U9", "review", "text"] == ("kept", "dump")
+    assert cells["B1", "business", "stars"] == ("4.0", "stream") and cells["B9", "business", "name"] == ("Nine", "dump")
+    assert ("B9", "business", "stars") not in cells
