@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tastebud.functions.text import one_decimal
 from tastebud.operators import keyed
-from tastebud.plans.cells import profile_cells
+from tastebud.plans.cells import KEYED_PROFILES_LOAD_SQL, profile_cells
+from tastebud.plans.streams import BUSINESS_STREAM_INGEST_SQL, REVIEW_STREAM_INGEST_SQL
 from tastebud.plans.tables import labeled
 from tastebud.session import work_path
 from tastebud.streaming import ingest
@@ -60,3 +61,18 @@ def serving_cells(spark: SparkSession, location: str) -> DataFrame:
 def serving_table_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serving cells after a load of the dumps and the whole of both topics."""
     return refresh_serving_tables(spark, labeled(spark, tables_dir), ingest.topic_table_stream(spark, tables_dir), work_path(spark, "serving"))
+
+
+# DuckDB statement of the same cells.
+SERVING_TABLE_REFRESH_SQL = f"""
+WITH dumped AS ({KEYED_PROFILES_LOAD_SQL}), users AS ({REVIEW_STREAM_INGEST_SQL}), businesses AS ({BUSINESS_STREAM_INGEST_SQL}),
+streamed AS (
+  SELECT user_id AS row_key, 'review' AS family, unnest(['text', 'business_id', 'stars']) AS qualifier,
+         unnest([text, business_id, printf('%.1f', stars)]) AS value FROM users
+  UNION ALL
+  SELECT business_id, 'business', unnest(['name', 'stars', 'city']), unnest([name, printf('%.1f', stars), city]) FROM businesses)
+SELECT *, 'stream' AS source FROM streamed WHERE value IS NOT NULL
+UNION ALL
+SELECT row_key, family, qualifier, value, 'dump' FROM dumped
+WHERE NOT (family = 'review' AND row_key IN (SELECT user_id FROM users))
+  AND (row_key, family, qualifier) NOT IN (SELECT (row_key, family, qualifier) FROM streamed WHERE value IS NOT NULL)"""
