@@ -12,6 +12,7 @@ import time
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
     DecisionTreeClassifier,
     LinearSVC,
     LogisticRegression,
@@ -20,11 +21,11 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import DenseVector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastebud.operators.splits import train_test
-from tastebud.session import checkpoint_root
+from tastebud.session import checkpoint_root, work_path
 
 # Token rule: maximal runs of two or more letters, digits or underscores, any script.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -52,6 +53,8 @@ ENGLISH_STOP_WORDS = (
 
 DOC_KEY = ["review_line_no", "business_line_no"]
 TARGETS = ("positive", "negative", "stars")
+# A tree node needs so many training documents to be split.
+SPLIT_DOCUMENTS = 40
 TECHNIQUES = ("nb", "svm", "lr", "dt")
 
 
@@ -144,7 +147,7 @@ def classifier(technique: str, n_train: int, multiclass: bool):
         return LogisticRegression(regParam=1.0 / max(n_train, 1), elasticNetParam=0.0,
                                   standardization=False, maxIter=100)
     if technique == "dt":
-        return DecisionTreeClassifier(impurity="gini", maxDepth=30, minInstancesPerNode=20)
+        return DecisionTreeClassifier(impurity="gini", maxDepth=30, minInstancesPerNode=1)
     raise ValueError(f"technique must be one of {TECHNIQUES}, got {technique!r}")
 
 
@@ -156,10 +159,30 @@ def fit_pipeline(docs: DataFrame, technique: str = "nb", target: str = "positive
     checkpoint_root(docs.sparkSession)
     train = docs.select("text", label_column(target).alias("label")).checkpoint()
     features = TextFeatures().fit(train)
-    fitted = classifier(technique, train.count(), multiclass=False).fit(features.transform(train))
+    fitted = fit_classifier(features.transform(train), technique, multiclass=False)
     return PipelineModel(stages=[features.cv, features.scale, features.norm, fitted])
 
 
+def pruned_tree(spark: SparkSession, tree: DecisionTreeClassificationModel, least: int = SPLIT_DOCUMENTS) -> DecisionTreeClassificationModel:
+    """The tree without splits of nodes that hold fewer than ``least`` training
+    documents.  Spark only limits the documents of a split's children, but a saved
+    tree lists every node with its documents: such nodes are saved as leaves."""
+    path = work_path(spark, "tree")
+    tree.write().save(f"{path}/full")
+    small = F.col("rawCount") < least
+    nodes = spark.read.parquet(f"{path}/full/data")
+    nodes = nodes.withColumns({side: F.when(small, -1).otherwise(F.col(side)).cast("int") for side in ("leftChild", "rightChild")})
+    nodes.write.parquet(f"{path}/pruned/data")
+    spark.read.text(f"{path}/full/metadata").coalesce(1).write.text(f"{path}/pruned/metadata")
+    return DecisionTreeClassificationModel.load(f"{path}/pruned")
+
+
+def fit_classifier(train: DataFrame, technique: str, multiclass: bool):
+    """Fit a technique on ``features`` and ``label``."""
+    fitted = classifier(technique, train.count(), multiclass).fit(train)
+    return pruned_tree(train.sparkSession, fitted) if technique == "dt" else fitted
+
+
 def classify(docs: DataFrame, technique: str = "nb", target: str = "positive", percent: float = 85,
              seed: int = 0, key: str = "review_id") -> DataFrame:
     """Fit features and one classifier on the training part, predict the rest.
@@ -192,7 +215,7 @@ def fit_predict(train: DataFrame, test: DataFrame, classes: list[float], techniq
     mapping = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(float(i)))])
     back = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(float(i)), F.lit(c))])
     labelled = train.withColumn("label", mapping[F.col("_target")])
-    scored = classifier(technique, train.count(), len(classes) > 2).fit(labelled).transform(test)
+    scored = fit_classifier(labelled, technique, len(classes) > 2).transform(test)
     return scored.withColumn("label", F.col("_target")).withColumn("prediction", back[F.col("prediction")])
 
 

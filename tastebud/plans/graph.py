@@ -3,6 +3,8 @@ connected components."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from tastebud.operators import graph as g
 from tastebud.plans.tables import read_table
 from tastebud.session import checkpoint_root, work_path
 
+_LOG = logging.getLogger(__name__)
+
 
 def load_graph(spark: SparkSession, tables_dir: str):
     """``(vertices, edges)`` from the vertex list and the rating log."""
@@ -67,17 +71,13 @@ def rating_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vertex_filtered_subgraph(spark: SparkSession, tables_dir: str,
                              bound: int = 700_000_000) -> DataFrame:
-    """Edges whose two ends both have an id below ``bound``."""
-    _, e = load_graph(spark, tables_dir)
+    """Edges whose two ends both have an id below ``bound``.  The number of
+    vertices below it is logged."""
+    v, e = load_graph(spark, tables_dir)
+    _LOG.info("%d vertices kept", v.where(F.col("vertex_id") < bound).count())
     return e.where((F.col("src") < bound) & (F.col("dst") < bound)).select("src", "dst", "stars")
 
 
-def kept_vertex_count(spark: SparkSession, tables_dir: str, bound: int = 700_000_000) -> int:
-    """Number of vertices with an id below ``bound``."""
-    v, _ = load_graph(spark, tables_dir)
-    return v.where(F.col("vertex_id") < bound).count()
-
-
 def _rated(e: DataFrame):
     """Vertices that receive ratings, and the edges between them."""
     items = e.select(F.col("dst").alias("vertex_id")).distinct()

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastebud.operators import factorization as fz
+from tastebud.plans.sql_common import with_dumps
 from tastebud.plans.tables import ratings_by_city
-from tastebud.session import work_path
+from tastebud.session import checkpoint_root, work_path
 
 DEFAULT_CITY = "HarborFalls"
 
@@ -88,3 +89,88 @@ def model_save_reload(spark: SparkSession, tables_dir: str, city: str = DEFAULT_
     after = fz.predict(rows, reloaded).select("review_line_no", "user_id", "business_id",
                                               F.col("prediction").alias("after"))
     return after.join(before, "review_line_no").withColumn("same", F.col("before") == F.col("after"))
+
+
+def recommend_from_model(spark: SparkSession, model_dir: str, city: str = DEFAULT_CITY, user_ids: DataFrame | None = None,
+                         k: int = 50) -> DataFrame:
+    """The ``k`` best businesses of a city by its saved model, for the users in
+    ``user_ids`` (``user_id``) or all of the model's.  Users that the model lacks
+    get no row; a city without a saved model raises ``LookupError``."""
+    factors = load_city_model(spark, model_dir, city)
+    if factors.isEmpty():
+        raise LookupError(f"no saved model for city {city!r} in {model_dir}")
+    users = None if user_ids is None else user_ids.select(F.lit(city).alias("city_key"), "user_id")
+    return fz.recommend(factors, k, users)
+
+
+def recommend_from_saved_model(spark: SparkSession, tables_dir: str, city: str = DEFAULT_CITY, k: int = 50) -> DataFrame:
+    """Save the models of all cities, then serve one city's users from its model."""
+    model_dir = work_path(spark, "models")
+    train_city_models(spark, ratings_by_city(spark, tables_dir), model_dir)
+    return recommend_from_model(spark, model_dir, city, k=k)
+
+
+def rating_city_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city, ratings of each part and the share of held-out ones whose user and
+    business both occur in the training part."""
+    parts = fz.split(ratings_by_city(spark, tables_dir))
+    return coverage(parts)
+
+
+def coverage(parts: DataFrame) -> DataFrame:
+    """``rating_city_coverage`` of ratings that are already split."""
+    checkpoint_root(parts.sparkSession)
+    parts = parts.select("city_key", "user_id", "business_id", "part").checkpoint()
+    train = parts.where(F.col("part") == "train")
+    known = {c: train.select("city_key", c).distinct().withColumn(f"_{c}", F.lit(True)) for c in ("user_id", "business_id")}
+    rows = parts
+    for column, ids in known.items():
+        rows = rows.join(ids, ["city_key", column], "left")
+    covered = F.coalesce(F.col("_user_id") & F.col("_business_id"), F.lit(False)).cast("double")
+    of = lambda part, value: F.when(F.col("part") == part, value)
+    return rows.groupBy("city_key").agg(
+        F.count(F.lit(1)).alias("ratings"), *[F.count(of(p, 1)).alias(f"{p}_rows") for p in ("train", "validation", "test")],
+        *[F.avg(of(p, covered)).alias(f"{p}_coverage") for p in ("validation", "test")])
+
+
+def hit_report(factors: DataFrame, parts: DataFrame, k: int = 3) -> DataFrame:
+    """Per city with a model: evaluated users, and the share of them for whom the
+    ``k`` best businesses of the model, and the ``k`` most rated ones of the city,
+    include a business that they liked in the test part.
+
+    Evaluated are users with training ratings who gave more than three stars to a
+    business that has training ratings too."""
+    checkpoint_root(parts.sparkSession)
+    train = parts.where(F.col("part") == "train")
+    popular = (train.groupBy("city_key", "business_id").agg(F.count(F.lit(1)).alias("ratings"))
+               .withColumn("place", F.row_number().over(Window.partitionBy("city_key").orderBy(F.desc("ratings"), "business_id"))))
+    liked = (parts.where((F.col("part") == "test") & (F.col("stars") > 3)).select("city_key", "user_id", "business_id").distinct()
+             .join(train.select("city_key", "user_id").distinct(), ["city_key", "user_id"], "left_semi")
+             .join(popular.select("city_key", "business_id", "place"), ["city_key", "business_id"])).checkpoint()
+    best = fz.recommend(factors, k, liked).select("city_key", "user_id", "business_id", F.lit(True).alias("best"))
+    users = (liked.join(best, ["city_key", "user_id", "business_id"], "left").groupBy("city_key", "user_id")
+             .agg(F.max(F.coalesce("best", F.lit(False)).cast("double")).alias("model"),
+                  F.max((F.col("place") <= k).cast("double")).alias("popular")))
+    rates = users.groupBy("city_key").agg(F.count(F.lit(1)).alias("users"), F.avg("model").alias("model_hit_rate"),
+                                          F.avg("popular").alias("popular_hit_rate"))
+    return (factors.select("city_key").distinct().join(rates, "city_key", "left")
+            .withColumn("users", F.coalesce("users", F.lit(0))))
+
+
+def recommendation_hit_report(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """How often recommendations hit businesses that users liked in held-out
+    ratings, beside a list of popular ones."""
+    _, factors, parts = fz.rank_selection(ratings_by_city(spark, tables_dir))
+    return hit_report(factors, parts, k)
+
+
+# DuckDB statement of the same shares.
+RATING_CITY_COVERAGE_SQL = with_dumps("""
+, b AS (SELECT cr.*, ('0x' || substr(md5('0:' || review_id), 1, 8))::BIGINT % 100 AS bucket FROM cr),
+  train AS (SELECT * FROM b WHERE bucket < 60),
+  covered AS (SELECT *, ((city_key, user_id) IN (SELECT (city_key, user_id) FROM train)
+                         AND (city_key, business_id) IN (SELECT (city_key, business_id) FROM train))::INT AS known FROM b)
+SELECT city_key, count(*) AS ratings, count(*) FILTER (bucket < 60) AS train_rows,
+       count(*) FILTER (bucket BETWEEN 60 AND 79) AS validation_rows, count(*) FILTER (bucket >= 80) AS test_rows,
+       avg(known) FILTER (bucket BETWEEN 60 AND 79) AS validation_coverage, avg(known) FILTER (bucket >= 80) AS test_coverage
+FROM covered GROUP BY city_key""")

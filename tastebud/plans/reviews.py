@@ -273,7 +273,9 @@ def run_review_datasets_job(spark: SparkSession, business_path: str, review_path
                     "inner").drop(idx["business_id"]).drop("_ck")
     writers.write_labeled_reviews(rows, f"{run}/labeled")
     writers.write_city_lines(writers.rating_triple_lines(rows), f"{run}/ratings")
-    writers.write_city_lines(writers.item_name_lines(rows), f"{run}/names", writers.NAME_END)
+    # Copies of a business may differ in its name: the last one in the dump counts.
+    named = rows.groupBy("city_key", "item_index").agg(F.max_by("name", "business_line_no").alias("name"))
+    writers.write_city_lines(writers.item_name_lines(named), f"{run}/names", writers.NAME_END)
     writers.mark_complete(spark, run)
     return run
 

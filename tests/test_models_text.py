@@ -145,3 +145,46 @@ def test_blocked_top_k_matches_brute_force(spark, block):
         for pos, (neg, _, iid) in enumerate(cands[:3], start=1):
             want.append((s, uid, pos, iid, -neg))
     assert got == sorted(want)
+
+
+def test_small_tree_nodes_are_not_split(spark):
+    """Made up for the test: 45 documents that one word parts into 40 and 5, of which a second word could part 2."""
+    texts = [("plain table", 1)] * 40 + [("rude table", 0)] * 3 + [("rude corner", 1)] * 2
+    docs = spark.createDataFrame([(t, y, 1 - y) for t, y in texts], "text string, positive_label int, negative_label int")
+    tree = st.fit_pipeline(docs, "dt").stages[-1]
+    assert tree.numNodes == 3 and tree.depth == 1
+    small = spark.createDataFrame([(t, y, 1 - y) for t, y in texts[6:]], docs.schema)
+    assert st.fit_pipeline(small, "dt").stages[-1].numNodes == 1
+
+
+def test_hits_and_coverage_of_held_out_ratings(spark):
+    from tastebud.plans import models
+    _, factors, parts = fz.rank_selection(_planted_ratings(spark), ranks=(2,))
+    every = {r.city_key: r for r in models.hit_report(factors, parts, 25).collect()}
+    assert set(every) == {"C1", "C2"}
+    assert all(r.model_hit_rate == r.popular_hit_rate == 1.0 and r.users for r in every.values())
+    rows = parts.collect()
+    for r in models.hit_report(factors, parts, 1).collect():
+        train = [x for x in rows if x.city_key == r.city_key and x.part == "train"]
+        counts = {}
+        for x in train:
+            counts[x.business_id] = counts.get(x.business_id, 0) + 1
+        top = min(counts, key=lambda b: (-counts[b], b))
+        liked = {}
+        for x in rows:
+            if x.city_key == r.city_key and x.part == "test" and x.stars > 3 and x.business_id in counts and x.user_id in {t.user_id for t in train}:
+                liked.setdefault(x.user_id, set()).add(x.business_id)
+        assert r.users == len(liked) and r.popular_hit_rate == pytest.approx(sum(top in b for b in liked.values()) / len(liked))
+    cover = models.coverage(parts).collect()
+    assert all(r.ratings == 900 == r.train_rows + r.validation_rows + r.test_rows and r.test_coverage == 1.0 for r in cover)
+
+
+def test_saved_model_serves_asked_users(spark, tmp_path):
+    from tastebud.plans import models
+    models.train_city_models(spark, _planted_ratings(spark, users=20), str(tmp_path / "m"))
+    asked = spark.createDataFrame([("C1u1",), ("C1u1",), ("C2u1",), (None,)], "user_id string")
+    got = models.recommend_from_model(spark, str(tmp_path / "m"), "C1", asked, 4).orderBy("position").collect()
+    assert [(r.user_id, r.position) for r in got] == [("C1u1", i) for i in range(1, 5)]
+    assert [r.score for r in got] == sorted((r.score for r in got), reverse=True)
+    with pytest.raises(LookupError):
+        models.recommend_from_model(spark, str(tmp_path / "m"), "C9")

@@ -139,3 +139,12 @@ def test_recommendations_equal_brute_force(spark):
         want |= {(user, n + 1): (x[2], -x[1]) for n, x in enumerate(sorted(found)[:5])}
     got = {(r.user_id, r.position): (r.item_id, r.evidence) for r in sim.recommend_similar(log, sim.similar_pairs(log), 5).collect()}
     assert want and got == want
+
+
+def test_rarely_rated_items_form_no_pairs(spark):
+    """Made up for the test: 40 items with three ratings each, and four popular ones."""
+    rows = [(u, i, 4.0 + (u * i) % 2) for u in range(12) for i in range(4)] + [(u, 100 + u * 3 + i % 3, 5.0) for u in range(12) for i in range(3)]
+    log = spark.createDataFrame(rows, "user_id bigint, item_id bigint, stars double")
+    kept = sim.pairable_ratings(log)
+    assert sim.item_cosine(kept).count() < sim.item_cosine(log).count() / 5
+    assert sorted(sim.similar_pairs(kept).collect()) == sorted(sim.similar_pairs(log).collect()) != []
