@@ -1,15 +1,17 @@
 """Scores of documents by cross-entropy difference (Moore and Lewis, 2010).
 
 Words and pairs of neighbouring words are counted in target documents and in the
-whole corpus.  Both models share one vocabulary, all words of both.  A word is
-predicted by its own frequency and by the word before it; a document's loss is
-the mean over these predictions.  Its score is the background model's loss less
-the target model's: the higher, the more the document resembles the target.
-
-The counts are complete and grow with the corpus, so they stay a Spark table
-that documents' own counts are joined to.  Each document is scored by the counts
-of all others: most word pairs are rare, and a target document would otherwise
-be recognized by its own.
+whole corpus.  Both models share one vocabulary, all words of the corpus.  A word
+is predicted from the word before it as far as their pair is known, and otherwise
+by its own frequency; a document's loss is the mean over its words.  Its score is
+the background model's loss less the target model's: the higher, the more the
+document resembles the target.
+
+The counts are complete and grow with the corpus.  So documents are dealt into
+parts of a bounded size.  Each part sends its own counts to be added up and gets
+back the totals of just these words and pairs, and its documents are scored where
+they lie.  Each document is scored by the counts of all others: most word pairs are
+rare, and a target document would otherwise be recognized by its own.
 """
 
 from __future__ import annotations
@@ -18,118 +20,163 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastebud.llm.text_arrays import mix, slices, utf8, word_hashes
 from tastebud.session import table_path
 
-# Weight of an even share of all words after a given word, in words seen.
+# Weight of a word's own frequency after a given word, in words seen.
 PRIOR = 8.0
+# Text of a part.  A longer document is a part of its own size.
+PART_BYTES = 8 << 20
 
+ALL_WORDS = 0  # stands for the number of words in a part's counts
 
-def grams(texts: pa.Array, pairs: bool = True) -> tuple[np.ndarray, ...]:
-    """Distinct words and word pairs of each text: the text's number, the hash
-    of the gram, how often it occurs, and how often another word follows it
-    (-1 for pairs)."""
+
+def text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words, and of each with the word before it (0 at the start of a
+    text), and the ``len + 1`` offsets of the texts."""
     words, offsets = word_hashes(*utf8(texts))
-    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    follows = np.zeros(len(words), bool)
-    follows[:-1] = owner[1:] == owner[:-1]
-    at = np.flatnonzero(follows) if pairs else np.empty(0, np.int64)
-    two = mix(words[at] * np.uint64(0x9E3779B97F4A7C15) + words[at + 1])
-    owner, gram = np.concatenate([owner, owner[at]]), np.concatenate([words, two])
-    after = np.concatenate([follows.astype(np.int64), np.full(len(at), -1)])
-    order = np.lexsort((gram, owner))
-    owner, gram, after = owner[order], gram[order], after[order]
-    new = np.ones(len(gram), bool)
-    new[1:] = (gram[1:] != gram[:-1]) | (owner[1:] != owner[:-1])
-    first = np.flatnonzero(new)
-    after = np.maximum(np.add.reduceat(after, first), -1) if len(first) else after
-    return owner[first], gram[first].view(np.int64), np.diff(np.append(first, len(gram))), after
-
-
-def _count(docs: DataFrame, pairs: bool = True) -> DataFrame:
-    """``(gram, n)`` with a row for each gram of each run of texts."""
+    pairs = np.zeros(len(words), np.uint64)
+    pairs[1:] = mix(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
+    pairs[_starts(offsets)] = 0
+    return words.view(np.int64), pairs.view(np.int64), offsets
+
+
+def _starts(offsets: np.ndarray) -> np.ndarray:
+    """First words of texts that have words."""
+    return offsets[:-1][np.diff(offsets) > 0]
+
+
+def count_grams(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words and pairs, their number in all texts and in ``wanted`` ones."""
+    words, pairs, offsets = text_grams(texts)
+    inside = np.repeat(wanted, np.diff(offsets))
+    follows = np.ones(len(words), bool)
+    follows[_starts(offsets)] = False
+    grams = np.concatenate([words, pairs[follows]])
+    inside = np.concatenate([inside, inside[follows]])
+    found, at = np.unique(grams, return_inverse=True)
+    return (np.append(found, ALL_WORDS), np.append(np.bincount(at, minlength=len(found)), len(words)),
+            np.append(np.bincount(at, inside, len(found)), inside[:len(words)].sum()).astype(np.int64))
+
+
+def _own(owner: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """How often each gram occurs in its own text."""
+    order = np.lexsort((grams, owner))
+    new = np.ones(len(order), bool)
+    new[1:] = (grams[order[1:]] != grams[order[:-1]]) | (owner[order[1:]] != owner[order[:-1]])
+    run = np.cumsum(new) - 1
+    out = np.empty(len(order), np.int64)
+    out[order] = np.bincount(run)[run] if len(order) else 0
+    return out
+
+
+def _look_up(grams: np.ndarray, known: np.ndarray, totals: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Totals of grams in the ascending ``known`` ones; any other occurs in its own
+    text alone."""
+    at = np.minimum(np.searchsorted(known, grams), max(len(known) - 1, 0))
+    return np.where(known[at] == grams, totals[at], own) if len(known) else own
+
+
+def text_losses(texts: pa.Array, wanted: np.ndarray, known: np.ndarray, counts: np.ndarray, vocabulary: int
+                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words, target loss and background loss of each text.  ``known`` are words and
+    pairs in ascending order, ``counts`` their totals in the background and target."""
+    words, pairs, offsets = text_grams(texts)
+    sizes = np.diff(offsets)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    starts = _starts(offsets)
+    own_words, own_pairs = _own(owner, words), _own(owner, pairs)
+    all_words = counts[:, np.searchsorted(known, ALL_WORDS)]
+    scale = min(1.0, all_words[1] / max(all_words[0], 1)) or 1.0
+    losses = []
+    # The background is scaled to the size of the target, so that both are smoothed alike.
+    for totals, total, share, mine in ((counts[1], all_words[1], 1.0, wanted.astype(np.int64)),
+                                       (counts[0], all_words[0], scale, np.ones(len(sizes), np.int64))):
+        per_word = mine[owner]
+        # A gram that is not in the target's counts by others may still be in the text.
+        single = (_look_up(words, known, totals, own_words * per_word) - own_words * per_word) * share
+        double = (_look_up(pairs, known, totals, own_pairs * per_word) - own_pairs * per_word) * share
+        alone = (single + 1) / ((total - sizes * mine)[owner] * share + vocabulary)
+        before = np.roll(single, 1)
+        before[starts] = double[starts] = 0
+        chance = (double + PRIOR * alone) / (before + PRIOR)
+        losses.append(np.bincount(owner, -np.log(chance), len(sizes)) / np.maximum(sizes, 1))
+    return sizes, *losses
+
+
+def _vocabulary(docs: DataFrame) -> int:
+    """Number of distinct words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole):
-                _, gram, n, _ = grams(batch.column("text"), pairs)
-                gram, at = np.unique(gram, return_inverse=True)
-                n = np.bincount(at, n, len(gram)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n)], ["gram", "n"])
-    return docs.select("text").mapInArrow(run, "gram bigint, n bigint")
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(word_hashes(*utf8(batch.column("text")))[0]).view(np.int64))], ["word"])
+    return docs.select("text").mapInArrow(run, "word bigint").distinct().count()
 
 
-def _both(docs: DataFrame, target: DataFrame, pairs: bool = True) -> DataFrame:
-    """``(gram, background, target)``: occurrences in ``docs`` and in ``target``."""
-    rows = (_count(docs, pairs).select("gram", F.col("n").alias("background"), F.lit(0).cast("bigint").alias("target"))
-            .union(_count(target, pairs).select("gram", F.lit(0).cast("bigint"), "n")))
-    return rows.groupBy("gram").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
+def _texts_of(part: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The documents of a part, and which of them the target names."""
+    named = part.filter(part.column("text").is_null()).column("doc_id")
+    docs = part.filter(part.column("text").is_valid())
+    return docs, np.asarray(pa.compute.is_in(docs.column("doc_id"), value_set=named, skip_nulls=True).combine_chunks()
+                            .to_numpy(zero_copy_only=False), bool)
 
 
-def _document_grams(docs: DataFrame) -> DataFrame:
-    """``(row, doc_id, gram, n, after)``; a text without words has one row with n = 0."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole):
-                owner, gram, n, after = grams(batch.column("text"))
-                empty = np.setdiff1d(np.arange(batch.num_rows), owner)
-                none = np.zeros(len(empty), np.int64)
-                at = pa.array(np.concatenate([owner, empty]))
-                # Spread over all partitions: no such gram has to be found.
-                gram = np.concatenate([gram, mix(empty.astype(np.uint64)).view(np.int64)])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row").take(at), batch.column("doc_id").take(at), pa.array(gram),
-                     pa.array(np.concatenate([n, none])), pa.array(np.concatenate([after, none]))],
-                    ["row", "doc_id", "gram", "n", "after"])
-    return (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-            .mapInArrow(run, "row bigint, doc_id bigint, gram bigint, n bigint, after bigint"))
+def _count_part(part: pa.Table) -> pa.Table:
+    docs, wanted = _texts_of(part)
+    grams, n, inside = count_grams(docs.column("text"), wanted)
+    return pa.table({"part": pa.array(np.full(len(grams), part.column("part")[0].as_py()), pa.int32()), "gram": grams, "n": n, "wanted": inside})
 
 
 def score_against(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``(doc_id, n_words, target_loss, background_loss, score)`` of every
     document of ``docs``; losses are means over its whole text.
 
-    ``target`` holds documents too; one with a ``doc_id`` of ``docs`` is that
-    document.  The background model counts all of ``docs``, scaled to the size of
-    ``target`` so that both are smoothed alike.  A text without words has losses
-    and score 0.  Other columns are ignored."""
-    size = _both(docs, target, pairs=False).agg(
-        F.count(F.lit(1)).alias("words"), F.sum("background").alias("background"), F.sum("target").alias("target")).first()
-    words, background, wanted = max(size.words, 1), size.background or 0, size.target or 0
-    scale = min(1.0, wanted / max(background, 1)) or 1.0
-
-    def loss(seen):
-        """Of a gram's occurrences in a document, without the word total."""
-        word = F.col("after") >= 0
-        return F.when(word, F.col("after") * F.log(seen + PRIOR) - F.col("n") * F.log(seen + 1.0)).otherwise(
-            -F.col("n") * F.log(seen + PRIOR / words))
-
-    seen = {c: F.coalesce(c, F.lit(0)) for c in ("background", "target")}
-    own = F.when(F.col("after") >= 0, F.col("n")).otherwise(0)
-    sums = (_document_grams(docs).join(_both(docs, target), "gram", "left").groupBy("row", "doc_id").agg(
-        F.sum(own).alias("n_words"), F.sum(loss((seen["background"] - F.col("n")) * scale)).alias("background"),
-        F.sum(loss(seen["target"])).alias("outside"),
-        F.sum(loss(F.greatest(seen["target"] - F.col("n"), F.lit(0)))).alias("inside")))
-    members = target.select("doc_id").distinct().withColumn("member", F.lit(True))
-    n, member = F.col("n_words"), F.coalesce("member", F.lit(False))
-    terms = F.greatest(2 * n - 1, F.lit(1))
-    in_target = F.when(member, F.col("inside") + n * F.log(F.greatest(wanted - n, F.lit(0)) + F.lit(words))).otherwise(
-        F.col("outside") + n * F.log(F.lit(wanted + words)))
-    in_all = F.col("background") + n * F.log((background - n) * scale + words)
-    mean = lambda total: F.when(n > 0, total / terms).otherwise(0.0)
-    return (sums.join(members, "doc_id", "left")
-            .select("doc_id", "n_words", mean(in_target).alias("target_loss"), mean(in_all).alias("background_loss"))
-            .withColumn("score", F.col("background_loss") - F.col("target_loss")))
+    The target are the documents whose ``doc_id`` is in ``target``; ids that
+    ``docs`` lacks and nulls name none, and a repeated id names all documents that
+    have it.  A null text counts as an empty one; a text without words has losses
+    and score 0.  Repeated rows are scored one by one, and other columns ignored."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = -(-size // PART_BYTES) or 1
+    vocabulary = max(_vocabulary(docs), 1)
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).unionByName(
+        target.where("doc_id is not null").select("doc_id", F.lit(None).cast("string").alias("text")))
+    # Documents without an id are dealt by their text.
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    dealt = rows.withColumn("part", F.pmod(key, F.lit(parts)).cast("int")).repartition(parts, "part")
+
+    every = Window.partitionBy("gram")
+    totals = (dealt.groupBy("part").applyInArrow(_count_part, "part int, gram bigint, n bigint, wanted bigint")
+              .select("part", "gram", F.sum("n").over(every).alias("n"), F.sum("wanted").over(every).alias("wanted"))
+              # Others than its own text have none of a gram that occurs once.
+              .where((F.col("n") > 1) | (F.col("gram") == ALL_WORDS)))
+
+    def score(part: pa.Table, counts: pa.Table) -> pa.Table:
+        if not part.num_rows:
+            return empty
+        docs, wanted = _texts_of(part)
+        counts = counts.sort_by("gram")
+        known, both = np.asarray(counts.column("gram")), np.array([counts.column("n"), counts.column("wanted")])
+        out = []
+        for batch in docs.append_column("wanted", pa.array(wanted)).combine_chunks().to_batches():
+            for piece in slices(batch):
+                n, inside, background = text_losses(piece.column("text"), np.asarray(piece.column("wanted").to_numpy(zero_copy_only=False)),
+                                                    known, both, vocabulary)
+                out.append(pa.table({"doc_id": piece.column("doc_id"), "n_words": n, "target_loss": inside,
+                                     "background_loss": background, "score": background - inside}))
+        return pa.concat_tables(out) if out else empty
+
+    names = ("n_words", "target_loss", "background_loss", "score")
+    empty = pa.table({"doc_id": pa.array([], pa.int64()), "n_words": pa.array([], pa.int64()), **{n: pa.array([], pa.float64()) for n in names[1:]}})
+    return (dealt.groupBy("part").cogroup(totals.groupBy("part"))
+            .applyInArrow(score, "doc_id bigint, n_words bigint, target_loss double, background_loss double, score double"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``score_against`` for all ``documents``; the target is those labelled as
-    good and not toxic.
-
-    Labels grow with the documents, so they are never broadcast; on large inputs
-    Spark filters the documents by their ids before it shuffles them."""
+    good and not toxic."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    good = spark.read.parquet(table_path(tables_dir, "labels")).where("quality = 1 and toxic = 0").select("doc_id")
-    return score_against(docs, docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left_semi"))
+    good = spark.read.parquet(table_path(tables_dir, "labels")).where("quality = 1 and toxic = 0")
+    return score_against(docs, good)

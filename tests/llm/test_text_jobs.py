@@ -173,9 +173,9 @@ def test_scores_equal_the_definition(spark):
     def loss(text, others, scale):
         one = collections.Counter(w for t in others for w in t)
         two = collections.Counter(p for t in others for p in zip(t, t[1:]))
-        p = [(one[w] * scale + 1) / (one.total() * scale + v) for w in text]
-        p += [(two[a, b] * scale + 8 / v) / (one[a] * scale + 8) for a, b in zip(text, text[1:])]
-        return -np.log(p).mean()
+        alone = [(one[w] * scale + 1) / (one.total() * scale + v) for w in text]
+        after = [(two[a, b] * scale + 8 * p) / (one[a] * scale + 8) for a, b, p in zip(text, text[1:], alone[1:])]
+        return -np.log([*alone[:1], *after]).mean()
     for r in lm_scoring.score_against(docs, docs.where("doc_id < 4")).collect():
         others = [t for i, t in enumerate(texts) if i != r.doc_id]
         good = [t for i, t in enumerate(texts[:4]) if i != r.doc_id]
@@ -183,6 +183,18 @@ def test_scores_equal_the_definition(spark):
         assert r.background_loss == pytest.approx(loss(texts[r.doc_id], others, scale))
 
 
+def test_scores_do_not_depend_on_parts(docs, monkeypatch):
+    target = docs.where("doc_id % 3 = 0")
+
+    def scores():
+        return sorted((str(r.doc_id), r.n_words, round(r.score, 9)) for r in lm_scoring.score_against(docs, target).collect())
+
+    whole = scores()
+    monkeypatch.setattr(lm_scoring, "PART_BYTES", 2000)
+    assert scores() == whole and len(whole) == docs.count()
+    assert lm_scoring.score_against(docs.limit(0), target).count() == 0
+
+
 def test_classifier_on_held_out_documents(spark):
     """Made up for the test: prose is good, symbols are bad."""
     draw = random.Random(5)
