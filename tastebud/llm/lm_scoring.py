@@ -10,7 +10,8 @@ document resembles the target.
 The counts are complete and grow with the corpus.  So documents are dealt into
 parts of a bounded size.  Each part sends its own counts to be added up and gets
 back the totals of just these words and pairs, and its documents are scored where
-they lie.  Each document is scored by the counts of all others: most word pairs are
+they lie.  Counts travel as packed arrays, one for each part and range of hashes:
+most pairs are rare, and a row for each would take more room than the texts.  Each document is scored by the counts of all others: most word pairs are
 rare, and a target document would otherwise be recognized by its own.
 """
 
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastebud.llm.text_arrays import mix, slices, utf8, word_hashes
@@ -41,7 +42,7 @@ def text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     pairs = np.zeros(len(words), np.uint64)
     pairs[1:] = mix(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
     pairs[_starts(offsets)] = 0
-    return words.view(np.int64), pairs.view(np.int64), offsets
+    return words, pairs, offsets
 
 
 def _starts(offsets: np.ndarray) -> np.ndarray:
@@ -50,7 +51,8 @@ def _starts(offsets: np.ndarray) -> np.ndarray:
 
 
 def count_grams(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words and pairs, their number in all texts and in ``wanted`` ones."""
+    """Distinct words and pairs in ascending order, after ``ALL_WORDS``; their number
+    in all texts and in ``wanted`` ones."""
     words, pairs, offsets = text_grams(texts)
     inside = np.repeat(wanted, np.diff(offsets))
     follows = np.ones(len(words), bool)
@@ -58,8 +60,8 @@ def count_grams(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.nda
     grams = np.concatenate([words, pairs[follows]])
     inside = np.concatenate([inside, inside[follows]])
     found, at = np.unique(grams, return_inverse=True)
-    return (np.append(found, ALL_WORDS), np.append(np.bincount(at, minlength=len(found)), len(words)),
-            np.append(np.bincount(at, inside, len(found)), inside[:len(words)].sum()).astype(np.int64))
+    return (np.insert(found, 0, ALL_WORDS), np.insert(np.bincount(at, minlength=len(found)), 0, len(words)),
+            np.insert(np.bincount(at, inside, len(found)), 0, inside[:len(words)].sum()).astype(np.int64))
 
 
 def _own(owner: np.ndarray, grams: np.ndarray) -> np.ndarray:
@@ -73,32 +75,36 @@ def _own(owner: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return out
 
 
-def _look_up(grams: np.ndarray, known: np.ndarray, totals: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """Totals of grams in the ascending ``known`` ones; any other occurs in its own
-    text alone."""
-    at = np.minimum(np.searchsorted(known, grams), max(len(known) - 1, 0))
-    return np.where(known[at] == grams, totals[at], own) if len(known) else own
+def pack(values: np.ndarray) -> bytes:
+    """64-bit values by their bytes: all first ones, all second ones and so on, so
+    that the many zeros of small numbers lie together and compress."""
+    return np.ascontiguousarray(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
 def text_losses(texts: pa.Array, wanted: np.ndarray, known: np.ndarray, counts: np.ndarray, vocabulary: int
                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words, target loss and background loss of each text.  ``known`` are words and
-    pairs in ascending order, ``counts`` their totals in the background and target."""
+    """Words, target loss and background loss of each text.  ``known`` are all of
+    their words and pairs in ascending order, ``counts`` the totals of these in the
+    background and target."""
     words, pairs, offsets = text_grams(texts)
     sizes = np.diff(offsets)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     starts = _starts(offsets)
     own_words, own_pairs = _own(owner, words), _own(owner, pairs)
-    all_words = counts[:, np.searchsorted(known, ALL_WORDS)]
+    word_at, pair_at = np.searchsorted(known, words), np.searchsorted(known, pairs)
+    all_words = counts[:, 0]
     scale = min(1.0, all_words[1] / max(all_words[0], 1)) or 1.0
     losses = []
     # The background is scaled to the size of the target, so that both are smoothed alike.
     for totals, total, share, mine in ((counts[1], all_words[1], 1.0, wanted.astype(np.int64)),
                                        (counts[0], all_words[0], scale, np.ones(len(sizes), np.int64))):
         per_word = mine[owner]
-        # A gram that is not in the target's counts by others may still be in the text.
-        single = (_look_up(words, known, totals, own_words * per_word) - own_words * per_word) * share
-        double = (_look_up(pairs, known, totals, own_pairs * per_word) - own_pairs * per_word) * share
+        single = (totals[word_at] - own_words * per_word) * share
+        double = (totals[pair_at] - own_pairs * per_word) * share
         alone = (single + 1) / ((total - sizes * mine)[owner] * share + vocabulary)
         before = np.roll(single, 1)
         before[starts] = double[starts] = 0
@@ -124,10 +130,33 @@ def _texts_of(part: pa.Table) -> tuple[pa.Table, np.ndarray]:
                             .to_numpy(zero_copy_only=False), bool)
 
 
-def _count_part(part: pa.Table) -> pa.Table:
+def _range_bounds(grams: np.ndarray, ranges: int) -> np.ndarray:
+    """Where each of ``ranges`` equal ranges of hashes begins in ascending grams."""
+    return np.searchsorted((grams >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
+
+
+def _count_part(part: pa.Table, ranges: int) -> pa.Table:
+    """Counts of a part, a row for each range of hashes that it has."""
     docs, wanted = _texts_of(part)
     grams, n, inside = count_grams(docs.column("text"), wanted)
-    return pa.table({"part": pa.array(np.full(len(grams), part.column("part")[0].as_py()), pa.int32()), "gram": grams, "n": n, "wanted": inside})
+    bounds = _range_bounds(grams, ranges)
+    rows = [(i, bounds[i], bounds[i + 1]) for i in np.flatnonzero(np.diff(bounds)).tolist()]
+    return pa.table({"part": pa.array([part.column("part")[0].as_py()] * len(rows), pa.int32()), "range": pa.array([i for i, *_ in rows], pa.int32()),
+                     "grams": pa.array([pack(np.diff(grams[a:b], prepend=np.uint64(0)).view(np.int64)) for _, a, b in rows], pa.binary()),
+                     "n": pa.array([pack(n[a:b]) for _, a, b in rows], pa.binary()),
+                     "wanted": pa.array([pack(inside[a:b]) for _, a, b in rows], pa.binary())})
+
+
+def _add_range(rows: pa.Table) -> pa.Table:
+    """Replace the counts of each part by the totals of all parts."""
+    grams = [np.cumsum(unpack(g).view(np.uint64)) for g in rows.column("grams").to_pylist()]
+    ends = np.cumsum([len(g) for g in grams])
+    _, at = np.unique(np.concatenate(grams), return_inverse=True)
+    out = {}
+    for name in ("n", "wanted"):
+        totals = np.bincount(at, np.concatenate([unpack(c) for c in rows.column(name).to_pylist()])).astype(np.int64)
+        out[name] = pa.array([pack(c) for c in np.split(totals[at], ends[:-1])], pa.binary())
+    return pa.table({"part": rows.column("part"), "range": rows.column("range"), **out})
 
 
 def score_against(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -147,18 +176,16 @@ def score_against(docs: DataFrame, target: DataFrame) -> DataFrame:
     key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
     dealt = rows.withColumn("part", F.pmod(key, F.lit(parts)).cast("int")).repartition(parts, "part")
 
-    every = Window.partitionBy("gram")
-    totals = (dealt.groupBy("part").applyInArrow(_count_part, "part int, gram bigint, n bigint, wanted bigint")
-              .select("part", "gram", F.sum("n").over(every).alias("n"), F.sum("wanted").over(every).alias("wanted"))
-              # Others than its own text have none of a gram that occurs once.
-              .where((F.col("n") > 1) | (F.col("gram") == ALL_WORDS)))
+    totals = (dealt.groupBy("part").applyInArrow(lambda part: _count_part(part, parts), "part int, range int, grams binary, n binary, wanted binary")
+              .groupBy("range").applyInArrow(_add_range, "part int, range int, n binary, wanted binary"))
 
     def score(part: pa.Table, counts: pa.Table) -> pa.Table:
         if not part.num_rows:
             return empty
         docs, wanted = _texts_of(part)
-        counts = counts.sort_by("gram")
-        known, both = np.asarray(counts.column("gram")), np.array([counts.column("n"), counts.column("wanted")])
+        known = count_grams(docs.column("text"), wanted)[0]
+        counts = counts.sort_by("range")
+        both = np.array([np.concatenate([unpack(c) for c in counts.column(name).to_pylist()]) for name in ("n", "wanted")])
         out = []
         for batch in docs.append_column("wanted", pa.array(wanted)).combine_chunks().to_batches():
             for piece in slices(batch):
