@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,16 +26,18 @@ WINDOW = 3
 # page with less text, a window with half of the largest sum.
 SURGE = 120
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<(?=/?[a-zA-Z])[^>]*\Z", re.S | re.I)
-_NAMES = re.compile(r"(?:\b(?:class|id|role|itemprop|aria-label)\s*=\s*)(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+# Comments, declarations, and the beginning of a tag.
+_MARK = re.compile(r"<(?:(!--)|([!?])|(/?)([a-zA-Z][\w:-]*))")
+# Attributes up to the end of a tag: a quote opens a value only after "=".
+_ATTRIBUTES = re.compile(r"(?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+")
+_ATTRIBUTE = re.compile(r"([^\s=\"'>/]++)(?:\s*+=\s*+(\"[^\"]*+\"|'[^']*+'|[^\s>]++))?+")
+_NAMING = frozenset(("class", "id", "role", "itemprop", "aria-label"))
+_TELLING = re.compile(r"hidden|style|class|id|role|itemprop|aria-label", re.I)
 
 _SENTENCE = re.compile(r"^[^©]*[.!?…:][\"'”’»)]*$")
-# Names such as has-sidebar say what lies beside or inside an element.
-_BESIDE = re.compile(r"\b(?:has|with|no|without)[-_][\w-]+", re.I)
 
+# Elements whose content is no markup or no part of the page.
+RAW_TAGS = frozenset("script style noscript template textarea title iframe".split())
 # Elements that never hold article text.
 FURNITURE_TAGS = frozenset("nav footer aside menu button select dialog svg object canvas head".split())
 # Words in class, id or role names of elements that hold page furniture.
@@ -47,6 +50,16 @@ FURNITURE_NAMES = frozenset("""
     share sharing social follow newsletter subscribe subscription signup login search
     related recommended recommendations trending popular copyright legal disclaimer
     complementary contentinfo dialog""".split())
+# Words that only say where an element is or what it is made of.  A name is that of
+# furniture if it has no other words than these and the ones above.
+LAYOUT_WORDS = frozenset("""
+    top bottom left right main inner outer upper lower primary secondary site page global sticky fixed floating
+    wrapper wrap container box block section area region panel module group holder content body inline
+    list lists item items entry entries link links bar row column col grid card cards tile header heading title
+    button buttons btn icon icons form field input text image images slot unit zone feed post posts article articles
+    story stories news more us here count latest""".split())
+# Elements that are dropped for their names; headings and paragraphs never are.
+NAMED_TAGS = frozenset("div section ul ol dl table figure fieldset details span td center".split())
 BLOCK_TAGS = frozenset("""
     address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol option p pre section summary table tbody td tfoot th thead
@@ -57,54 +70,101 @@ ARTICLE_TAGS = frozenset(["article", "main"])
 CONTAINER_TAGS = frozenset("html body div section article main form fieldset center td".split())
 
 
+def _tags(source: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Start and end of each piece of markup, with the slash, name and attributes of a
+    tag.  Markup that never ends reaches to the end of the page, as in browsers; if an
+    open quote is to blame, quotes no longer count from there on."""
+    at, quotes = 0, True
+    while m := _MARK.search(source, at):
+        end = m.end()
+        if m[1]:
+            stop = source.find("-->", end)
+            at = len(source) if stop < 0 else stop + 3
+            yield m.start(), at, "", "", ""
+            continue
+        stop = -1
+        if quotes and m[4]:
+            stop = _ATTRIBUTES.match(source, end).end()
+            quotes = stop < len(source)
+        if not quotes or m[2]:
+            stop = source.find(">", end)
+        if stop < 0:
+            yield m.start(), len(source), "", "", ""
+            return
+        at = stop + 1
+        tag = (m[4] or "").lower()
+        if tag in RAW_TAGS and not m[3]:
+            close = re.compile(rf"</{tag}\s*+>", re.I).search(source, at)
+            at = close.end() if close else len(source)
+            tag = ""
+        yield m.start(), at, m[3] or "", tag, source[end:stop] if tag else ""
+
+
 def _events(source: str) -> Iterator[tuple[str, str, str]]:
     """Pieces of text, bounds of blocks, and elements as they open and close."""
     stack: list[str] = []
+    open_tags: Counter[str] = Counter()
     at = 0
-    for m in _TOKEN.finditer(source):
-        if m.start() > at:
-            yield "text", source[at:m.start()], ""
-        at = m.end()
-        tag = m[3]
+    for start, end, slash, tag, attributes in _tags(source):
+        if start > at:
+            yield "text", source[at:start], ""
+        at = end
         if not tag:
             continue
-        tag = tag.lower()
         if tag in BLOCK_TAGS:
             yield "block", "", ""
         elif tag == "br":
             yield "text", " ", ""
-        if m[2]:
-            if tag in stack:
-                while stack.pop() != tag:
-                    yield "close", "", ""
+        if slash:
+            while open_tags[tag]:
+                closed = stack.pop()
+                open_tags[closed] -= 1
                 yield "close", "", ""
+                if closed == tag:
+                    break
             continue
-        if tag in VOID_TAGS or m[4].endswith("/") and tag not in BLOCK_TAGS:
+        if tag in VOID_TAGS or attributes.endswith("/") and tag not in BLOCK_TAGS:
             continue
         # Paragraphs and list items end where the next one begins.
         if tag in BLOCK_TAGS and stack and (stack[-1] == "p" or stack[-1] == tag in ("li", "option", "dt", "dd")):
-            stack.pop()
+            open_tags[stack.pop()] -= 1
             yield "close", "", ""
         stack.append(tag)
-        yield "open", tag, m[4]
+        open_tags[tag] += 1
+        yield "open", tag, attributes
     yield "text", source[at:], ""
 
 
+def _attributes(text: str) -> dict[str, str]:
+    """Attributes that can tell furniture, by lower-case name."""
+    if not _TELLING.search(text):
+        return {}
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(text)}
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return (attributes.get("hidden", "false").lower() != "false" or attributes.get("aria-hidden", "").lower() == "true"
+            or "display:none" in re.sub(r"\s", "", attributes.get("style", "")).lower())
+
+
 def _is_furniture(tag: str, attributes: str, in_article: bool, in_form: bool) -> bool:
     """Whether an element is furniture whatever it holds."""
     return (tag in FURNITURE_TAGS or tag == "header" and not in_article or tag in ("label", "legend") and in_form
-            or tag not in ("body", "html", *ARTICLE_TAGS) and bool(_HIDDEN.search(attributes)))
+            or tag not in ("body", "html", *ARTICLE_TAGS) and _is_hidden(_attributes(attributes)))
+
+
+def _names_furniture(name: str) -> bool:
+    """Whether a class, id or role is made of furniture and layout words alone."""
+    words = {w for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()) if w}
+    return not words.isdisjoint(FURNITURE_NAMES) and words <= FURNITURE_NAMES | LAYOUT_WORDS
 
 
 def _may_be_furniture(tag: str, attributes: str) -> bool:
     """Whether an element is furniture unless it holds the article."""
     if tag == "form":
         return True
-    if tag in ("body", "html", "article", "main") or not attributes:
-        return False
-    names = _BESIDE.sub(" ", " ".join("".join(m) for m in _NAMES.findall(attributes)))
-    return bool(names) and not FURNITURE_NAMES.isdisjoint(
-        re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
+    return tag in NAMED_TAGS and any(_names_furniture(name) for kind, value in _attributes(attributes).items()
+                                     if kind in _NAMING for name in value.split())
 
 
 class _Outline:
