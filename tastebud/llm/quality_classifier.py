@@ -41,7 +41,8 @@ for _row, _chars in enumerate((b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
-    """A row of ``STATISTICS`` for each text, all zero for one without words."""
+    """A row of ``STATISTICS`` for each text, all zero for one without words.  A mean
+    word length above 40 counts as 40, as there are no words of that length."""
     data, offsets = utf8(texts)
     words, spans = word_hashes(data, offsets)
     n = np.diff(spans).astype(float)
@@ -80,7 +81,8 @@ class QualityModel:
     shares: np.ndarray
 
     def features(self, statistics: np.ndarray) -> np.ndarray:
-        """Random Fourier features and a constant."""
+        """Random Fourier features and a constant.  The kernel is flat beyond eight
+        standard deviations."""
         z = np.clip((statistics - self.mean) / self.scale, -8, 8)
         waves = np.sqrt(2 / FEATURES) * np.cos(z @ self.frequencies + self.phases)
         return np.column_stack([waves, np.ones(len(z))])
@@ -146,7 +148,8 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
         model.weights = np.linalg.solve(sums[:-1, :-1] + RIDGE * n * np.eye(FEATURES + 1) / FEATURES, sums[:-1, -1])
     raw = _udf(lambda x: model.raw(x))
     bins = (labelled.where("fold = 1").select(F.round(raw("statistics") * SCORE_BINS / 4).alias("bin"), "quality")
-            .where(F.abs("bin") <= SCORE_BINS).groupBy("bin").agg(F.count(F.lit(1)).alias("n"), F.avg("quality").alias("y"))
+            # Scores beyond the range belong to the outer bins.
+            .withColumn("bin", F.greatest(F.lit(-SCORE_BINS), F.least(F.lit(SCORE_BINS), "bin"))).groupBy("bin").agg(F.count(F.lit(1)).alias("n"), F.avg("quality").alias("y"))
             .orderBy("bin").toPandas())
     if len(bins):
         model.steps = bins["bin"].to_numpy() * 4 / SCORE_BINS

@@ -3,8 +3,9 @@
 Each source gets a budget of words.  Whole passes over a source come first; what
 is left of the budget is filled by a subset of its documents whose sizes sum to
 it.  The subset is found on the counts of documents by exact size alone: an even
-share of every size, then a bounded knapsack for the small rest.  Which
-documents of a size are taken is drawn by a seed.
+share of every size, rounded up or down by a seeded draw, then a bounded knapsack
+for the small rest.  Which documents of a size are taken is drawn by the seed too,
+so no length is preferred.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ SEED = 5
 SLOTS = 64
 # Largest budget left to the knapsack, in words.
 KNAPSACK = 1 << 16
+DRAWS = 8
 
 
 def source_targets(sizes: dict, share: float = SHARE, most: float = MOST_PASSES) -> dict:
@@ -46,27 +48,49 @@ def source_targets(sizes: dict, share: float = SHARE, most: float = MOST_PASSES)
     return dict(zip(names, target.tolist()))
 
 
-def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = SEED) -> np.ndarray:
     """How many documents of each size to take so that their sizes sum to
-    ``budget`` or, if no subset does, to the nearest sum below it (up to the
-    range of the last knapsack)."""
+    ``budget`` or to the nearest sum below it that a few draws find."""
     total = int((sizes * counts).sum())
     budget = min(max(int(budget), 0), total)
     if not total:
         return np.zeros_like(counts)
-    taken = np.array([int(c) * budget // total for c in counts.tolist()], np.int64)
+    best, least = None, None
+    for attempt in range(DRAWS):
+        taken = _draw_subset(sizes, counts, budget, np.random.default_rng([seed, attempt]))
+        gap = budget - int((sizes * taken).sum())
+        if best is None or gap < least:
+            best, least = taken, gap
+        if not gap:
+            break
+    return best
+
+
+def _draw_subset(sizes: np.ndarray, counts: np.ndarray, budget: int, draw: np.random.Generator) -> np.ndarray:
+    """One draw for ``fill_budget``."""
+    total = int((sizes * counts).sum())
+    taken = np.minimum(np.floor(counts * (budget / total) + draw.random(len(counts))).astype(np.int64), counts)
     rest = budget - int((sizes * taken).sum())
-    # Large sizes first, until the rest is small enough for the exact step.
-    for i in np.argsort(-sizes):
-        if rest <= KNAPSACK:
+
+    def some(left: np.ndarray, most: float, enough: int) -> np.ndarray:
+        """Single documents of drawn sizes up to ``most``, as far as ``enough`` needs."""
+        order = draw.permutation(np.flatnonzero((sizes > 0) & (sizes <= most) & (left > 0)))
+        return order[:np.searchsorted(np.cumsum(sizes[order]), enough) + 1]
+
+    # Leave the exact step a rest that many subsets can fill, but no more.
+    room = min(KNAPSACK, budget) // 4
+    while rest < room and len(back := some(taken, np.inf, room - rest)):
+        taken[back] -= 1
+        rest += int(sizes[back].sum())
+    while rest > KNAPSACK and len(more := some(counts - taken, rest, rest - KNAPSACK)):
+        more = more[np.cumsum(sizes[more]) <= rest]
+        taken[more] += 1
+        rest -= int(sizes[more].sum())
+        if not len(more):
             break
-        more = min(int(counts[i] - taken[i]), (rest - KNAPSACK // 2) // int(sizes[i])) if sizes[i] else 0
-        if more > 0:
-            taken[i] += more
-            rest -= more * int(sizes[i])
     # Bit s of reach[k]: some subset of the first k items sums to s.
     items, reach, all_sums = [], [1], (1 << (min(rest, 4 * KNAPSACK) + 1)) - 1
-    for i in np.flatnonzero((sizes > 0) & (sizes <= rest) & (taken < counts)):
+    for i in draw.permutation(np.flatnonzero((sizes > 0) & (sizes <= rest) & (taken < counts))):
         free, lot = min(int(counts[i] - taken[i]), rest // int(sizes[i])), 1
         while free:
             lot = min(lot, free)
@@ -84,13 +108,13 @@ def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarra
     return taken
 
 
-def _plan(counts: pd.DataFrame) -> pd.DataFrame:
+def _plan(counts: pd.DataFrame, seed: int) -> pd.DataFrame:
     """Number of documents of each size that one source gives to its subset."""
     counts = counts.sort_values("size", ignore_index=True)
     size, n = counts["size"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)
     total = int((size * n).sum())
     budget = counts["target"].iloc[0] - counts["passes"].iloc[0] * total
-    return counts[["source_key", "size"]].assign(chosen=fill_budget(size, n, round(budget)))
+    return counts[["source_key", "size"]].assign(chosen=fill_budget(size, n, round(budget), seed))
 
 
 def mix_sources(docs: DataFrame, size: Column, seed: int = SEED) -> DataFrame:
@@ -120,7 +144,7 @@ def mix_sources(docs: DataFrame, size: Column, seed: int = SEED) -> DataFrame:
         [tuple(x) for x in per_source[["source_key", "source_size", "target", "passes"]].itertuples(index=False)],
         "source_key string, source_size bigint, target double, passes int")
     counts = groups.groupBy("source_key", "size").agg(F.sum("n").alias("n")).join(budgets, "source_key")
-    chosen = counts.groupBy("source_key").applyInPandas(_plan, "source_key string, size bigint, chosen bigint")
+    chosen = counts.groupBy("source_key").applyInPandas(lambda c: _plan(c, seed), "source_key string, size bigint, chosen bigint")
     before = Window.partitionBy("source_key", "size").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     quotas = (groups.select("source_key", "size", "slot", "n").join(chosen, ["source_key", "size"])
               .withColumn("quota", F.col("chosen") - F.coalesce(F.sum("n").over(before), F.lit(0)))

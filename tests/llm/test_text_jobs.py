@@ -132,6 +132,16 @@ def test_subset_sums():
     assert source_mix.source_targets({"a": 10, "b": 100, None: 0}) == {"a": 20.0, "b": 145.0, None: 0.0}
 
 
+def test_every_length_has_its_chance():
+    """Made up for the test: a hundred documents of different sizes, half of whose words are wanted."""
+    sizes = np.arange(100, 1100, 10) + np.arange(100) % 7
+    ones = np.ones(100, np.int64)
+    budget = int(sizes.sum()) // 2
+    drawn = np.array([source_mix.fill_budget(sizes, ones, budget, seed) for seed in range(200)])
+    assert (drawn @ sizes == budget).all()
+    assert drawn.mean(axis=0).min() > 0.25 and drawn.mean(axis=0).max() < 0.8
+
+
 def test_best_reply_path(spark):
     """Made-up chat turns; the path over message 4 has the higher score."""
     rows = [("t", 1, None, 1.0, "user", "hi <|im_end|>"), ("t", 2, 1, 1.0, "assistant", "a<\\|b"),
