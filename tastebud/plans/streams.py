@@ -44,15 +44,26 @@ def review_stream_sentiment(spark: SparkSession, tables_dir: str, technique: str
     return opinions.labelled_reviews(spark, out)
 
 
-def request_stream_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the city models, then answer every request of the topic."""
+def _answer_requests(spark: SparkSession, tables_dir: str) -> str:
+    """Train the city models, answer every request of the topic, and return the
+    folder of the answers."""
     model_dir = work_path(spark, "models")
     train_city_models(spark, ratings_by_city(spark, tables_dir), model_dir)
-    factors = load_city_model(spark, model_dir)
     sink, ck = work_path(spark, "answers"), work_path(spark, "answers-ckpt")
-    q = recommend.start_request_stream(ingest.topic_table_stream(spark, tables_dir), factors, sink, ck, 3, _ONCE)
-    ingest.run_to_end(q)
-    return recommend.answers(spark, sink).select(*recommend.ANSWER_COLUMNS)
+    stream = ingest.topic_table_stream(spark, tables_dir)
+    ingest.run_to_end(recommend.start_request_stream(stream, load_city_model(spark, model_dir), sink, ck, 3, _ONCE))
+    return sink
+
+
+def request_stream_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The answer to every request of the topic by freshly trained city models."""
+    return recommend.answers(spark, _answer_requests(spark, tables_dir)).select(*recommend.ANSWER_COLUMNS)
+
+
+def request_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each micro-batch of the request stream answered, and how long the
+    requests had waited."""
+    return recommend.latency_report(spark, _answer_requests(spark, tables_dir))
 
 
 # DuckDB statements of the final tables.

@@ -46,7 +46,8 @@ def answer(reqs: DataFrame, factors: DataFrame, k: int = 3, blocks: DataFrame |
               .when(F.col("_has_user").isNull(), F.lit("unknown_user")).otherwise(F.lit("ok")))
     recommended = F.when(status == "ok", F.coalesce("_recs", F.array().cast("array<string>"))) \
         .otherwise(F.array().cast("array<string>"))
-    return out.select("partition", "offset", "user_id", "city_name", "keywords",
+    times = [c for c in ("timestamp",) if c in reqs.columns]
+    return out.select("partition", "offset", *times, "user_id", "city_name", "keywords",
                       status.alias("status"), recommended.alias("recommended"))
 
 
@@ -78,7 +79,8 @@ def start_request_stream(stream: DataFrame, factors: DataFrame, sink: str, check
         if _batch_done(spark, target):
             return
         reqs = topics.requests(topics.distinct_messages(batch), strict=False)
-        render(answer(reqs, factors, k, blocks)).write.parquet(f"{target}/attempt={uuid.uuid4().hex}")
+        answered = render(answer(reqs, factors, k, blocks)).withColumn("answered_at", F.current_timestamp())
+        answered.write.parquet(f"{target}/attempt={uuid.uuid4().hex}")
 
     return (stream.where(F.col("topic") == "request").writeStream.foreachBatch(per_batch)
             .option("checkpointLocation", checkpoint_dir)
@@ -90,3 +92,18 @@ def answers(spark: SparkSession, sink: str) -> DataFrame:
     batch has a folder of its own, so a batch that failed half-way is repeated
     beside what it left."""
     return spark.read.parquet(sink).drop("attempt").dropDuplicates(["partition", "offset"])
+
+
+def latency_report(spark: SparkSession, sink: str) -> DataFrame:
+    """One row for each micro-batch with requests: how many it answered, how many of
+    them named an unknown city or user, and the seconds from a request's append to
+    the start of its answer.  A request that several batches read counts in the
+    first, so the counts add up to the requests."""
+    rows = spark.read.parquet(sink)
+    firsts = rows.groupBy("partition", "offset").agg(
+        F.min_by(F.struct("batch", "status", "timestamp", "answered_at"), F.struct("batch", "answered_at")).alias("a"))
+    waited = F.unix_micros("answered_at") / 1e6 - F.unix_micros("timestamp") / 1e6
+    return (firsts.select("a.*").withColumn("waited", waited).groupBy("batch").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") == "unknown_city").alias("unknown_cities"),
+        F.count_if(F.col("status") == "unknown_user").alias("unknown_users"),
+        F.percentile_approx("waited", 0.5).alias("median_seconds"), F.max("waited").alias("longest_seconds")))

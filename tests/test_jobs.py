@@ -77,13 +77,31 @@ def test_classifier_job_on_labeled_folder(spark, data_root, tmp_path):
 
 
 def test_profile_cells_load_rerun(spark, data_root, tmp_path):
+    from tastebud.operators import keyed
     from tastebud.plans import cells
     from tastebud.plans.tables import labeled
     tables = os.path.join(data_root, "sf0.001")
     lab = labeled(spark, tables)
-    table = cells.load_profiles(spark, lab, str(tmp_path / "profiles"))
-    first = sorted(tuple(r) for r in table.cells().select("row_key", "family", "qualifier", "value").collect())
-    cells.load_profiles(spark, lab, str(tmp_path / "profiles"))
-    again = sorted(tuple(r) for r in table.cells().select("row_key", "family", "qualifier", "value").collect())
-    assert first == again
-    assert first == sorted(tuple(r) for r in cells.keyed_profiles_load(spark, tables).collect())
+
+    def load():
+        cells.load_profiles(spark, lab, "test_profiles", str(tmp_path / "profiles"))
+        found = keyed.current_cells(spark, "test_profiles").select("row_key", "family", "qualifier", "value")
+        return sorted(tuple(r) for r in found.collect())
+
+    try:
+        first = load()
+        assert first == load()
+        assert first == sorted(tuple(r) for r in cells.keyed_profiles_load(spark, tables).collect())
+    finally:
+        keyed.drop_table(spark, "test_profiles")
+
+
+def test_business_names_file_has_one_name_each(spark, tmp_path):
+    """Two copies of a business, made up for the test, under different names."""
+    import json
+    businesses = [json.dumps({"business_id": "B1", "name": n, "city": "Bay", "categories": ["Food"]}) for n in ("Old Name", "New Name")]
+    review = json.dumps({"review_id": "R1", "user_id": "U1", "business_id": "B1", "stars": 4, "text": "Fine."})
+    for name, lines in (("b", businesses), ("r", [review])):
+        spark.createDataFrame(list(enumerate(lines)), "line_no bigint, line string").write.parquet(str(tmp_path / name))
+    run = reviews.run_review_datasets_job(spark, str(tmp_path / "b"), str(tmp_path / "r"), str(tmp_path / "etl"))
+    assert [r.line for r in writers.read_city_lines(spark, f"{run}/names", writers.NAME_END).collect()] == ["0|New Name"]

@@ -86,6 +86,9 @@ def test_tallies_and_business_table(spark, tmp_path):
     ingest.run_to_end(ingest.ingest_review_tallies(ingest.topic_stream(spark, src), t1, str(tmp_path / "c1"), once))
     tallies = {r.business_id: (r.reviews, r.mean_stars) for r in ingest.review_tallies(spark, t1).collect()}
     assert tallies == {"B1": (2, 3.25), "B2": (1, 5.0), "B3": (2, 1.0)}
+    _drop_last_commit(str(tmp_path / "c1"))
+    ingest.run_to_end(ingest.ingest_review_tallies(ingest.topic_stream(spark, src), t1, str(tmp_path / "c1"), once))
+    assert tallies == {r.business_id: (r.reviews, r.mean_stars) for r in ingest.review_tallies(spark, t1).collect()}
     ingest.run_to_end(ingest.ingest_businesses(ingest.topic_stream(spark, src), t2, str(tmp_path / "c2"), once))
     b = ingest.business_table(spark, t2).collect()
     assert [(r.business_id, r.name, r.stars, r.city) for r in b] == [("B1", "bluekettle", 4.0, "Harbor Falls")]
@@ -106,6 +109,9 @@ def test_request_stream_routes_by_city(spark, tmp_path):
     got = {r.offset: (r.user_id, r.status, r.recommended) for r in recommend.answers(spark, sink).collect()}
     assert got == {0: ("U1", "ok", ["B2", "B3", "B1"]), 1: ("U1", "ok", ["B2", "B3", "B1"]),
                    2: ("nobody", "unknown_user", []), 3: ("7", "unknown_city", [])}
+    report = recommend.latency_report(spark, sink).collect()
+    assert [(r.requests, r.unknown_users, r.unknown_cities) for r in report] == [(4, 1, 1)]
+    assert report[0].longest_seconds >= report[0].median_seconds > 0
     rendered = spark.read.parquet(sink).select("rendered").first()[0]
     assert rendered.startswith("user ")
 
