@@ -11,12 +11,12 @@ from __future__ import annotations
 import argparse
 import os
 
-from tastebud.plans import api, cells, cities, graph, models, ratings, reviews, sentiment, serving, streams, tables, topics
+from tastebud.plans import api, cells, cities, graph, models, ratings, reviews, sentiment, serving, streams, tables, topics, warehouse
 from tastebud.session import build_session
-from tastebud.streaming import ingest, opinions, recommend
+from tastebud.streaming import activity, ingest, opinions, recommend
 
 ANALYSES = {}
-for _mod in (reviews, ratings, graph, cells, cities, models, api, topics, streams, sentiment, serving):
+for _mod in (reviews, ratings, graph, cells, cities, models, api, topics, streams, sentiment, serving, warehouse):
     for _name in dir(_mod):
         _fn = getattr(_mod, _name)
         if (callable(_fn) and not _name.startswith("_") and getattr(_fn, "__module__", "") == _mod.__name__
@@ -84,6 +84,24 @@ def main(argv=None) -> None:
     v.add_argument("source")
     v.add_argument("tables")
     v.add_argument("location")
+    i = sub.add_parser("import-dumps", help="original dump files -> the line tables that other jobs read")
+    i.add_argument("businesses")
+    i.add_argument("reviews")
+    i.add_argument("out")
+    w = sub.add_parser("warehouse", help="merge dumped and streamed reviews into one table that SQL finds by name")
+    w.add_argument("tables")
+    w.add_argument("location")
+    w.add_argument("--name", default="current_reviews")
+    f = sub.add_parser("refresh-models", help="fit models on merged reviews and keep each city's better one")
+    f.add_argument("tables")
+    f.add_argument("current_dir")
+    f.add_argument("model_dir")
+    t = sub.add_parser("city-activity", help="stream reviews and requests into daily figures of each city")
+    t.add_argument("source")
+    t.add_argument("tables")
+    t.add_argument("table")
+    t.add_argument("checkpoint")
+    t.add_argument("--once", action="store_true")
     q = sub.add_parser("answer-requests", help="stream recommendation requests against saved models")
     q.add_argument("source")
     q.add_argument("model_dir")
@@ -117,13 +135,23 @@ def main(argv=None) -> None:
         sentiment.run_classifier_job(spark, args.labeled, args.technique, args.target, args.percent)
     elif args.job == "serve":
         serving.refresh_serving_tables(spark, tables.labeled(spark, args.tables), ingest.topic_stream(spark, args.source), args.location)
-    elif args.job in ("ingest-reviews", "ingest-businesses", "label-reviews", "answer-requests"):
+    elif args.job == "import-dumps":
+        print(warehouse.import_dump_files(spark, args.businesses, args.reviews, args.out))
+    elif args.job == "warehouse":
+        inputs = (tables.read_table(spark, args.tables, t) for t in ("review_json", "business_json", "topic_messages"))
+        warehouse.load_review_warehouse(spark, *inputs, args.location, args.name)
+    elif args.job == "refresh-models":
+        models.refresh_city_models(spark, warehouse.warehouse_ratings(spark, args.tables), args.current_dir, args.model_dir).show()
+    elif args.job in ("ingest-reviews", "ingest-businesses", "label-reviews", "city-activity", "answer-requests"):
         trigger = {"availableNow": True} if args.once else None
         stream = ingest.topic_stream(spark, args.source)
         if args.job == "ingest-reviews":
             q = ingest.ingest_reviews(stream, args.table, args.checkpoint, trigger)
         elif args.job == "ingest-businesses":
             q = ingest.ingest_businesses(stream, args.table, args.checkpoint, trigger)
+        elif args.job == "city-activity":
+            q = activity.start_city_activity(stream, tables.businesses(spark, args.tables, ["line_no", "business_id", "city"]),
+                                             args.table, args.checkpoint, trigger)
         elif args.job == "label-reviews":
             model = opinions.saved_classifier(spark, lambda: tables.labeled(spark, args.tables), args.model_dir,
                                               args.technique, args.target)

@@ -12,6 +12,8 @@ own city's factors.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,10 +33,8 @@ FACTOR_SCHEMA = "city_key string, kind string, id string, features array<float>"
 def global_ids(ratings: DataFrame) -> DataFrame:
     """``(city_key, kind, id, idx, gid)``: per-city dense index and a global
     int id (idx plus the city's offset).  Raises if ids exceed int range."""
-    ids = (ratings.select("city_key", F.lit("user").alias("kind"), F.col("user_id").alias("id"),
-                          "review_line_no")
-           .unionByName(ratings.select("city_key", F.lit("business").alias("kind"),
-                                       F.col("business_id").alias("id"), "review_line_no")))
+    end = lambda kind: F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id"))
+    ids = ratings.select("city_key", "review_line_no", F.inline(F.array(end("user"), end("business"))))
     idx = dense_index(ids, "id", "review_line_no", ["city_key", "kind"], "idx")
     sizes = idx.groupBy("kind", "city_key").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("kind").orderBy("city_key").rowsBetween(Window.unboundedPreceding, -1)
@@ -173,3 +173,38 @@ def recommend(factors: DataFrame, k: int, users: DataFrame | None = None,
     best = top_k_blocks(u, b, k)
     return best.select(F.col("scope").alias("city_key"), "user_id", "position",
                        F.col("item_id").alias("business_id"), F.col("score").cast("float").alias("score"))
+
+
+def new_user_factors(ratings: DataFrame, factors: DataFrame, reg: float = REG) -> DataFrame:
+    """``(city_key, kind, id, features)`` of users whom their city's model lacks but
+    who rated businesses that it holds; the model stays as it is.
+
+    A user's vector ``u`` minimizes ``sum((stars - u.b)^2) + reg * n * |u|^2`` over
+    the user's ``n`` ratings, with the business vectors ``b`` fixed.  Spark sums the
+    products that this needs, partially before the shuffle, so a user with very many
+    ratings costs no more than another; only small systems are solved in Python."""
+    held = factors.where(F.col("kind") == "business").select("city_key", F.col("id").alias("business_id"), "features")
+    known = factors.where(F.col("kind") == "user").select("city_key", F.col("id").alias("user_id"))
+    rated = (ratings.select("city_key", "user_id", "business_id", "stars")
+             .join(known, ["city_key", "user_id"], "left_anti").join(held, ["city_key", "business_id"]))
+    # Cities differ in rank: shorter vectors are filled with zeros.
+    width = factors.agg(F.max(F.size("features"))).first()[0] or 1
+    b = [F.coalesce(F.get("features", F.lit(i)), F.lit(0)).cast("double") for i in range(width)]
+    sums = rated.groupBy("city_key", "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("rank"),
+        F.array(*[F.sum(b[i] * b[j]) for i in range(width) for j in range(i + 1)]).alias("products"),
+        F.array(*[F.sum(F.col("stars") * x) for x in b]).alias("targets"))
+
+    def solve(batches):
+        rows, columns = np.tril_indices(width)
+        for users in batches:
+            if users.empty:
+                continue
+            systems = np.zeros((len(users), width, width))
+            systems[:, rows, columns] = systems[:, columns, rows] = np.stack(users["products"])
+            systems += reg * users["n"].to_numpy()[:, None, None] * np.eye(width)
+            found = np.linalg.solve(systems, np.stack(users["targets"])[:, :, None])[:, :, 0]
+            yield pd.DataFrame({"city_key": users["city_key"], "kind": "user", "id": users["user_id"],
+                                "features": [u[:rank] for u, rank in zip(found, users["rank"])]})
+
+    return sums.mapInPandas(solve, FACTOR_SCHEMA)

@@ -93,6 +93,22 @@ def tfidf(docs: DataFrame, key=DOC_KEY, stop_words=ENGLISH_STOP_WORDS) -> DataFr
     return w.join(norms, key).select(*key, "term", (F.col("w") / F.col("_norm")).alias("weight"))
 
 
+def word_ratios(docs: DataFrame) -> DataFrame:
+    """``(term, positive_reviews, negative_reviews, positive_ratio)``: in how many
+    positive and negative ``docs`` each word occurs, and how much likelier it is in
+    a positive one, both shares smoothed by one review with and one without it.  No
+    word is left out, and repeats within a document count once."""
+    checkpoint_root(docs.sparkSession)
+    words = F.array_distinct(tokens(F.coalesce(F.col("text"), F.lit("")), None))
+    # A null beside the words of each document counts the documents themselves.
+    counts = (docs.select("positive_label", F.explode(F.array_append(words, F.lit(None))).alias("term"))
+              .groupBy("term").agg(F.count_if(F.col("positive_label") == 1).alias("positive_reviews"),
+                                   F.count_if(F.col("positive_label") == 0).alias("negative_reviews")).checkpoint())
+    positive, negative = (counts.where("term is null").select("positive_reviews", "negative_reviews").first() or (0, 0))
+    ratio = (((F.col("positive_reviews") + 1) / F.lit(positive + 2.0)) / ((F.col("negative_reviews") + 1) / F.lit(negative + 2.0)))
+    return counts.where("term is not null").withColumn("positive_ratio", ratio)
+
+
 def split(docs: DataFrame, percent: float = 85, seed: int = 0, key: str = "review_id") -> DataFrame:
     """Training or test part by a hash of ``key`` and ``seed``."""
     return train_test(docs, percent, key, seed)

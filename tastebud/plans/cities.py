@@ -49,10 +49,8 @@ def approx_distinct_users_per_city(spark: SparkSession, tables_dir: str) -> Data
 def id_index(ratings: DataFrame) -> DataFrame:
     """``(city_key, kind, id, idx)``: users and businesses numbered per city
     from 0 by their first review line there, ties by id."""
-    ids = (ratings.select("city_key", F.lit("user").alias("kind"), F.col("user_id").alias("id"),
-                          "review_line_no")
-           .unionByName(ratings.select("city_key", F.lit("business").alias("kind"),
-                                       F.col("business_id").alias("id"), "review_line_no")))
+    end = lambda kind: F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id"))
+    ids = ratings.select("city_key", "review_line_no", F.inline(F.array(end("user"), end("business"))))
     return dense_index(ids, "id", "review_line_no", ["city_key", "kind"], "idx")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tastebud.operators import factorization as fz
 from tastebud.plans.sql_common import with_dumps
 from tastebud.plans.tables import ratings_by_city
+from tastebud.plans.warehouse import warehouse_ratings
 from tastebud.session import checkpoint_root, work_path
 
 DEFAULT_CITY = "HarborFalls"
@@ -110,6 +111,60 @@ def recommend_from_saved_model(spark: SparkSession, tables_dir: str, city: str =
     return recommend_from_model(spark, model_dir, city, k=k)
 
 
+def recommend_to_new_users(ratings: DataFrame, factors: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` best businesses of its city for every user in ``ratings`` whom the
+    city's model lacks, already rated ones included."""
+    users = fz.new_user_factors(ratings, factors)
+    businesses = factors.where(F.col("kind") == "business").select(*users.columns)
+    return fz.recommend(users.unionByName(businesses), k).select("city_key", "user_id", "position", "business_id", "score")
+
+
+def new_user_recommendations(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Save models of the dumped ratings, then serve users whom only later, streamed
+    reviews or held-out ones make known, without training again."""
+    model_dir = work_path(spark, "models")
+    train_city_models(spark, ratings_by_city(spark, tables_dir), model_dir)
+    return recommend_to_new_users(warehouse_ratings(spark, tables_dir), load_city_model(spark, model_dir), k)
+
+
+def refresh_city_models(spark: SparkSession, ratings: DataFrame, current_dir: str, model_dir: str) -> DataFrame:
+    """Fit new models on ``ratings`` and save each city's better one to ``model_dir``.
+
+    Both models are compared on the same held-out ratings, those whose user and
+    business both know; the split depends on the review id alone, so neither was
+    fitted on them.  The current model stays only where the new one is worse, and for
+    cities without new ones.  ``model_dir`` then holds the models of all cities, as
+    ``load_city_model`` reads them, and the report ``(city_key, ratings,
+    compared_rows, current_rmse, candidate_rmse, promoted)`` that is returned."""
+    # Line numbers only order the ids of a fit; merged reviews have none.
+    numbered = ratings.withColumn("review_line_no", F.xxhash64("review_id"))
+    _, candidates, parts = fz.rank_selection(numbered)
+    current = load_city_model(spark, current_dir)
+    held_out = fz.predict(parts.where(F.col("part") == "test"), candidates).withColumnRenamed("prediction", "candidate")
+    rmse = lambda guess: F.sqrt(F.avg(F.pow(F.col("stars") - F.col(guess), 2)))
+    errors = fz.predict(held_out, current).groupBy("city_key").agg(
+        F.count(F.lit(1)).alias("compared_rows"), rmse("prediction").alias("current_rmse"), rmse("candidate").alias("candidate_rmse"))
+    fitted = parts.groupBy("city_key").agg(F.count(F.lit(1)).alias("ratings"), F.count_if(F.col("part") == "train").alias("_train"))
+    worse = F.coalesce(F.col("candidate_rmse") > F.col("current_rmse"), F.lit(False))
+    report = fitted.where("_train > 0").join(errors, "city_key", "left").select(
+        "city_key", "ratings", F.coalesce("compared_rows", F.lit(0)).cast("bigint").alias("compared_rows"),
+        "current_rmse", "candidate_rmse", (~worse).alias("promoted"))
+    model_dir = model_dir.rstrip("/")
+    report.write.mode("errorifexists").parquet(f"{model_dir}/comparison")
+    report = spark.read.parquet(f"{model_dir}/comparison")
+    promoted = report.where("promoted").select("city_key")
+    fz.save_factors(candidates.join(promoted, "city_key", "left_semi").unionByName(
+        current.join(promoted, "city_key", "left_anti")), f"{model_dir}/factors")
+    return report
+
+
+def city_model_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Models of the dumped ratings, refreshed with dumped and streamed ones."""
+    current, refreshed = work_path(spark, "models"), work_path(spark, "refreshed-models")
+    train_city_models(spark, ratings_by_city(spark, tables_dir), current)
+    return refresh_city_models(spark, warehouse_ratings(spark, tables_dir), current, refreshed)
+
+
 def rating_city_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city, ratings of each part and the share of held-out ones whose user and
     business both occur in the training part."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastebud.operators import sentiment as st
+from tastebud.operators.etl import latest_per_key
 from tastebud.plans.sql_common import with_dumps
 from tastebud.plans.tables import labeled
 from tastebud.sources.writers import read_labeled_reviews
@@ -36,6 +37,13 @@ def review_train_test_split(spark: SparkSession, tables_dir: str, percent: float
     return st.split(labeled(spark, tables_dir), percent, seed).select(*KEY, "part")
 
 
+def sentiment_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much likelier each word is in positive than in negative food reviews.
+    A review that several lines hold counts once, by its newest line."""
+    docs = labeled(spark, tables_dir).select("review_id", "review_line_no", "text", "positive_label")
+    return st.word_ratios(latest_per_key(docs, "review_id", ["review_line_no"]))
+
+
 def _binary(spark, tables_dir, technique, target="positive"):
     scored = st.classify(labeled(spark, tables_dir), technique, target)
     return scored.select(*KEY, F.col("label").cast("int"), F.col("prediction").cast("int"))
@@ -116,6 +124,13 @@ REVIEW_TERM_COUNTS_SQL = with_dumps(_tok_sql() + "SELECT * FROM tc")
 REVIEW_TFIDF_SQL = with_dumps(_tok_sql() + """
 SELECT w.review_line_no, w.business_line_no, w.term, w.w / nw.nrm AS weight
 FROM w JOIN nw USING (review_line_no, business_line_no)""")
+SENTIMENT_WORDS_SQL = with_dumps("""
+, once AS (SELECT DISTINCT ON (review_id) review_id, text, positive_label FROM lab ORDER BY review_id, review_line_no DESC),
+  n AS (SELECT count(*) FILTER (positive_label = 1) AS p, count(*) FILTER (positive_label = 0) AS n FROM once),
+  words AS (SELECT positive_label, unnest(list_distinct(regexp_extract_all(lower(text), '[\\p{L}\\p{N}_]{2,}'))) AS term FROM once),
+  c AS (SELECT term, count(*) FILTER (positive_label = 1) AS positive_reviews,
+               count(*) FILTER (positive_label = 0) AS negative_reviews FROM words GROUP BY term)
+SELECT c.*, ((positive_reviews + 1) / (n.p + 2)) / ((negative_reviews + 1) / (n.n + 2)) AS positive_ratio FROM c, n""")
 REVIEW_TRAIN_TEST_SPLIT_SQL = with_dumps("""
 SELECT review_line_no, business_line_no,
        CASE WHEN ('0x' || substr(md5('0:' || review_id), 1, 8))::BIGINT % 100 < 85 THEN 'train' ELSE 'test' END AS part

@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastebud.plans.models import load_city_model, train_city_models
-from tastebud.plans.tables import labeled, ratings_by_city
-from tastebud.plans.topics import _MSG_SQL, _NORM, _n, _s
+from tastebud.plans.sql_common import PARSED_DUMPS_SQL
+from tastebud.plans.tables import businesses, labeled, ratings_by_city
+from tastebud.plans.topics import _MSG_CTES, _MSG_SQL, _NORM, _n, _s
 from tastebud.session import work_path
-from tastebud.streaming import ingest, opinions, recommend
+from tastebud.streaming import activity, ingest, opinions, recommend
 
 _ONCE = {"availableNow": True}
 
@@ -44,6 +45,14 @@ def review_stream_sentiment(spark: SparkSession, tables_dir: str, technique: str
     return opinions.labelled_reviews(spark, out)
 
 
+def live_city_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews, mean stars and requests per city and day after both topics' end."""
+    out, ck = work_path(spark, "activity"), work_path(spark, "activity-ckpt")
+    known = businesses(spark, tables_dir, ["line_no", "business_id", "city"])
+    ingest.run_to_end(activity.start_city_activity(ingest.topic_table_stream(spark, tables_dir), known, out, ck, _ONCE))
+    return activity.current_activity(spark, out)
+
+
 def _answer_requests(spark: SparkSession, tables_dir: str) -> str:
     """Train the city models, answer every request of the topic, and return the
     folder of the answers."""
@@ -89,3 +98,20 @@ SELECT business_id, name, stars, city, updated_at FROM ranked WHERE rk = 1"""
 STREAM_BUSINESS_REVIEW_TALLIES_SQL = _MSG_SQL + _VALID_REVIEWS + """
 SELECT business_id, count(*) AS reviews, avg(stars) AS mean_stars, max(created_at) AS last_created_at
 FROM r GROUP BY business_id"""
+LIVE_CITY_ACTIVITY_SQL = f"WITH {PARSED_DUMPS_SQL}, {_MSG_CTES}" + f"""
+, places AS (SELECT business_id, city FROM biz QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY line_no DESC) = 1),
+  counted AS (
+    SELECT replace(c.city, ' ', '') AS city_key, p.stars, 1 AS review,
+           CAST(coalesce(created_at, timestamp AT TIME ZONE 'UTC') AS DATE) AS day
+    FROM (SELECT {_s('$.business_id')} AS business_id, {_n('$.stars')} AS stars, timestamp::TIMESTAMP AS timestamp,
+                 TRY_CAST({_s('$.created_at')} AS TIMESTAMPTZ) AS created_at
+          FROM p WHERE topic = 'reviews' AND j IS NOT NULL AND length({_s('$.user_id')}) > 0
+            AND length({_s('$.business_id')}) > 0 AND {_n('$.stars')} IS NOT NULL) p
+    LEFT JOIN places c USING (business_id)
+    UNION ALL
+    SELECT replace({_s('$.city_name')}, ' ', ''), NULL, 0,
+           CAST(coalesce(TRY_CAST({_s('$.sent_at')} AS TIMESTAMPTZ), timestamp::TIMESTAMP AT TIME ZONE 'UTC') AS DATE)
+    FROM p WHERE topic = 'request' AND j IS NOT NULL AND length({_s('$.city_name')}) > 0
+      AND (length({_s('$.user_id')}) > 0 OR json_type(j, '$.user_id') IN ('BIGINT', 'UBIGINT')))
+SELECT city_key, day, sum(review)::BIGINT AS reviews, avg(stars) AS mean_stars, sum(1 - review)::BIGINT AS requests
+FROM counted GROUP BY ALL"""

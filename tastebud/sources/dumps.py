@@ -128,7 +128,8 @@ def escaped_newline_report(lines: DataFrame, source: str) -> DataFrame:
 
 
 def read_dump_lines(spark, path: str) -> DataFrame:
-    """A JSON-lines dump from text files as ``(line_no, line)``.
+    """A JSON-lines dump from text files as ``(line_no, line)``.  Only a line feed
+    ends a line; carriage returns and other separators stay in it.
 
     Line numbers are 0-based positions in file-name order, then position
     within each file.  Each line is located by its file, the start of the
@@ -136,7 +137,7 @@ def read_dump_lines(spark, path: str) -> DataFrame:
     distributed gap-free counter, so no single task sees every line."""
     from tastebud.operators.indexing import number_rows
 
-    raw = spark.read.text(path).select(
+    raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("_f"), F.col("_metadata.file_block_start").alias("_b"),
         F.monotonically_increasing_id().alias("_i"), F.col("value").alias("line"))
     numbered = number_rows(raw, ["_f", "_b", "_i"], [], "line_no")

@@ -89,6 +89,17 @@ def review_messages(df: DataFrame) -> DataFrame:
     return classify_review_messages(df).where(F.col("reason").isNull()).drop("reason")
 
 
+def review_records(df: DataFrame) -> DataFrame:
+    """Review messages as records of their own: text as written, and ``reason`` null
+    only with a ``review_id``."""
+    rec = parse_record(F.col("value"), lambda v: _review_fields(v, as_written=True))
+    nameless = F.when(~_non_empty(F.col("review_id")), F.lit("missing_id"))
+    rows = df.where(F.col("topic") == "reviews").select("partition", "offset", "value", rec)
+    # Reasons rank as for dump lines: a missing id comes before bad stars.
+    reason = F.when(F.col("reason") == "not_json", F.col("reason")).otherwise(F.coalesce(nameless, F.col("reason")))
+    return rows.withColumn("reason", reason)
+
+
 def review_documents(df: DataFrame) -> DataFrame:
     """Usable review messages that have a text, as it was written."""
     rec = parse_record(F.col("value"), lambda v: _review_fields(v, as_written=True))
@@ -131,7 +142,8 @@ def _request_fields(strict: bool):
                   .when(uid.isNull(), F.lit("bad_user"))
                   .when(~city_ok, F.lit("bad_city")))
         return [reason.alias("reason"), uid.alias("user_id"), city.alias("city_name"),
-                json_string(v, "$.keywords").alias("keywords")]
+                json_string(v, "$.keywords").alias("keywords"),
+                utc_timestamp(json_string(v, "$.sent_at")).alias("sent_at")]
     return fields
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from compare import diff
 
-PLAN_MODULES = ["reviews", "ratings", "graph", "cells", "cities", "api", "topics", "streams", "sentiment", "serving", "models"]
+PLAN_MODULES = ["reviews", "ratings", "graph", "cells", "cities", "api", "topics", "streams", "sentiment", "serving", "models", "warehouse"]
 RENAMED = {"review_datasets_etl": ("reviews", "review_datasets"),
            "user_business_graph_report": ("graph", "user_business_graph")}
 
