@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tastebud.operators.indexing import dense_index
 from tastebud.operators.splits import train_validation_test
-from tastebud.operators.topk import item_blocks, top_k_blocks
+from tastebud.operators.topk import top_k
 from tastebud.sources.writers import by_city, of_city
 
 RANKS = (4, 8, 12)
@@ -148,29 +148,25 @@ def load_factors(spark, path: str, city: str | None = None) -> DataFrame:
     return of_city(spark.read.schema(FACTOR_SCHEMA + ", rank int").parquet(path), city)
 
 
-def business_blocks(factors: DataFrame) -> DataFrame:
-    """Item blocks of every city's business factors (ties by business id)."""
-    i = factors.where(F.col("kind") == "business").select(
+def business_vectors(factors: DataFrame) -> DataFrame:
+    """The businesses of every city's model as items to rank, ties by business id."""
+    return factors.where(F.col("kind") == "business").select(
         F.col("city_key").alias("scope"), F.col("id").alias("item_id"), F.col("id").alias("tie"),
         F.col("features").alias("bf"))
-    return item_blocks(i)
 
 
 def recommend(factors: DataFrame, k: int, users: DataFrame | None = None,
-              blocks: DataFrame | None = None) -> DataFrame:
+              businesses: DataFrame | None = None) -> DataFrame:
     """The ``k`` best-scored businesses of its own city for every user in the
     factors (or only for ``users``: city_key, user_id); rated ones included,
-    ties by business id.  Scores are float dot products.  ``blocks`` may hold
-    prepared business blocks (``business_blocks``) to reuse."""
+    ties by business id.  Scores are float dot products.  ``businesses`` may hold
+    the stored result of ``business_vectors`` to reuse."""
     u = factors.where(F.col("kind") == "user").select(
         F.col("city_key").alias("scope"), F.col("id").alias("user_id"), F.col("features").alias("uf"))
     if users is not None:
         u = u.join(users.select(F.col("city_key").alias("scope"), "user_id").distinct(),
                    ["scope", "user_id"], "left_semi")
-    b = blocks if blocks is not None else business_blocks(factors)
-    if users is not None:
-        b = b.join(users.select(F.col("city_key").alias("scope")).distinct(), "scope", "left_semi")
-    best = top_k_blocks(u, b, k)
+    best = top_k(u, businesses if businesses is not None else business_vectors(factors), k)
     return best.select(F.col("scope").alias("city_key"), "user_id", "position",
                        F.col("item_id").alias("business_id"), F.col("score").cast("float").alias("score"))
 

@@ -16,17 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastebud.functions.text import city_key
-from tastebud.operators.factorization import business_blocks, recommend
+from tastebud.operators.factorization import business_vectors, recommend
 from tastebud.session import checkpoint_root
 from tastebud.sources import topics
 
 ANSWER_COLUMNS = ["partition", "offset", "user_id", "city_name", "keywords", "status", "recommended"]
 
 
-def answer(reqs: DataFrame, factors: DataFrame, k: int = 3, blocks: DataFrame | None = None) -> DataFrame:
+def answer(reqs: DataFrame, factors: DataFrame, k: int = 3, businesses: DataFrame | None = None) -> DataFrame:
     """``reqs``: (partition, offset, user_id, city_name, keywords);
-    ``factors``: (city_key, kind, id, features); ``blocks``: prepared
-    business blocks to reuse.  One answer per request; only the requested
+    ``factors``: (city_key, kind, id, features); ``businesses``: stored
+    business vectors to reuse.  One answer per request; only the requested
     cities' factors are touched (the factor folders are partitioned by city)."""
     r = reqs.withColumn("city_key", city_key(F.col("city_name")))
     asked = r.select("city_key", "user_id").distinct()
@@ -36,7 +36,7 @@ def answer(reqs: DataFrame, factors: DataFrame, k: int = 3, blocks: DataFrame |
     users = (mine.where(F.col("kind") == "user").join(asked.withColumnRenamed("user_id", "id"),
                                                        ["city_key", "id"], "left_semi")
              .select("city_key", F.col("id").alias("user_id")).withColumn("_has_user", F.lit(True)))
-    recs = recommend(mine, k, asked, blocks)
+    recs = recommend(mine, k, asked, businesses)
     lists = recs.groupBy("city_key", "user_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("position", "business_id"))),
                     lambda x: x["business_id"]).alias("_recs"))
@@ -70,16 +70,16 @@ def start_request_stream(stream: DataFrame, factors: DataFrame, sink: str, check
                          k: int = 3, trigger: dict | None = None) -> StreamingQuery:
     """Start answering the request topic of ``stream`` into ``sink``."""
     spark = stream.sparkSession
-    # Business blocks are built once for the life of the stream.
+    # Business vectors are stored once for the life of the stream.
     checkpoint_root(spark)
-    blocks = business_blocks(factors).checkpoint(eager=True)
+    businesses = business_vectors(factors).checkpoint(eager=True)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         target = f"{sink.rstrip('/')}/batch={batch_id:012d}"
         if _batch_done(spark, target):
             return
         reqs = topics.requests(topics.distinct_messages(batch), strict=False)
-        answered = render(answer(reqs, factors, k, blocks)).withColumn("answered_at", F.current_timestamp())
+        answered = render(answer(reqs, factors, k, businesses)).withColumn("answered_at", F.current_timestamp())
         answered.write.parquet(f"{target}/attempt={uuid.uuid4().hex}")
 
     return (stream.where(F.col("topic") == "request").writeStream.foreachBatch(per_batch)

@@ -147,6 +147,24 @@ def test_blocked_top_k_matches_brute_force(spark, block):
     assert got == sorted(want)
 
 
+def test_top_k_streams_the_items_of_a_scope(spark):
+    """More items than an Arrow batch holds; no candidates are moved to be ranked again."""
+    from pyspark.sql import functions as F
+    from tastebud.operators.topk import top_k
+    users = spark.range(300).select(F.lit("A").alias("scope"), F.col("id").cast("string").alias("user_id"),
+                                    F.array((F.col("id") % 7 - 3).cast("double"), F.lit(0.5)).alias("uf"))
+    items = spark.range(25_000).select(F.lit("A").alias("scope"), F.col("id").cast("string").alias("item_id"), F.lpad(F.col("id").cast("string"), 6, "0").alias("tie"),
+                                       F.array((F.col("id") * 7919 % 1000).cast("double"), (F.col("id") % 3).cast("double")).alias("bf"))
+    best = top_k(users, items, 20, block=100)
+    assert "Window" not in best._jdf.queryExecution().toString()
+    got = {}
+    for r in best.orderBy("user_id", "position").collect():
+        got.setdefault(int(r.user_id), []).append((int(r.item_id), r.score))
+    for u in range(300):
+        scored = [(i, (u % 7 - 3) * (i * 7919 % 1000) + 0.5 * (i % 3)) for i in range(25_000)] if u < 7 else None
+        assert got[u] == (sorted(scored, key=lambda x: (-x[1], x[0]))[:20] if scored else got[u % 7])
+
+
 def test_small_tree_nodes_are_not_split(spark):
     """Made up for the test: 45 documents that one word parts into 40 and 5, of which a second word could part 2."""
     texts = [("plain table", 1)] * 40 + [("rude table", 0)] * 3 + [("rude corner", 1)] * 2
