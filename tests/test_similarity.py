@@ -148,3 +148,27 @@ def test_rarely_rated_items_form_no_pairs(spark):
     kept = sim.pairable_ratings(log)
     assert sim.item_cosine(kept).count() < sim.item_cosine(log).count() / 5
     assert sorted(sim.similar_pairs(kept).collect()) == sorted(sim.similar_pairs(log).collect()) != []
+
+
+def test_recommendations_sum_up_candidates_without_rows_for_them(spark, monkeypatch):
+    """Two items similar to all others, more pairs than an Arrow batch holds, and several blocks of users."""
+    import random
+    monkeypatch.setattr(sim, "USER_BLOCK", 9)
+    rnd = random.Random(3)
+    ratings = [(u, i, rnd.choice([1.0, 2.5, 4.0, 5.0, None])) for u in range(30) for i in rnd.choices(range(150), k=12)]
+    ratings += [(u, i, float(1 + u % 5)) for u in range(25) for i in (0, 1)]
+    pairs = {(a, b): 0.95 + rnd.randint(1, 49) / 1000 for a in range(150) for b in range(150) if a < 2 or rnd.random() < 0.6}
+    best = sim.recommend_similar(spark.createDataFrame(ratings, "user_id bigint, item_id bigint, stars double"),
+                                 spark.createDataFrame([(a, b, s) for (a, b), s in pairs.items()], "item_a bigint, item_b bigint, score double"), 10)
+    assert "Join" not in best._jdf.queryExecution().toString()
+    want = []
+    for u in range(30):
+        mine = [(i, s) for v, i, s in ratings if v == u]
+        found = []
+        for c in set(range(150)) - {i for i, _ in mine}:
+            similar = [(pairs[i, c], s) for i, s in mine if s is not None and (i, c) in pairs]
+            if similar:
+                found.append((-round(sum(w * s for w, s in similar) / sum(w for w, _ in similar), 6), -len(similar), c))
+        want += [(u, place, c, -p, -n) for place, (p, n, c) in enumerate(sorted(found)[:10], 1)]
+    got = [(r.user_id, r.position, r.item_id, round(r.predicted, 6), r.evidence) for r in best.orderBy("user_id", "position").collect()]
+    assert got == want
