@@ -49,15 +49,16 @@ def matching_businesses(queries: DataFrame, businesses: DataFrame, keys, term: s
     keys with ``rank`` and the business columns.
 
     An index of short pieces of names and categories finds the candidates; only
-    these are compared with the term."""
+    these are compared with the term.  Queries for the same term and city are
+    answered once."""
     q = (queries.select(*keys, F.lower(F.trim(F.col(term))).alias("_term"), city_match_key(F.col(city)).alias("_city"))
-         .where(F.col("_term").isNotNull() & F.col("_city").isNotNull()).withColumn("_query", F.struct(*keys)))
+         .where(F.col("_term").isNotNull() & F.col("_city").isNotNull()).withColumn("_query", F.struct("_term", "_city")))
+    asked = q.select("_query", "_term", "_city").distinct()
     texts = F.filter(F.concat(F.array(F.lower("name")), F.coalesce(F.transform("categories", F.lower), F.array().cast("array<string>"))),
                      lambda t: t.isNotNull())
     b = businesses.withColumn("_city", city_match_key(F.col("city"))).withColumn("_texts", texts)
-    pairs = candidate_pairs(q, b)
-    found = (pairs.join(q.select("_query", "_term", *keys), "_query").join(b.drop("_city"), "business_id")
-             .where(F.exists("_texts", lambda t: t.contains(F.col("_term")))))
-    w = Window.partitionBy(*keys).orderBy(F.col("stars").desc_nulls_last(), F.col("business_id").asc())
+    found = (candidate_pairs(asked, b).join(b.drop("_city"), "business_id")
+             .where(F.exists("_texts", lambda t: t.contains(F.col("_query._term")))))
+    w = Window.partitionBy("_query").orderBy(F.col("stars").desc_nulls_last(), F.col("business_id").asc())
     ranked = found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.drop("_query", "_term", "_texts")
+    return q.select("_query", *keys).join(ranked, "_query").drop("_query", "_texts")

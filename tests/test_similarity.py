@@ -172,3 +172,16 @@ def test_recommendations_sum_up_candidates_without_rows_for_them(spark, monkeypa
         want += [(u, place, c, -p, -n) for place, (p, n, c) in enumerate(sorted(found)[:10], 1)]
     got = [(r.user_id, r.position, r.item_id, round(r.predicted, 6), r.evidence) for r in best.orderBy("user_id", "position").collect()]
     assert got == want
+
+
+def test_equal_searches_are_answered_once(spark, monkeypatch):
+    from tastebud.operators import search
+    asked, plain = [], search.candidate_pairs
+    monkeypatch.setattr(search, "candidate_pairs", lambda queries, businesses: asked.append(queries.count()) or plain(queries, businesses))
+    # Requests made up for the test.
+    queries = spark.createDataFrame([(i, (" Soup", "soup ", "pie")[i % 3], "Oak Hill") for i in range(30)], "id int, term string, city string")
+    shops = spark.createDataFrame([("b1", "Soup Bar", ["Food"], "OakHill", 4.0), ("b2", "Corner", ["Soups"], "oak hill", 4.5), ("b3", "Soup", None, "Elm", 5.0)],
+                                  "business_id string, name string, categories array<string>, city string, stars double")
+    found = search.matching_businesses(queries, shops, ["id"], "term", "city", 3).select("id", "rank", "business_id").collect()
+    assert asked == [2]
+    assert sorted(map(tuple, found)) == [(i, rank, b) for i in range(30) if i % 3 < 2 for rank, b in ((1, "b2"), (2, "b1"))]
