@@ -117,6 +117,15 @@ def test_cosine_matches_brute_force_on_random_logs(spark, seed, chunk):
         assert got[k][1] == support and math.isclose(got[k][0], score, abs_tol=1e-9), k
 
 
+def test_pairs_are_formed_once_for_both_directions(spark):
+    log = _ratings(spark, [(u, i, 4.0, None) for u in range(3) for i in range(4)])
+    stats = sim.pair_statistics(log)
+    plan = stats._jdf.queryExecution().optimizedPlan().toString()
+    # One join counts the items of each user on either side, one forms the pairs.
+    assert plan.count("Join Inner") == 3
+    assert stats.count() == 4 * 3
+
+
 def test_recommendations_equal_brute_force(spark):
     """Ratings made up for the test, with repeats and missing stars."""
     import collections
