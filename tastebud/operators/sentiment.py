@@ -56,13 +56,14 @@ TARGETS = ("positive", "negative", "stars")
 # A tree node needs so many training documents to be split.
 SPLIT_DOCUMENTS = 40
 TECHNIQUES = ("nb", "svm", "lr", "dt")
+# The largest size of a vocabulary, so that no term is left out.
+ALL_TERMS = 2 ** 31 - 1
 
 
 def tokens(text: Column, stop_words=ENGLISH_STOP_WORDS) -> Column:
     """Lower-cased tokens of ``text`` in order, repeats kept, stop words removed."""
     toks = F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
-    stop = F.array(*[F.lit(w) for w in stop_words]) if stop_words else None
-    return F.filter(toks, lambda t: ~F.array_contains(stop, t)) if stop is not None else toks
+    return F.filter(toks, lambda t: ~t.isin(*stop_words)) if stop_words else toks
 
 
 def tokenize(docs: DataFrame, stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
@@ -126,7 +127,8 @@ def label_column(target: str) -> Column:
 
 
 class TextFeatures:
-    """Counts, smoothed IDF and unit scaling fitted on training documents."""
+    """Counts, smoothed IDF and unit scaling fitted on training documents.
+    Documents that have ``tokens`` already are not tokenized again."""
 
     def __init__(self, stop_words=ENGLISH_STOP_WORDS):
         self.stop_words = stop_words
@@ -134,10 +136,8 @@ class TextFeatures:
     def fit(self, train: DataFrame) -> "TextFeatures":
         """Fit vocabulary, IDF and scaling on training documents.  Every term of
         theirs is kept; the models hold the vocabulary on the driver."""
-        tok = tokenize(train, self.stop_words)
-        terms = tok.select(F.explode("tokens")).distinct().count()
-        self.cv = CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=max(terms, 1),
-                                  minDF=1.0).fit(tok)
+        tok = self._tokenized(train)
+        self.cv = CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=ALL_TERMS, minDF=1.0).fit(tok)
         counted = self.cv.transform(tok)
         idf = IDF(inputCol="tf", outputCol="_idf", minDocFreq=0).fit(counted)
         # Spark's IDF is ln((N+1)/(df+1)); the smoothed weight adds 1.
@@ -146,9 +146,12 @@ class TextFeatures:
         self.norm = Normalizer(p=2.0, inputCol="raw", outputCol="features")
         return self
 
+    def _tokenized(self, docs: DataFrame) -> DataFrame:
+        return docs if "tokens" in docs.columns else tokenize(docs, self.stop_words)
+
     def transform(self, docs: DataFrame) -> DataFrame:
         """Unit-length TF-IDF ``features`` of documents under the fitted vocabulary."""
-        out = self.norm.transform(self.scale.transform(self.cv.transform(tokenize(docs, self.stop_words))))
+        out = self.norm.transform(self.scale.transform(self.cv.transform(self._tokenized(docs))))
         return out.drop("tokens", "tf", "raw")
 
 
@@ -173,7 +176,7 @@ def fit_pipeline(docs: DataFrame, technique: str = "nb", target: str = "positive
     if target == "stars":
         raise ValueError("only the targets positive and negative have a label of 0 or 1")
     checkpoint_root(docs.sparkSession)
-    train = docs.select("text", label_column(target).alias("label")).checkpoint()
+    train = tokenize(docs.select("text", label_column(target).alias("label"))).drop("text").checkpoint()
     features = TextFeatures().fit(train)
     fitted = fit_classifier(features.transform(train), technique, multiclass=False)
     return PipelineModel(stages=[features.cv, features.scale, features.norm, fitted])
@@ -205,22 +208,29 @@ def classify(docs: DataFrame, technique: str = "nb", target: str = "positive", p
 
     Returns the test documents with ``label`` and ``prediction`` (doubles in
     the target's own values)."""
-    return fit_predict(*prepare(docs, target, percent, seed, key), technique)
+    return fit_predict(*prepare(docs, [target], percent, seed, key)[target], technique)
+
 
+def prepare(docs: DataFrame, targets, percent: float, seed: int,
+            key: str) -> dict[str, tuple[DataFrame, DataFrame, list[float]]]:
+    """``(train, test, classes)`` of each target: both parts with TF-IDF ``features``
+    fitted on the training part, and the label values found in it.
 
-def prepare(docs: DataFrame, target: str, percent: float, seed: int,
-            key: str) -> tuple[DataFrame, DataFrame, list[float]]:
-    """``(train, test, classes)``: both parts with TF-IDF ``features`` fitted on
-    the training part, and the label values found in it.  All techniques can
-    share them."""
+    All labels of a document come from its stars, so it has all of them or none.
+    Documents are therefore tokenized and weighted once for all targets, and all
+    techniques can share them."""
     checkpoint_root(docs.sparkSession)
-    parts = split(docs.withColumn("_target", label_column(target)), percent, seed, key)
-    parts = parts.where(F.col("_target").isNotNull()).checkpoint(eager=True)
+    labels = {target: f"_{target}" for target in targets}
+    parts = tokenize(split(docs.withColumns({c: label_column(t) for t, c in labels.items()}), percent, seed, key))
+    for column in labels.values():
+        parts = parts.where(F.col(column).isNotNull())
+    parts = parts.checkpoint(eager=True)
     train = parts.where(F.col("part") == "train")
-    test = parts.where(F.col("part") == "test")
-    classes = sorted(r[0] for r in train.select("_target").distinct().collect())
     feats = TextFeatures().fit(train)
-    return feats.transform(train).checkpoint(), feats.transform(test).checkpoint(), classes
+    train, test = (feats.transform(part).checkpoint() for part in (train, parts.where(F.col("part") == "test")))
+    return {target: (train.withColumn("_target", F.col(column)), test.withColumn("_target", F.col(column)),
+                     sorted(r[0] for r in train.select(column).distinct().collect()))
+            for target, column in labels.items()}
 
 
 def fit_predict(train: DataFrame, test: DataFrame, classes: list[float], technique: str) -> DataFrame:
@@ -245,13 +255,11 @@ def accuracy_report(docs: DataFrame, techniques=("nb", "svm", "lr", "dt"),
                     targets=("positive", "negative"), percent: float = 85, seed: int = 0,
                     key: str = "review_id", log=print):
     """One row per (technique, target): held-out rows, accuracy, and seconds of
-    fitting and predicting.  Features are worked out once for each target, before
+    fitting and predicting.  Features are worked out once for all of them, before
     the clock starts."""
     if not 0 <= percent <= 100:
         raise ValueError(f"training percent must lie in 0-100, got {percent}")
-    checkpoint_root(docs.sparkSession)
-    docs = docs.checkpoint()
-    prepared = {target: prepare(docs, target, percent, seed, key) for target in targets}
+    prepared = prepare(docs.select(key, "text", "stars", "positive_label", "negative_label"), targets, percent, seed, key)
     rows = []
     for tech in techniques:
         for target in targets:

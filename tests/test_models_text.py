@@ -120,6 +120,26 @@ def test_classifiers_beat_majority(spark, technique):
     assert "unseenword" not in feats.cv.vocabulary and len(feats.transform(vocab_test_only).collect()) == 1
 
 
+def test_accuracy_report_tokenizes_documents_once(spark, monkeypatch):
+    """Reviews made up for the test."""
+    read, plain = spark.sparkContext.accumulator(0), st.tokenize
+
+    def counted(docs, *stop_words):
+        def seen(batches):
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+        return plain(docs.mapInArrow(seen, docs.schema), *stop_words)
+
+    monkeypatch.setattr(st, "tokenize", counted)
+    docs = spark.createDataFrame([(f"r{k}", f"{'great' if k % 3 else 'awful'} lunch", 5.0 if k % 3 else 1.0, int(k % 3 > 0), int(k % 3 == 0))
+                                  for k in range(90)], "review_id string, text string, stars double, positive_label int, negative_label int")
+    rows = st.accuracy_report(docs, ["nb"], log=lambda line: None)
+    assert read.value == 90
+    held_out = st.split(docs).where("part = 'test'").count()
+    assert [row[:4] for row in rows] == [("nb", "positive", held_out, 1.0), ("nb", "negative", held_out, 1.0)]
+
+
 def test_approx_users_within_bound(spark):
     from tastebud.plans.cities import approx_users
     rows = [("big", f"u{k}", k) for k in range(30000)] + [("small", f"u{k % 40}", k) for k in range(500)]
